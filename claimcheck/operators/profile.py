@@ -35,6 +35,7 @@ def profile_columns(
     loads: DataFrame | None = None,
     keys: Sequence[str] = LOAD_KEYS,
     text_length: int = PROFILE_TEXT_LENGTH,
+    with_column_name: bool = False,
 ) -> DataFrame:
     """One row per load and profiled column, ``TestName`` = ``test_name + '_' + column``.
 
@@ -42,6 +43,7 @@ def profile_columns(
     ``'9.50' > '100.00'``) and only then written as text, cut to ``text_length``
     characters. ``NullPercentage`` is unrounded and 0 for an empty load. When
     ``loads`` is given, every listed load gets rows, with zero counts if it has no lines.
+    ``with_column_name`` adds the profiled column's name as ``ColumnName``.
     """
     if columns is None:
         raise ValueError("columns must be a list of column names")
@@ -58,8 +60,7 @@ def profile_columns(
     distinct = (
         lines.select(*keys, F.inline(pairs))
         .where(F.col("_v").isNotNull())
-        .groupBy(*keys, "_i", "_v")
-        .agg()
+        .distinct()
         .groupBy(*keys, "_i")
         .agg(F.count(F.lit(1)).alias("_distinct"))
     )
@@ -72,6 +73,7 @@ def profile_columns(
             F.struct(
                 F.lit(i).alias("_i"),
                 F.lit(f"{test_name}_{c}").alias("TestName"),
+                F.lit(c).alias("ColumnName"),
                 F.col(f"_nn{i}").alias("_nn"),
                 F.substring(as_text(F.col(f"_min{i}"), types[c]), 1, text_length).alias("MinValue"),
                 F.substring(as_text(F.col(f"_max{i}"), types[c]), 1, text_length).alias("MaxValue"),
@@ -86,6 +88,7 @@ def profile_columns(
     return rows.select(
         *keys,
         "TestName",
+        *(["ColumnName"] if with_column_name else []),
         "TotalCount",
         nulls.alias("NullCount"),
         F.when(F.col("TotalCount") > 0, nulls.cast("double") / F.col("TotalCount").cast("double") * 100.0)
