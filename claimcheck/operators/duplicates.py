@@ -31,15 +31,22 @@ def logged_test_name() -> Column:
     return F.concat(F.col("TestName"), F.lit("_"), F.col("HealthPlan"))
 
 
-def _sized(rules: DataFrame) -> DataFrame:
-    small = rules.limit(BROADCAST_MAX_RULES + 1).count() <= BROADCAST_MAX_RULES
+def rules_broadcastable(rules: DataFrame) -> bool:
+    return rules.limit(BROADCAST_MAX_RULES + 1).count() <= BROADCAST_MAX_RULES
+
+
+def _sized(rules: DataFrame, small: bool | None) -> DataFrame:
+    if small is None:
+        small = rules_broadcastable(rules)
     return F.broadcast(rules) if small else rules
 
 
-def rule_assignment(loads: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each load matched with the tenant rules whose ``HealthPlan`` equals its own exactly."""
+def rule_assignment(loads: DataFrame, rules: DataFrame, small: bool | None = None) -> DataFrame:
+    """Each load matched with the tenant rules whose ``HealthPlan`` equals its own exactly.
+
+    ``small`` says whether the rule table may be broadcast; when unknown it is counted."""
     picked = rules.select(*RULE_COLUMNS)
-    return loads.select(*LOAD_KEYS).join(_sized(picked), "HealthPlan", "inner")
+    return loads.select(*LOAD_KEYS).join(_sized(picked, small), "HealthPlan", "inner")
 
 
 def key_values(
@@ -58,23 +65,28 @@ def key_values(
     return F.transform(key_names, lambda name: F.try_element_at(values, name))
 
 
-def referenced_columns(rules: DataFrame, available: Sequence[str]) -> list[str]:
-    """Columns named by any rule's key that exist in the lines, so the scan reads only those.
+def key_column_names(rules: DataFrame) -> frozenset[str]:
+    """Distinct column names used in any rule's key.
 
     The rule table is configuration (a few rows per tenant); its distinct column
-    names are a short list read once while building the plan.
+    names are a short list read once while building the plan, so the line scan can
+    be pruned to those columns.
     """
-    names = {r[0] for r in rules.select(F.explode("KeyColumns")).distinct().collect()}
-    return [c for c in available if c in names]
+    return frozenset(r[0] for r in rules.select(F.explode("KeyColumns")).distinct().collect())
 
 
 def duplicate_groups(
-    lines: DataFrame, rules: DataFrame, normalise: Callable[[str], Column] | None = None
+    lines: DataFrame,
+    rules: DataFrame,
+    normalise: Callable[[str], Column] | None = None,
+    key_names: frozenset[str] | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """One row per repeated key group: load, ``RuleID``, ``TestName`` (suffixed), ``KeyValues``, ``LineCount``."""
-    columns = referenced_columns(rules, lines.columns)
+    names = key_column_names(rules) if key_names is None else key_names
+    columns = [c for c in lines.columns if c in names]
     picked = rules.select("RuleID", "HealthPlan", "TestName", "KeyColumns")
-    keyed = lines.join(_sized(picked), "HealthPlan", "inner").select(
+    keyed = lines.join(_sized(picked, small), "HealthPlan", "inner").select(
         *LOAD_KEYS,
         "RuleID",
         logged_test_name().alias("TestName"),
@@ -88,11 +100,15 @@ def duplicate_groups(
 
 
 def duplicate_counts(
-    lines: DataFrame, rules: DataFrame, normalise: Callable[[str], Column] | None = None
+    lines: DataFrame,
+    rules: DataFrame,
+    normalise: Callable[[str], Column] | None = None,
+    key_names: frozenset[str] | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """Per load and tenant rule: ``DuplicateGroups``, the number of key groups with two or more lines."""
     return (
-        duplicate_groups(lines, rules, normalise)
+        duplicate_groups(lines, rules, normalise, key_names, small)
         .groupBy(*LOAD_KEYS, "RuleID")
         .agg(F.count(F.lit(1)).alias("DuplicateGroups"))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcheck.functions.text import loose_text
-from claimcheck.sources.lookups import code_set, code_set_stats
+from claimcheck.sources.lookups import code_set
 
 
 def _source_column(src) -> Column:
@@ -26,13 +26,19 @@ def _source_column(src) -> Column:
     return _col(src)
 
 
-def attach_matches(lines: DataFrame, rule, slot: str) -> DataFrame:
-    """Join each source expression of a lookup rule to the code set and add the
-    rule's error flag as column ``slot``."""
+def rule_codes(rule) -> DataFrame:
+    """The distinct codes a lookup rule matches against (normalised in loose mode)."""
     codes = code_set(rule.lookup, _source_column(rule.lookup_column))
     if rule.loose:
         codes = codes.select(loose_text(F.col("Code")).alias("Code")).distinct()
-    stats = code_set_stats(codes)
+    return codes
+
+
+def attach_matches(lines: DataFrame, rule, slot: str) -> DataFrame:
+    """Join each source expression of a lookup rule to the code set and add the
+    rule's error flag as column ``slot``."""
+    codes = rule_codes(rule)
+    stats = rule.code_stats()
 
     parts = []
     for i, src in enumerate(rule.sources):

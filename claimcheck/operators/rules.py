@@ -160,6 +160,17 @@ class LookupCheck(RowRule):
 
         return attach_matches(lines, self, slot)
 
+    def code_stats(self):
+        """Size and NULL presence of the code set, counted once per rule object."""
+        cached = self.__dict__.get("_stats")
+        if cached is None:
+            from claimcheck.operators.lookup import rule_codes
+            from claimcheck.sources.lookups import code_set_stats
+
+            cached = code_set_stats(rule_codes(self))
+            object.__setattr__(self, "_stats", cached)
+        return cached
+
     def flag(self, lines: DataFrame) -> Column:
         raise RuntimeError("lookup flags are produced by claimcheck.operators.lookup")
 
@@ -225,6 +236,23 @@ class TenantDuplicateRules:
         object.__setattr__(self, "rules", rules)
         object.__setattr__(self, "category", "client_specific_check")
 
+    def _memo(self, name: str, compute):
+        if name not in self.__dict__:
+            object.__setattr__(self, name, compute())
+        return self.__dict__[name]
+
+    def key_column_names(self) -> frozenset[str]:
+        """Every column name used in any rule's key (read once; the rule table is configuration)."""
+        from claimcheck.operators.duplicates import key_column_names
+
+        return self._memo("_key_names", lambda: key_column_names(self.rules))
+
+    def broadcastable(self) -> bool:
+        """Whether the rule table is small enough to broadcast (counted once)."""
+        from claimcheck.operators.duplicates import rules_broadcastable
+
+        return self._memo("_small", lambda: rules_broadcastable(self.rules))
+
 
 @dataclass(frozen=True)
 class Suite:

@@ -92,9 +92,10 @@ def fixed_rule_rows(base: DataFrame, suite: Suite) -> DataFrame:
 
 def tenant_rule_rows(lines: DataFrame, suite: Suite, totals: DataFrame) -> DataFrame:
     """One row per load (of ``totals``) and matching tenant rule, with its duplicate-group count."""
-    rules = suite.tenant_rules.rules
-    assigned = rule_assignment(totals, rules)
-    counts = duplicate_counts(lines, rules)
+    tenant = suite.tenant_rules
+    rules = tenant.rules
+    assigned = rule_assignment(totals, rules, tenant.broadcastable())
+    counts = duplicate_counts(lines, rules, key_names=tenant.key_column_names(), small=tenant.broadcastable())
     return (
         assigned.join(counts, [*LOAD_KEYS, "RuleID"], "left")
         .join(totals.select(*LOAD_KEYS, "TotalCount"), list(LOAD_KEYS), "inner")

@@ -55,7 +55,10 @@ class RunInputs:
         return cls(ds.claims, ds.diagnosis_codes, ds.service_codes, ds.tenant_rules)
 
     def suite(self) -> Suite:
-        return cs.claims_suite(self.diagnosis_codes, self.service_codes, self.tenant_rules)
+        """The shipped suite, built once so facts counted while planning are reused across runs."""
+        if "_suite" not in self.__dict__:
+            self.__dict__["_suite"] = cs.claims_suite(self.diagnosis_codes, self.service_codes, self.tenant_rules)
+        return self.__dict__["_suite"]
 
 
 def _now() -> dt.datetime:
