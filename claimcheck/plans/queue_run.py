@@ -65,10 +65,13 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
-def lines_of(claims: DataFrame, loads: DataFrame) -> DataFrame:
-    """The claim lines of the listed loads (exact key match), the list broadcast when short."""
+def lines_of(claims: DataFrame, loads: DataFrame, small: bool | None = None) -> DataFrame:
+    """The claim lines of the listed loads (exact key match), the list broadcast when short.
+
+    ``small`` says whether the load list may be broadcast; when unknown it is counted."""
     keys = loads.select(*LOAD_KEYS).distinct()
-    small = keys.limit(BROADCAST_MAX_LOADS + 1).count() <= BROADCAST_MAX_LOADS
+    if small is None:
+        small = keys.limit(BROADCAST_MAX_LOADS + 1).count() <= BROADCAST_MAX_LOADS
     return claims.join(F.broadcast(keys) if small else keys, list(LOAD_KEYS), "left_semi")
 
 
@@ -144,20 +147,21 @@ def process_loads(
     started = _now()
     suite = inputs.suite()
     pending = stage(loads.select(*LOAD_KEYS).distinct(), "pending")
-    if pending.isEmpty():
+    pending_count = pending.limit(BROADCAST_MAX_LOADS + 1).count()
+    if pending_count == 0:
         empty = pending.select(*LOAD_KEYS, F.lit("").alias("ProfilingStatus"), F.lit("").alias("ValidationStatus"))
         return RunResult(empty, suite_ops.evaluate(inputs.claims.limit(0), suite, loads=pending))
-    lines = lines_of(inputs.claims, pending)
+    small = pending_count <= BROADCAST_MAX_LOADS
+    lines = lines_of(inputs.claims, pending, small)
 
     verdicts = stage(suite_ops.evaluate(lines, suite, loads=pending), "verdicts")
     profile = stage(
         profile_columns(lines, cs.PROFILED_COLUMNS, cs.PROFILE_TEST_NAME, loads=pending), "profile"
     )
 
-    failed = verdicts.where((F.col("ResultStatus") == "FAIL") & F.col("TestName").isin(list(cs.ROW_RULE_NAMES)))
+    # Loads with a failed rule are a subset of the pending loads, so the same bound holds.
     row_suite = Suite(row_rules=suite.row_rules, model_name=suite.model_name)
-    few_failed = failed.select(*LOAD_KEYS).distinct().limit(BROADCAST_MAX_LOADS + 1).count() <= BROADCAST_MAX_LOADS
-    detail = suite_ops.failure_rows(lines, row_suite, verdicts, DETAIL_LINE_COLUMNS, broadcast_failed=few_failed)
+    detail = suite_ops.failure_rows(lines, row_suite, verdicts, DETAIL_LINE_COLUMNS, broadcast_failed=small)
     cleared = evaluated_keys(pending, suite.model_name, cs.SHIPPED_RULE_NAMES)
     store.replace_detail(cleared, detail)
     _step(stop_hook, "detail")

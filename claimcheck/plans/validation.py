@@ -21,9 +21,12 @@ from claimcheck.operators.gaps import gap_rows
 from claimcheck.operators.rules import Suite, TenantDuplicateRules
 from claimcheck.plans import claims_suite as cs
 from claimcheck.sources.schemas import DETAIL_LINE_COLUMNS
-from claimcheck.sources.tables import DataSet, scope_loads
+from claimcheck.sources.tables import DataSet
 from claimcheck.staging import stage
 
+# Per-load tables up to this many loads are broadcast to the line scan.
+BROADCAST_MAX_LOADS = 1_000_000
+
 RULE_OUTPUT = (
     "HealthPlan",
     "ProcessID",
@@ -111,15 +114,6 @@ def rule_tenant_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return suite_ops.evaluate(ds.claims, suite).select(*RULE_OUTPUT)
 
 
-def validate_one_load(ds: DataSet, healthplan: str, processid: str) -> DataFrame:
-    """The suite's verdict rows for one load, compared exactly; a load without lines
-    still gets every row, with zero counts and ``PASS``."""
-    spark = ds.spark
-    load = spark.createDataFrame([(healthplan, processid)], "HealthPlan string, ProcessID string")
-    lines = ds.claims.where((F.col("HealthPlan") == F.lit(healthplan)) & (F.col("ProcessID") == F.lit(processid)))
-    return suite_ops.evaluate(lines, shipped_suite(ds), loads=load)
-
-
 def error_rate_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Load and rule pairs whose unrounded error share exceeds the threshold (exact
     comparison), with the unrounded percentage as a double."""
@@ -135,7 +129,9 @@ def failure_rows(spark: SparkSession, folder: str) -> DataFrame:
     suite = shipped_suite(ds, with_tenant_rules=False)
     row_suite = Suite(row_rules=suite.row_rules, model_name=suite.model_name)
     verdicts = stage(suite_ops.evaluate(ds.claims, row_suite), "verdicts")
-    return suite_ops.failure_rows(ds.claims, row_suite, verdicts, DETAIL_LINE_COLUMNS)
+    failed_loads = verdicts.where(F.col("ResultStatus") == "FAIL").select(*LOAD_KEYS).distinct()
+    small = failed_loads.limit(BROADCAST_MAX_LOADS + 1).count() <= BROADCAST_MAX_LOADS
+    return suite_ops.failure_rows(ds.claims, row_suite, verdicts, DETAIL_LINE_COLUMNS, broadcast_failed=small)
 
 
 def custom_sql_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,6 +206,3 @@ def normalized_tenant_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     )
     return suite_ops.with_verdicts(rows).select(*RULE_OUTPUT)
 
-
-def scoped_claims(spark: SparkSession, folder: str, healthplan: str | None, processid: str | None) -> DataFrame:
-    return scope_loads(DataSet(spark, folder).claims, healthplan, processid)

@@ -97,7 +97,7 @@ class LogStore:
 
     def _write_partitioned(self, rows: DataFrame, name: str, mode: str) -> None:
         (
-            _spread(rows.withColumn(BUCKET_COLUMN, load_bucket(self.buckets)))
+            _spread(rows.withColumn(BUCKET_COLUMN, load_bucket(self.buckets)), name == "failure_detail")
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET_COLUMN)
@@ -129,7 +129,7 @@ class LogStore:
         staged = self.spark.read.schema(_with_bucket(schema)).parquet(staged_path)
         present = sorted(r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect())
         (
-            _spread(staged)
+            _spread(staged, name == "failure_detail")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET_COLUMN)
@@ -163,11 +163,17 @@ class LogStore:
         staged.write.mode("overwrite").parquet(self.path("batch_queue"))
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """Range-partition rows on (bucket, load) before a partitioned write: sampling cuts a
-    bucket that holds a very large load across several tasks, and small buckets share one."""
-    n = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartitionByRange(n, BUCKET_COLUMN, *LOAD_KEYS)
+def _spread(rows: DataFrame, by_range: bool) -> DataFrame:
+    """Partition rows before a bucket-partitioned write.
+
+    Detail rows can be numerous for one load, so they are range-partitioned on (bucket,
+    load, record): sampling cuts a very large load across several tasks while small
+    buckets share one. Summary rows are bounded per load (one per rule and profiled
+    column) and are simply hashed on the bucket, one task and file per bucket."""
+    if by_range:
+        n = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartitionByRange(n, BUCKET_COLUMN, *LOAD_KEYS, "NCH_RecordID")
+    return rows.repartition(BUCKET_COLUMN)
 
 
 def _conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
