@@ -35,9 +35,106 @@ def _file(name: str) -> str:
     return resources.files("claimcheck.plans").joinpath(f"{name}.sql").read_text()
 
 
+def _pct(errors: str, total: str) -> str:
+    """DuckDB text for a percentage rounded half up to two places, 0.00 for an empty total."""
+    return (
+        f"CASE WHEN {total} = 0 THEN CAST(0 AS DECIMAL(9,2)) ELSE CAST(CAST(({errors} * 20000 + {total}) // "
+        f"(2 * {total}) AS DECIMAL(18,0)) / 100 AS DECIMAL(9,2)) END"
+    )
+
+
+ANY_FLAG = "(f1 OR f2 OR f3 OR f4 OR f5 OR f6 OR f7 OR f8 OR f9)"
+FLAG_SUM = "(f1::INT + f2::INT + f3::INT + f4::INT + f5::INT + f6::INT + f7::INT + f8::INT + f9::INT)"
+
+
+def _composed(name: str, suite: str, flags: str) -> str | None:
+    """Statements built on the whole-suite statement or on the per-line rule flags."""
+    fixed = f"SELECT * FROM ({suite}) AS s WHERE TestCategory <> 'client_specific_check'"
+    statements = {
+        "load_scorecard": f"""
+            WITH v AS ({suite}),
+            ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY HealthPlan, ProcessID ORDER BY
+                CASE WHEN TotalCount > 0 THEN CAST(ErrorCount AS DOUBLE) / TotalCount ELSE 0 END DESC, TestName) AS rn FROM v)
+            SELECT HealthPlan, ProcessID, MAX(TotalCount) AS TotalCount, COUNT(*) AS RulesEvaluated,
+                COUNT(*) FILTER (WHERE ResultStatus = 'FAIL') AS RulesFailed, COUNT(*) FILTER (WHERE GateFailed) AS GateFailures,
+                MAX(TestName) FILTER (WHERE rn = 1) AS WorstTestName, MAX(ErrorPercentage) FILTER (WHERE rn = 1) AS WorstErrorPercentage
+            FROM ranked GROUP BY HealthPlan, ProcessID""",
+        "tenant_scorecard": f"""
+            SELECT HealthPlan, TestName, COUNT(*) AS Loads, COUNT(*) FILTER (WHERE ResultStatus = 'FAIL') AS FailedLoads,
+                CAST(SUM(TotalCount) AS BIGINT) AS TotalCount, CAST(SUM(ErrorCount) AS BIGINT) AS ErrorCount,
+                {_pct("SUM(ErrorCount)", "SUM(TotalCount)")} AS PooledErrorPercentage
+            FROM ({suite}) AS v GROUP BY HealthPlan, TestName""",
+        "tenant_monthly_error_trend": f"""
+            WITH months AS (SELECT HealthPlan, ProcessID,
+                CAST(date_trunc('month', timezone('UTC', MIN(LoadedAt))) AS DATE) AS LoadMonth FROM claim_lines GROUP BY ALL)
+            SELECT HealthPlan, LoadMonth, TestName, COUNT(*) AS Loads, CAST(SUM(TotalCount) AS BIGINT) AS TotalCount,
+                CAST(SUM(ErrorCount) AS BIGINT) AS ErrorCount, {_pct("SUM(ErrorCount)", "SUM(TotalCount)")} AS ErrorPercentage
+            FROM ({suite}) AS v JOIN months USING (HealthPlan, ProcessID) GROUP BY HealthPlan, LoadMonth, TestName""",
+        "load_status_matrix": "SELECT HealthPlan, ProcessID, "
+        + ", ".join(f"MAX(ResultStatus) FILTER (WHERE TestName = '{n}') AS R{i + 1}" for i, n in enumerate(cs.SHIPPED_RULE_NAMES))
+        + f", COUNT(*) FILTER (WHERE ResultStatus = 'FAIL') AS FailedRules FROM ({fixed}) AS v GROUP BY HealthPlan, ProcessID",
+        "error_rate_anomalies": f"""
+            WITH v AS (SELECT *, CAST(ErrorCount AS DOUBLE) / TotalCount AS ErrorRate FROM ({suite}) AS s WHERE TotalCount > 0),
+            stats AS (SELECT HealthPlan, TestName, COUNT(*) AS n, AVG(ErrorRate) AS MeanRate, STDDEV_POP(ErrorRate) AS StdRate
+                FROM v GROUP BY ALL)
+            SELECT v.HealthPlan, v.ProcessID, v.TestName, v.ErrorRate, s.MeanRate, s.StdRate
+            FROM v JOIN stats s USING (HealthPlan, TestName)
+            WHERE s.n >= 5 AND s.StdRate > 0 AND abs(v.ErrorRate - s.MeanRate) > 3 * s.StdRate""",
+        "rule_threshold_sensitivity": f"""
+            SELECT TestName, CAST(t AS INTEGER) AS Threshold,
+                COUNT(*) FILTER (WHERE ErrorPercentage > t) AS FailingLoads,
+                COUNT(*) FILTER (WHERE TotalCount > 0 AND ErrorCount * 100 > t * TotalCount) AS GateFailingLoads
+            FROM ({fixed}) AS v, range(0, 11) AS r(t) GROUP BY TestName, t""",
+        "verdict_changes_since_last_run": f"""
+            WITH old AS (SELECT DISTINCT HealthPlan, ProcessID, TestName, ResultStatus, ErrorCount, TotalCount
+                FROM summary_log WHERE ModelName = 'claims'),
+            j AS (SELECT n.*, o.ResultStatus AS OldStatus, o.ErrorCount AS OldErrorCount, o.TotalCount AS OldTotalCount,
+                o.TestName IS NOT NULL AS found
+                FROM ({suite}) AS n LEFT JOIN old o USING (HealthPlan, ProcessID, TestName)),
+            c AS (SELECT *, CASE WHEN NOT found THEN 'new'
+                WHEN OldStatus IS DISTINCT FROM ResultStatus THEN 'status'
+                WHEN OldErrorCount IS DISTINCT FROM ErrorCount OR OldTotalCount IS DISTINCT FROM TotalCount THEN 'count' END AS Change FROM j)
+            SELECT HealthPlan, ProcessID, TestName, Change, OldStatus, ResultStatus AS NewStatus, OldErrorCount,
+                ErrorCount AS NewErrorCount, OldTotalCount, TotalCount AS NewTotalCount FROM c WHERE Change IS NOT NULL""",
+        "claim_violation_counts": f"""
+            SELECT HealthPlan, ProcessID, ClaimNumber, COUNT(*) AS Lines, COUNT(*) FILTER (WHERE {ANY_FLAG}) AS ViolatingLines,
+                CAST(SUM({FLAG_SUM}) AS BIGINT) AS Violations
+            FROM ({flags}) AS f GROUP BY HealthPlan, ProcessID, ClaimNumber HAVING SUM({FLAG_SUM}) > 0""",
+        "top_members_by_violations": f"""
+            WITH m AS (SELECT MemberID, COUNT(*) FILTER (WHERE {ANY_FLAG}) AS ViolatingLines, COUNT(*) AS Lines
+                FROM ({flags}) AS f WHERE MemberID IS NOT NULL GROUP BY MemberID)
+            SELECT CAST(ROW_NUMBER() OVER (ORDER BY ViolatingLines DESC, MemberID) AS INTEGER) AS Rank, MemberID, ViolatingLines, Lines
+            FROM m WHERE ViolatingLines > 0 ORDER BY ViolatingLines DESC, MemberID LIMIT 100""",
+        "unknown_service_codes_top": f"""
+            WITH c AS (SELECT HealthPlan, left(trim(ServiceCode, ' '), 5) AS Code, COUNT(*) AS Lines
+                FROM ({flags}) AS f WHERE f4 GROUP BY ALL),
+            r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY HealthPlan ORDER BY Lines DESC, Code) AS INTEGER) AS Rank FROM c)
+            SELECT HealthPlan, Rank, Code, Lines FROM r WHERE Rank <= 20""",
+        "unknown_diagnosis_codes_top": """
+            WITH c AS (SELECT replace(PrimaryDiagCode, '.', '') AS Code, COUNT(*) AS Lines, COUNT(DISTINCT HealthPlan) AS Tenants
+                FROM claim_lines WHERE PrimaryDiagCode IS NOT NULL
+                  AND replace(PrimaryDiagCode, '.', '') NOT IN (SELECT DiagnosisCode_NoDec FROM diagnosis_codes) GROUP BY 1)
+            SELECT CAST(ROW_NUMBER() OVER (ORDER BY Lines DESC, Code) AS INTEGER) AS Rank, Code, Lines, Tenants
+            FROM c ORDER BY Lines DESC, Code LIMIT 50""",
+        "quarantine_violating_lines": f"""
+            SELECT NCH_RecordID, HealthPlan, ProcessID, ClaimNumber, ClaimLine,
+                list_sort(list_filter([
+                    CASE WHEN f1 THEN '{cs.PLACE_BILL_NULL}' END, CASE WHEN f2 THEN '{cs.DIAG_ALL_NULL}' END,
+                    CASE WHEN f3 THEN '{cs.DIAG_LOOKUP}' END, CASE WHEN f4 THEN '{cs.SERVICE_CODE_LOOKUP}' END,
+                    CASE WHEN f5 THEN '{cs.PAID_NEGATIVE}' END, CASE WHEN f6 THEN '{cs.DENIED_NONZERO}' END,
+                    CASE WHEN f7 THEN '{cs.REVERSED_POSITIVE}' END, CASE WHEN f8 THEN '{cs.ZERO_ALLOWED_PAID}' END,
+                    CASE WHEN f9 THEN '{cs.ZERO_SUBMITTED_PAID}' END], lambda x: x IS NOT NULL)) AS BrokenRules
+            FROM ({flags}) AS f WHERE {ANY_FLAG}""",
+    }
+    return statements.get(name)
+
+
 def reference_sql(name: str) -> str:
     """The reference statement for a job."""
     suite = _file("validate_loads")
+    composed = _composed(name, suite, _file("row_rule_flags"))
+    if composed is not None:
+        return composed
     if name in RULE_JOB_TEST_NAMES:
         return f"SELECT {RULE_COLUMNS} FROM ({suite}) AS v WHERE TestName = '{RULE_JOB_TEST_NAMES[name]}'"
     if name == "rule_tenant_duplicates":
