@@ -47,10 +47,144 @@ ANY_FLAG = "(f1 OR f2 OR f3 OR f4 OR f5 OR f6 OR f7 OR f8 OR f9)"
 FLAG_SUM = "(f1::INT + f2::INT + f3::INT + f4::INT + f5::INT + f6::INT + f7::INT + f8::INT + f9::INT)"
 
 
+AMOUNTS = """
+    SELECT *,
+        CASE WHEN trim(replace(replace(ServicePaidAmount, '$', ''), ',', ''), ' ') = '' THEN CAST(0 AS DECIMAL(19,4))
+             ELSE CAST(trim(replace(replace(ServicePaidAmount, '$', ''), ',', ''), ' ') AS DECIMAL(19,4)) END AS paid
+    FROM claim_lines"""
+
+
+def _rule_rows(rules: list[tuple[str, str, str]]) -> str:
+    """Verdict rows for every load of ``claim_lines`` and each (test name, threshold, error
+    predicate over the line and its ``paid`` amount)."""
+    counts = ", ".join(f"COUNT(*) FILTER (WHERE COALESCE({pred}, FALSE)) AS e{i}" for i, (_, _, pred) in enumerate(rules))
+    values = ", ".join(f"('{name}', {threshold}, e{i})" for i, (name, threshold, _) in enumerate(rules))
+    return f"""
+        WITH c AS (SELECT HealthPlan, ProcessID, COUNT(*) AS total, {counts} FROM ({AMOUNTS}) AS a GROUP BY HealthPlan, ProcessID),
+        r AS (SELECT HealthPlan, ProcessID, total, u.* FROM c,
+            LATERAL (VALUES {values}) AS u(test_name, threshold, errors))
+        SELECT HealthPlan, ProcessID, test_name AS TestName, CAST(total AS BIGINT) AS TotalCount,
+            CAST(errors AS BIGINT) AS ErrorCount, CAST(threshold AS DECIMAL(9,4)) AS ThresholdPercentage,
+            {_pct("errors", "total")} AS ErrorPercentage,
+            CASE WHEN {_pct("errors", "total")} > threshold THEN 'FAIL' ELSE 'PASS' END AS ResultStatus,
+            total > 0 AND errors * 100 > threshold * total AS GateFailed
+        FROM r"""
+
+
+def _loose(column: str) -> str:
+    return f"lower(rtrim({column}, ' '))"
+
+
+_PRIMARY = _loose("replace(PrimaryDiagCode, '.', '')")
+_SECONDARY = _loose("replace(SecondaryDiagCode, '.', '')")
+_SERVICE = _loose("left(trim(ServiceCode, ' '), 5)")
+_DIAG_CODES = f"SELECT {_loose('DiagnosisCode_NoDec')} FROM diagnosis_codes"
+_SERVICE_CODES = f"SELECT {_loose('ServiceCode')} FROM service_codes"
+
+LOOSE_LOOKUPS = [
+    (cs.DIAG_LOOKUP, "1", f"{_PRIMARY} NOT IN ({_DIAG_CODES}) AND {_SECONDARY} NOT IN ({_DIAG_CODES})"),
+    (cs.SERVICE_CODE_LOOKUP, "5", f"{_SERVICE} NOT IN ({_SERVICE_CODES})"),
+]
+
+LOOSE_STATUS = [
+    (cs.PAID_NEGATIVE, "5", f"{_loose('ClaimStatus')} IN ('paid', 'p') AND paid < 0"),
+    (cs.DENIED_NONZERO, "5", f"{_loose('ClaimStatus')} IN ('denied', 'd') AND paid <> 0"),
+    (cs.REVERSED_POSITIVE, "5", f"{_loose('ClaimStatus')} IN ('reversed', 'r') AND paid > 0"),
+]
+
+
+def _profile_all_columns() -> str:
+    """Profile of all claim columns per load; timestamps as UTC text without trailing zeros."""
+    from claimcheck.sources.schemas import CLAIM_LINES
+
+    def text(expr: str, kind: str) -> str:
+        if kind == "timestamp":
+            return f"regexp_replace(strftime(timezone('UTC', {expr}), '%Y-%m-%d %H:%M:%S.%f'), '\\.?0+$', '')"
+        return f"CAST({expr} AS VARCHAR)"
+
+    parts = []
+    for f in CLAIM_LINES.fields:
+        kind = f.dataType.simpleString()
+        c = f.name
+        parts.append(
+            f"SELECT HealthPlan AS hp, ProcessID AS pid, 'ColumnProfile_{c}' AS TestName, COUNT(*) AS total, "
+            f"COUNT(*) - COUNT({c}) AS nulls, COUNT(DISTINCT {c}) AS distinct_values, "
+            f"left({text(f'MIN({c})', kind)}, 30) AS min_value, left({text(f'MAX({c})', kind)}, 30) AS max_value "
+            "FROM claim_lines GROUP BY HealthPlan, ProcessID"
+        )
+    union = " UNION ALL ".join(parts)
+    return f"""
+        SELECT hp AS HealthPlan, pid AS ProcessID, TestName, CAST(total AS BIGINT) AS TotalCount, CAST(nulls AS BIGINT) AS NullCount,
+            CASE WHEN total > 0 THEN CAST(nulls AS DOUBLE) / total * 100 ELSE 0.0 END AS NullPercentage,
+            CAST(distinct_values AS BIGINT) AS DistinctCount, min_value AS MinValue, max_value AS MaxValue
+        FROM ({union}) AS p"""
+
+
+def _normalized_duplicates() -> str:
+    """Tenant duplicate rules over normalised key values (text trimmed and upper-cased,
+    the paid amount read as a decimal, dates and numbers as they are)."""
+    from claimcheck.sources.schemas import CLAIM_LINES
+
+    def norm(c: str, kind: str) -> str:
+        if c == "ServicePaidAmount":
+            return "CAST(a.paid AS VARCHAR)"
+        if kind == "string":
+            return f"upper(trim(a.{c}, ' '))"
+        return f"CAST(a.{c} AS VARCHAR)"
+
+    cases = " ".join(f"WHEN '{f.name}' THEN {norm(f.name, f.dataType.simpleString())}" for f in CLAIM_LINES.fields)
+    return f"""
+        WITH a AS ({AMOUNTS}),
+        keyed AS (SELECT a.HealthPlan, a.ProcessID, r.RuleID, list_transform(r.KeyColumns, lambda k: CASE k {cases} END) AS kv
+            FROM a JOIN tenant_rules r ON a.HealthPlan = r.HealthPlan),
+        groups AS (SELECT HealthPlan, ProcessID, RuleID FROM keyed GROUP BY HealthPlan, ProcessID, RuleID, kv HAVING COUNT(*) > 1),
+        counts AS (SELECT HealthPlan, ProcessID, RuleID, COUNT(*) AS errors FROM groups GROUP BY ALL),
+        totals AS (SELECT HealthPlan, ProcessID, COUNT(*) AS total FROM claim_lines GROUP BY ALL),
+        rows AS (SELECT t.HealthPlan, t.ProcessID, r.TestName || '_' || r.HealthPlan AS TestName, t.total,
+                COALESCE(c.errors, 0) AS errors, r.ThresholdPercentage AS threshold
+            FROM totals t JOIN tenant_rules r ON r.HealthPlan = t.HealthPlan
+            LEFT JOIN counts c ON c.HealthPlan = t.HealthPlan AND c.ProcessID = t.ProcessID AND c.RuleID = r.RuleID)
+        SELECT HealthPlan, ProcessID, TestName, CAST(total AS BIGINT) AS TotalCount, CAST(errors AS BIGINT) AS ErrorCount,
+            CAST(threshold AS DECIMAL(9,4)) AS ThresholdPercentage, {_pct("errors", "total")} AS ErrorPercentage,
+            CASE WHEN {_pct("errors", "total")} > threshold THEN 'FAIL' ELSE 'PASS' END AS ResultStatus,
+            total > 0 AND errors * 100 > threshold * total AS GateFailed
+        FROM rows"""
+
+
 def _composed(name: str, suite: str, flags: str) -> str | None:
     """Statements built on the whole-suite statement or on the per-line rule flags."""
     fixed = f"SELECT * FROM ({suite}) AS s WHERE TestCategory <> 'client_specific_check'"
+    row_rule_names = "', '".join(cs.ROW_RULE_NAMES)
     statements = {
+        "loose_lookup_rules": _rule_rows(LOOSE_LOOKUPS),
+        "loose_status_amount_rules": _rule_rows(LOOSE_STATUS),
+        "profile_all_columns": _profile_all_columns(),
+        "stream_validate_arrivals": f"""
+            SELECT HealthPlan, ProcessID, TestName, TotalCount, ErrorCount, ThresholdPercentage, ErrorPercentage,
+                ResultStatus, GateFailed FROM ({suite}) AS v WHERE TestName IN ('{row_rule_names}')""",
+        "stream_profile_running": _file("profile_loads"),
+        "profile_drift_between_loads": f"""
+            WITH p AS ({_file("profile_loads")}),
+            a AS (SELECT HealthPlan, ProcessID, MIN(LoadedAt) AS first_at FROM claim_lines GROUP BY ALL),
+            o AS (SELECT p.*, substr(TestName, {len(cs.PROFILE_TEST_NAME) + 2}) AS ColumnName,
+                LAG(ProcessID) OVER w AS PrevProcessID, LAG(NullPercentage) OVER w AS PrevNullPercentage,
+                LAG(DistinctCount) OVER w AS PrevDistinctCount, ROW_NUMBER() OVER w AS seq
+                FROM p JOIN a USING (HealthPlan, ProcessID)
+                WINDOW w AS (PARTITION BY HealthPlan, TestName ORDER BY first_at, ProcessID))
+            SELECT HealthPlan, ProcessID, ColumnName, PrevProcessID, NullPercentage, PrevNullPercentage,
+                DistinctCount, PrevDistinctCount FROM o WHERE seq > 1""",
+        "normalized_tenant_duplicates": _normalized_duplicates(),
+        "stream_dedup_arrivals": f"SELECT DISTINCT * FROM ({_file('claims_batch_scan')}) AS c",
+        "stream_hourly_violation_counts": f"""
+            SELECT HealthPlan, time_bucket(INTERVAL 1 HOUR, LoadedAt) AS WindowStart, COUNT(*) AS Lines,
+                COUNT(*) FILTER (WHERE {ANY_FLAG}) AS ViolatingLines
+            FROM ({flags}) AS f GROUP BY HealthPlan, WindowStart""",
+        "stream_late_line_alerts": """
+            WITH s AS (SELECT HealthPlan, ProcessID, MIN(LoadedAt) AS start FROM claim_lines GROUP BY ALL)
+            SELECT c.HealthPlan, c.ProcessID, c.NCH_RecordID, c.ClaimNumber, c.LoadedAt,
+                CAST(floor((epoch_us(c.LoadedAt) - epoch_us(s.start)) / 1000000) AS BIGINT) AS DelaySeconds
+            FROM claim_lines c JOIN s USING (HealthPlan, ProcessID)
+            WHERE epoch_us(c.LoadedAt) - epoch_us(s.start) > 3600000000""",
         "load_scorecard": f"""
             WITH v AS ({suite}),
             ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY HealthPlan, ProcessID ORDER BY
