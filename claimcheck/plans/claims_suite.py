@@ -65,6 +65,32 @@ ROW_RULE_NAMES = (
 )
 SHIPPED_RULE_NAMES = (*ROW_RULE_NAMES, MISSING_CLAIM_LINES)
 
+# Logged category and error threshold (percent) of each shipped rule.
+RULE_CATEGORIES = {
+    PLACE_BILL_NULL: "column_null_check",
+    DIAG_ALL_NULL: "column_null_check",
+    DIAG_LOOKUP: "reference_table_check",
+    SERVICE_CODE_LOOKUP: "reference_table_check",
+    PAID_NEGATIVE: "conditional_value_check",
+    DENIED_NONZERO: "conditional_value_check",
+    REVERSED_POSITIVE: "conditional_value_check",
+    ZERO_ALLOWED_PAID: "conditional_value_check",
+    ZERO_SUBMITTED_PAID: "conditional_value_check",
+    MISSING_CLAIM_LINES: "data_integrity_check",
+}
+RULE_THRESHOLDS = {
+    PLACE_BILL_NULL: 5,
+    DIAG_ALL_NULL: 5,
+    DIAG_LOOKUP: 1,
+    SERVICE_CODE_LOOKUP: 5,
+    PAID_NEGATIVE: 5,
+    DENIED_NONZERO: 5,
+    REVERSED_POSITIVE: 5,
+    ZERO_ALLOWED_PAID: 5,
+    ZERO_SUBMITTED_PAID: 5,
+    MISSING_CLAIM_LINES: 0,
+}
+
 # Status codes of the three status/amount rules.
 PAID_STATUSES = ("PAID", "P")
 DENIED_STATUSES = ("DENIED", "D")
@@ -88,8 +114,10 @@ def diagnosis_key(column: str):
 
 def null_rules() -> tuple[RowRule, ...]:
     return (
-        NullCheck(PLACE_BILL_NULL, "PlaceofService,BillType", 5),
-        NullCheck(DIAG_ALL_NULL, "PrimaryDiagCode,SecondaryDiagCode,DiagCode3,DiagCode4,DiagCode5", 5),
+        NullCheck(PLACE_BILL_NULL, "PlaceofService,BillType", RULE_THRESHOLDS[PLACE_BILL_NULL]),
+        NullCheck(
+            DIAG_ALL_NULL, "PrimaryDiagCode,SecondaryDiagCode,DiagCode3,DiagCode4,DiagCode5", RULE_THRESHOLDS[DIAG_ALL_NULL]
+        ),
     )
 
 
@@ -100,10 +128,17 @@ def lookup_rules(diagnosis_codes: DataFrame, service_codes: DataFrame, loose: bo
             [diagnosis_key("PrimaryDiagCode"), diagnosis_key("SecondaryDiagCode")],
             diagnosis_codes,
             "DiagnosisCode_NoDec",
-            1,
+            RULE_THRESHOLDS[DIAG_LOOKUP],
+            loose=loose,
+        ),
+        LookupCheck(
+            SERVICE_CODE_LOOKUP,
+            [service_code_key()],
+            service_codes,
+            "ServiceCode",
+            RULE_THRESHOLDS[SERVICE_CODE_LOOKUP],
             loose=loose,
         ),
-        LookupCheck(SERVICE_CODE_LOOKUP, [service_code_key()], service_codes, "ServiceCode", 5, loose=loose),
     )
 
 
@@ -114,19 +149,29 @@ def status_rules(loose: bool = False) -> tuple[RowRule, ...]:
         return tuple(v.lower() for v in values) if loose else values
 
     return (
-        ConditionalCheck(PAID_NEGATIVE, status, codes(PAID_STATUSES), paid_amount(), lambda paid: paid < 0, 5),
-        ConditionalCheck(DENIED_NONZERO, status, codes(DENIED_STATUSES), paid_amount(), lambda paid: paid != 0, 5),
-        ConditionalCheck(REVERSED_POSITIVE, status, codes(REVERSED_STATUSES), paid_amount(), lambda paid: paid > 0, 5),
+        ConditionalCheck(PAID_NEGATIVE, status, codes(PAID_STATUSES), paid_amount(), lambda paid: paid < 0, RULE_THRESHOLDS[PAID_NEGATIVE]),
+        ConditionalCheck(DENIED_NONZERO, status, codes(DENIED_STATUSES), paid_amount(), lambda paid: paid != 0, RULE_THRESHOLDS[DENIED_NONZERO]),
+        ConditionalCheck(REVERSED_POSITIVE, status, codes(REVERSED_STATUSES), paid_amount(), lambda paid: paid > 0, RULE_THRESHOLDS[REVERSED_POSITIVE]),
     )
 
 
 def zero_amount_rules() -> tuple[RowRule, ...]:
     return (
         ConditionalCheck(
-            ZERO_ALLOWED_PAID, parse_amount("AllowedAmount"), [0], paid_amount(), lambda paid: paid != 0, 5
+            ZERO_ALLOWED_PAID,
+            parse_amount("AllowedAmount"),
+            [0],
+            paid_amount(),
+            lambda paid: paid != 0,
+            RULE_THRESHOLDS[ZERO_ALLOWED_PAID],
         ),
         ConditionalCheck(
-            ZERO_SUBMITTED_PAID, parse_amount("SubmittedAmount"), [0], paid_amount(), lambda paid: paid != 0, 5
+            ZERO_SUBMITTED_PAID,
+            parse_amount("SubmittedAmount"),
+            [0],
+            paid_amount(),
+            lambda paid: paid != 0,
+            RULE_THRESHOLDS[ZERO_SUBMITTED_PAID],
         ),
     )
 
@@ -142,7 +187,9 @@ def row_rules(diagnosis_codes: DataFrame, service_codes: DataFrame) -> tuple[Row
 
 
 def gap_rule() -> GapCheck:
-    return GapCheck(MISSING_CLAIM_LINES, 0, group_column="ClaimNumber", sequence_column="ClaimLine")
+    return GapCheck(
+        MISSING_CLAIM_LINES, RULE_THRESHOLDS[MISSING_CLAIM_LINES], group_column="ClaimNumber", sequence_column="ClaimLine"
+    )
 
 
 def claims_suite(

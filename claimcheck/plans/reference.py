@@ -151,11 +151,113 @@ def _normalized_duplicates() -> str:
         FROM rows"""
 
 
+PENDING = "SELECT DISTINCT HealthPlan, ProcessID FROM batch_queue WHERE IsActive = 1"
+ALL_LOADS = "SELECT DISTINCT HealthPlan, ProcessID FROM claim_lines"
+
+
+def _over_loads(statement: str, loads: str) -> str:
+    """Rewrite a statement over ``claim_lines`` to read only the lines of ``loads``."""
+    head, sep, rest = statement.partition("WITH ")
+    scoped = (
+        f"WITH chosen AS ({loads}), chosen_lines AS (SELECT c.* FROM claim_lines c "
+        "JOIN chosen USING (HealthPlan, ProcessID)), "
+    )
+    return head + scoped + rest.replace("FROM claim_lines", "FROM chosen_lines")
+
+
+def _suite_rows(loads: str) -> str:
+    """Verdict rows of the listed loads; a load without lines gets every row with zero counts."""
+    fixed = ", ".join(f"('{cs.RULE_CATEGORIES[n]}', '{n}', {cs.RULE_THRESHOLDS[n]})" for n in cs.SHIPPED_RULE_NAMES)
+    empty = """NOT EXISTS (SELECT 1 FROM claim_lines c WHERE c.HealthPlan = l.HealthPlan AND c.ProcessID = l.ProcessID)"""
+    return f"""
+        SELECT * FROM ({_over_loads(_file("validate_loads"), loads)}) AS present
+        UNION ALL
+        SELECT u.category, l.HealthPlan, l.ProcessID, u.test_name, CAST(0 AS BIGINT), CAST(0 AS BIGINT),
+            CAST(u.threshold AS DECIMAL(9,4)), CAST(0 AS DECIMAL(9,2)), 'PASS', FALSE
+        FROM ({loads}) AS l, (VALUES {fixed}) AS u(category, test_name, threshold) WHERE {empty}
+        UNION ALL
+        SELECT 'client_specific_check', l.HealthPlan, l.ProcessID, r.TestName || '_' || r.HealthPlan, CAST(0 AS BIGINT),
+            CAST(0 AS BIGINT), r.ThresholdPercentage, CAST(0 AS DECIMAL(9,2)), 'PASS', FALSE
+        FROM ({loads}) AS l JOIN tenant_rules r ON r.HealthPlan = l.HealthPlan WHERE {empty}"""
+
+
+def _profile_rows(loads: str) -> str:
+    """Profile rows of the listed loads; a load without lines gets zero counts and no extremes."""
+    names = ", ".join(f"('{cs.PROFILE_TEST_NAME}_{c}')" for c in cs.PROFILED_COLUMNS)
+    return f"""
+        SELECT * FROM ({_over_loads("WITH " + _file("profile_loads").split("WITH ", 1)[1], loads)}) AS present
+        UNION ALL
+        SELECT l.HealthPlan, l.ProcessID, u.TestName, CAST(0 AS BIGINT), CAST(0 AS BIGINT), 0.0, CAST(0 AS BIGINT),
+            CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR)
+        FROM ({loads}) AS l, (VALUES {names}) AS u(TestName)
+        WHERE NOT EXISTS (SELECT 1 FROM claim_lines c WHERE c.HealthPlan = l.HealthPlan AND c.ProcessID = l.ProcessID)"""
+
+
+SUMMARY_COLUMNS = (
+    "HealthPlan, ProcessID, ModelName, TestCategory, TestName, TotalCount, ErrorCount, ThresholdPercentage, "
+    "ErrorPercentage, ResultStatus, NullCount, NullPercentage, DistinctCount, MinValue, MaxValue"
+)
+
+
+def _refreshed_summary(loads: str) -> str:
+    """The summary log with the listed loads' rule and profile rows replaced by log key."""
+    return f"""
+        WITH new_rows AS (
+            SELECT HealthPlan, ProcessID, 'claims' AS ModelName, TestCategory, TestName, TotalCount, ErrorCount,
+                ThresholdPercentage, ErrorPercentage, ResultStatus, CAST(NULL AS BIGINT) AS NullCount,
+                CAST(NULL AS DOUBLE) AS NullPercentage, CAST(NULL AS BIGINT) AS DistinctCount,
+                CAST(NULL AS VARCHAR) AS MinValue, CAST(NULL AS VARCHAR) AS MaxValue
+            FROM ({_suite_rows(loads)}) AS v
+            UNION ALL
+            SELECT HealthPlan, ProcessID, 'claims', 'column_profile', TestName, TotalCount, CAST(NULL AS BIGINT),
+                CAST(NULL AS DECIMAL(9,4)), CAST(NULL AS DECIMAL(9,2)), CAST(NULL AS VARCHAR), NullCount, NullPercentage,
+                DistinctCount, MinValue, MaxValue
+            FROM ({_profile_rows(loads)}) AS p)
+        SELECT {SUMMARY_COLUMNS} FROM summary_log o
+        WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE n.HealthPlan = o.HealthPlan AND n.ProcessID = o.ProcessID
+            AND n.ModelName = o.ModelName AND n.TestName = o.TestName)
+        UNION ALL
+        SELECT {SUMMARY_COLUMNS} FROM new_rows"""
+
+
+def _refreshed_detail(loads: str) -> str:
+    """Failure detail with the listed loads' shipped-rule detail replaced."""
+    names = "', '".join(cs.SHIPPED_RULE_NAMES)
+    return f"""
+        SELECT * FROM failure_detail o
+        WHERE NOT (o.ModelName = 'claims' AND o.TestName IN ('{names}')
+            AND EXISTS (SELECT 1 FROM ({loads}) AS l WHERE l.HealthPlan = o.HealthPlan AND l.ProcessID = o.ProcessID))
+        UNION ALL
+        SELECT * FROM ({_over_loads(_file("failure_rows"), loads)}) AS n"""
+
+
+def _statuses(loads: str) -> str:
+    return f"""
+        SELECT HealthPlan, ProcessID, 'SUCCESS' AS ProfilingStatus,
+            CASE WHEN bool_or(GateFailed) THEN 'FAIL' ELSE 'SUCCESS' END AS ValidationStatus
+        FROM ({_suite_rows(loads)}) AS v GROUP BY HealthPlan, ProcessID"""
+
+
 def _composed(name: str, suite: str, flags: str) -> str | None:
     """Statements built on the whole-suite statement or on the per-line rule flags."""
     fixed = f"SELECT * FROM ({suite}) AS s WHERE TestCategory <> 'client_specific_check'"
     row_rule_names = "', '".join(cs.ROW_RULE_NAMES)
     statements = {
+        "process_pending_queue": _statuses(PENDING),
+        "stream_queue_poller": _statuses(PENDING),
+        "refreshed_summary_log": _refreshed_summary(PENDING),
+        "resume_after_stop": _refreshed_summary(PENDING),
+        "backfill_summary_log": _refreshed_summary(ALL_LOADS),
+        "refreshed_failure_detail": _refreshed_detail(PENDING),
+        "deactivated_queue": f"""
+            SELECT ID, HealthPlan, ProcessID, CAST(CASE WHEN EXISTS (SELECT 1 FROM ({PENDING}) AS p
+                WHERE p.HealthPlan = q.HealthPlan AND p.ProcessID = q.ProcessID) THEN 0 ELSE IsActive END AS INTEGER) AS IsActive
+            FROM batch_queue q""",
+        "drain_queue_until_empty": f"""
+            WITH firsts AS (SELECT HealthPlan, ProcessID, MIN(ID) AS first_id FROM batch_queue WHERE IsActive = 1 GROUP BY ALL)
+            SELECT CAST(ROW_NUMBER() OVER (ORDER BY f.first_id) AS INTEGER) AS Step, s.HealthPlan, s.ProcessID,
+                s.ProfilingStatus, s.ValidationStatus
+            FROM ({_statuses(PENDING)}) AS s JOIN firsts f USING (HealthPlan, ProcessID)""",
         "loose_lookup_rules": _rule_rows(LOOSE_LOOKUPS),
         "loose_status_amount_rules": _rule_rows(LOOSE_STATUS),
         "profile_all_columns": _profile_all_columns(),
