@@ -34,6 +34,7 @@ from claimcheck.staging import stage
 BROADCAST_MAX_LOADS = 1_000_000
 
 STEPS = ("detail", "summary", "run_log", "queue")
+PROFILE_CATEGORY = "column_profile"
 
 
 class StopRequested(Exception):
@@ -75,9 +76,10 @@ def lines_of(claims: DataFrame, loads: DataFrame, small: bool | None = None) ->
     return claims.join(F.broadcast(keys) if small else keys, list(LOAD_KEYS), "left_semi")
 
 
-def summary_rows(verdicts: DataFrame, profile: DataFrame, model_name: str) -> DataFrame:
+def summary_rows(verdicts: DataFrame, profile: DataFrame, model_name: str, with_gate: bool = False) -> DataFrame:
     """Suite verdicts and profile rows in the summary-log layout; the other group's columns are NULL."""
     rule_rows = verdicts.select(
+        *(["GateFailed"] if with_gate else []),
         *LOAD_KEYS,
         F.lit(model_name).alias("ModelName"),
         "TestCategory",
@@ -91,7 +93,7 @@ def summary_rows(verdicts: DataFrame, profile: DataFrame, model_name: str) -> Da
     profile_rows = profile.select(
         *LOAD_KEYS,
         F.lit(model_name).alias("ModelName"),
-        F.lit("column_profile").alias("TestCategory"),
+        F.lit(PROFILE_CATEGORY).alias("TestCategory"),
         "TestName",
         "TotalCount",
         "NullCount",
@@ -103,19 +105,26 @@ def summary_rows(verdicts: DataFrame, profile: DataFrame, model_name: str) -> Da
     return rule_rows.unionByName(profile_rows, allowMissingColumns=True)
 
 
-def run_statuses(loads: DataFrame, verdicts: DataFrame, profile: DataFrame) -> DataFrame:
-    """Per load: ``ProfilingStatus`` (profile computed) and ``ValidationStatus`` (``FAIL``
-    when any rule's gate failed)."""
-    gate = verdicts.groupBy(*LOAD_KEYS).agg(F.bool_or("GateFailed").alias("_failed"))
-    profiled = profile.select(*LOAD_KEYS).distinct().withColumn("_profiled", F.lit(True))
+def run_results(verdicts: DataFrame, profile: DataFrame, model_name: str) -> DataFrame:
+    """Verdict and profile rows in the summary-log layout plus ``GateFailed`` (NULL on
+    profile rows), so one staged table serves the summary, the detail and the statuses."""
+    return summary_rows(verdicts, profile, model_name, with_gate=True)
+
+
+def run_statuses(loads: DataFrame, results: DataFrame) -> DataFrame:
+    """Per load: ``ProfilingStatus`` (its profile rows were computed) and ``ValidationStatus``
+    (``FAIL`` when any rule's gate failed), from the staged run results."""
+    per_load = results.groupBy(*LOAD_KEYS).agg(
+        F.bool_or("GateFailed").alias("_failed"),
+        F.bool_or(F.col("TestCategory") == PROFILE_CATEGORY).alias("_profiled"),
+    )
     return (
         loads.select(*LOAD_KEYS)
         .distinct()
-        .join(gate, list(LOAD_KEYS), "left")
-        .join(profiled, list(LOAD_KEYS), "left")
+        .join(per_load, list(LOAD_KEYS), "left")
         .select(
             *LOAD_KEYS,
-            F.when(F.col("_profiled"), "SUCCESS").otherwise("FAIL").alias("ProfilingStatus"),
+            F.when(F.coalesce(F.col("_profiled"), F.lit(False)), "SUCCESS").otherwise("FAIL").alias("ProfilingStatus"),
             F.when(F.coalesce(F.col("_failed"), F.lit(False)), "FAIL").otherwise("SUCCESS").alias("ValidationStatus"),
         )
     )
@@ -154,22 +163,23 @@ def process_loads(
     small = pending_count <= BROADCAST_MAX_LOADS
     lines = lines_of(inputs.claims, pending, small)
 
-    verdicts = stage(suite_ops.evaluate(lines, suite, loads=pending), "verdicts")
-    profile = stage(
-        profile_columns(lines, cs.PROFILED_COLUMNS, cs.PROFILE_TEST_NAME, loads=pending), "profile"
-    )
+    verdicts = suite_ops.evaluate(lines, suite, loads=pending)
+    profile = profile_columns(lines, cs.PROFILED_COLUMNS, cs.PROFILE_TEST_NAME, loads=pending)
+    results = stage(run_results(verdicts, profile, suite.model_name), "run_results")
+    verdicts = results.where(F.col("TestCategory") != PROFILE_CATEGORY).select(*suite_ops.VERDICT_COLUMNS)
+    touched = store.buckets_of(pending)
 
     # Loads with a failed rule are a subset of the pending loads, so the same bound holds.
     row_suite = Suite(row_rules=suite.row_rules, model_name=suite.model_name)
     detail = suite_ops.failure_rows(lines, row_suite, verdicts, DETAIL_LINE_COLUMNS, broadcast_failed=small)
     cleared = evaluated_keys(pending, suite.model_name, cs.SHIPPED_RULE_NAMES)
-    store.replace_detail(cleared, detail)
+    store.replace_detail(cleared, detail, touched)
     _step(stop_hook, "detail")
 
-    store.replace_summary(stage(summary_rows(verdicts, profile, suite.model_name), "summary_rows"))
+    store.replace_summary(results.drop("GateFailed"), touched)
     _step(stop_hook, "summary")
 
-    statuses = stage(run_statuses(pending, verdicts, profile), "statuses")
+    statuses = run_statuses(pending, results)
     if log_run:
         finished = max(_now(), started)
         store.append_run_log(

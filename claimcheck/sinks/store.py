@@ -106,16 +106,26 @@ class LogStore:
 
     # ---- replacement -------------------------------------------------------
 
-    def _replace(self, name: str, schema: T.StructType, evaluated: DataFrame, new_rows: DataFrame) -> None:
+    def buckets_of(self, loads: DataFrame) -> list[int]:
+        """The buckets holding the given loads (at most the bucket count, so a short list)."""
+        buckets = loads.select(*LOAD_KEYS).distinct().select(load_bucket(self.buckets).alias(BUCKET_COLUMN)).distinct()
+        return sorted(r[0] for r in buckets.collect())
+
+    def _replace(
+        self,
+        name: str,
+        schema: T.StructType,
+        evaluated: DataFrame,
+        new_rows: DataFrame,
+        touched: list[int] | None = None,
+    ) -> None:
         """Replace the rows of ``name`` whose log key is in ``evaluated`` by ``new_rows``.
 
-        Only the buckets of the evaluated loads are read, merged, staged and written.
+        Only the buckets of the evaluated loads (``touched``, computed when not given)
+        are read, merged, staged and written.
         """
         columns = schema.fieldNames()
-        touched = (
-            evaluated.select(*LOAD_KEYS).distinct().select(load_bucket(self.buckets).alias(BUCKET_COLUMN)).distinct()
-        )
-        touched_ids = sorted(r[0] for r in touched.collect())
+        touched_ids = self.buckets_of(evaluated) if touched is None else touched
         if not touched_ids:
             return
         old = self._read_partitioned(name, schema).where(F.col(BUCKET_COLUMN).isin(touched_ids)).drop(BUCKET_COLUMN)
@@ -140,15 +150,17 @@ class LogStore:
         for b in emptied:
             empty.write.mode("overwrite").parquet(join_path(self.path(name), f"{BUCKET_COLUMN}={b}"))
 
-    def replace_summary(self, new_rows: DataFrame) -> None:
-        """Upsert summary rows by log key (HealthPlan, ProcessID, ModelName, TestName)."""
+    def replace_summary(self, new_rows: DataFrame, touched: list[int] | None = None) -> None:
+        """Upsert summary rows by log key (HealthPlan, ProcessID, ModelName, TestName).
+
+        ``new_rows`` should be materialised (it is read more than once)."""
         new_rows = _conform(new_rows, schemas.SUMMARY_LOG)
-        self._replace("summary_log", schemas.SUMMARY_LOG, new_rows, new_rows)
+        self._replace("summary_log", schemas.SUMMARY_LOG, new_rows, new_rows, touched)
 
-    def replace_detail(self, evaluated_keys: DataFrame, new_rows: DataFrame) -> None:
+    def replace_detail(self, evaluated_keys: DataFrame, new_rows: DataFrame, touched: list[int] | None = None) -> None:
         """Clear the detail of every evaluated log key, passing or not, then add ``new_rows``."""
         new_rows = _conform(new_rows, schemas.FAILURE_DETAIL)
-        self._replace("failure_detail", schemas.FAILURE_DETAIL, evaluated_keys, new_rows)
+        self._replace("failure_detail", schemas.FAILURE_DETAIL, evaluated_keys, new_rows, touched)
 
     def append_run_log(self, rows: DataFrame) -> None:
         _conform(rows, schemas.RUN_LOG).write.mode("append").parquet(self.path("run_log"))
