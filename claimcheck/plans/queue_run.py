@@ -33,6 +33,9 @@ from claimcheck.staging import stage
 # lists are shuffle-joined (the list is counted before the choice is made).
 BROADCAST_MAX_LOADS = 1_000_000
 
+# Pending lists up to this many loads are also pushed to the scan as IN filters.
+PUSHDOWN_MAX_LOADS = 1_000
+
 STEPS = ("detail", "summary", "run_log", "queue")
 PROFILE_CATEGORY = "column_profile"
 
@@ -66,13 +69,22 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
-def lines_of(claims: DataFrame, loads: DataFrame, small: bool | None = None) -> DataFrame:
+def lines_of(claims: DataFrame, loads: DataFrame, small: bool | None = None, count: int | None = None) -> DataFrame:
     """The claim lines of the listed loads (exact key match), the list broadcast when short.
 
-    ``small`` says whether the load list may be broadcast; when unknown it is counted."""
+    ``small`` says whether the load list may be broadcast; when unknown it is counted.
+    When the list is very short (``count`` up to ``PUSHDOWN_MAX_LOADS``) its tenants and
+    load numbers are also given to the scan as ``IN`` filters, a superset of the wanted
+    lines that Parquet row-group statistics and partition pruning can use; the semi
+    join keeps the exact pairs."""
     keys = loads.select(*LOAD_KEYS).distinct()
     if small is None:
         small = keys.limit(BROADCAST_MAX_LOADS + 1).count() <= BROADCAST_MAX_LOADS
+    if count is not None and count <= PUSHDOWN_MAX_LOADS:
+        pairs = keys.collect()
+        claims = claims.where(
+            F.col("HealthPlan").isin(sorted({p[0] for p in pairs})) & F.col("ProcessID").isin(sorted({p[1] for p in pairs}))
+        )
     return claims.join(F.broadcast(keys) if small else keys, list(LOAD_KEYS), "left_semi")
 
 
@@ -161,7 +173,7 @@ def process_loads(
         empty = pending.select(*LOAD_KEYS, F.lit("").alias("ProfilingStatus"), F.lit("").alias("ValidationStatus"))
         return RunResult(empty, suite_ops.evaluate(inputs.claims.limit(0), suite, loads=pending))
     small = pending_count <= BROADCAST_MAX_LOADS
-    lines = lines_of(inputs.claims, pending, small)
+    lines = lines_of(inputs.claims, pending, small, pending_count)
 
     verdicts = suite_ops.evaluate(lines, suite, loads=pending)
     profile = profile_columns(lines, cs.PROFILED_COLUMNS, cs.PROFILE_TEST_NAME, loads=pending)

@@ -118,11 +118,14 @@ class LogStore:
         evaluated: DataFrame,
         new_rows: DataFrame,
         touched: list[int] | None = None,
+        never_empty: bool = False,
     ) -> None:
         """Replace the rows of ``name`` whose log key is in ``evaluated`` by ``new_rows``.
 
         Only the buckets of the evaluated loads (``touched``, computed when not given)
-        are read, merged, staged and written.
+        are read, merged, staged and written. ``never_empty`` says every touched bucket
+        keeps at least one row (true when each evaluated load has new rows), which
+        spares the check for buckets left empty.
         """
         columns = schema.fieldNames()
         touched_ids = self.buckets_of(evaluated) if touched is None else touched
@@ -133,18 +136,21 @@ class LogStore:
         kept = old.join(keys, [old[k].eqNullSafe(keys[k]) for k in LOG_KEY], "left_anti")
         merged = kept.select(*columns).unionByName(new_rows.select(*columns))
         staged_path = fresh_folder(self.spark, f"{name}_merge")
-        merged.withColumn(BUCKET_COLUMN, load_bucket(self.buckets)).write.mode("errorifexists").partitionBy(
-            BUCKET_COLUMN
-        ).parquet(staged_path)
+        by_range = name == "failure_detail"
+        _spread(merged.withColumn(BUCKET_COLUMN, load_bucket(self.buckets)), by_range).write.mode(
+            "errorifexists"
+        ).partitionBy(BUCKET_COLUMN).parquet(staged_path)
         staged = self.spark.read.schema(_with_bucket(schema)).parquet(staged_path)
-        present = sorted(r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect())
+        # The staged files are already laid out per bucket; copying them keeps that layout.
         (
-            _spread(staged, name == "failure_detail")
-            .write.mode("overwrite")
+            staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET_COLUMN)
             .parquet(self.path(name))
         )
+        if never_empty:
+            return
+        present = {r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()}
         emptied = [b for b in touched_ids if b not in present]
         empty = self.spark.createDataFrame([], schema)
         for b in emptied:
@@ -155,7 +161,7 @@ class LogStore:
 
         ``new_rows`` should be materialised (it is read more than once)."""
         new_rows = _conform(new_rows, schemas.SUMMARY_LOG)
-        self._replace("summary_log", schemas.SUMMARY_LOG, new_rows, new_rows, touched)
+        self._replace("summary_log", schemas.SUMMARY_LOG, new_rows, new_rows, touched, never_empty=True)
 
     def replace_detail(self, evaluated_keys: DataFrame, new_rows: DataFrame, touched: list[int] | None = None) -> None:
         """Clear the detail of every evaluated log key, passing or not, then add ``new_rows``."""
