@@ -2,8 +2,8 @@
 
 Each tenant rule names the columns that identify a line for that tenant. The lines
 are joined to the (small, size-checked) rule table on the tenant, each line gets its
-key as an array of text values in the rule's column order, and key groups are
-counted with a partial aggregate. One pass over the lines serves every rule, whatever
+key as a struct of the rule's columns, and key groups are counted with a partial
+aggregate. One pass over the lines serves every rule, whatever
 its key columns; a tenant with two rules is simply joined twice.
 
 Key values compare raw: text exactly (``'10.0'`` differs from ``'10.00'``), dates as
@@ -49,18 +49,25 @@ def rule_assignment(loads: DataFrame, rules: DataFrame, small: bool | None = Non
     return loads.select(*LOAD_KEYS).join(_sized(picked, small), "HealthPlan", "inner")
 
 
-def key_values(
-    columns: Sequence[str], key_names: Column, normalise: Callable[[str], Column] | None = None
-) -> Column:
-    """The values of the columns named in ``key_names`` (an array column), as text, in its order.
+def key_struct(columns: Sequence[str], key_names: Column, normalise: Callable[[str], Column] | None = None) -> Column:
+    """A line's key for a rule: a struct with one field per candidate column, holding the
+    (optionally normalised) value when the rule's ``key_names`` list the column and NULL
+    otherwise. Grouping on it compares raw typed values, NULLs equal."""
+    fields = []
+    for c in columns:
+        expr = normalise(c) if normalise else F.col(c)
+        fields.append(F.when(F.array_contains(key_names, F.lit(c)), expr).alias(c))
+    return F.struct(*fields) if fields else F.struct(F.lit(None).alias("_none"))
 
-    ``normalise`` maps a column name to the expression used in place of the raw
-    column (for normalised duplicate checks). Names that are not columns give NULL.
-    """
+
+def key_values(columns: Sequence[str], key: Column, key_names: Column) -> Column:
+    """The key's values as text in the rule's column order (dates ``yyyy-MM-dd``); names
+    that are not columns give NULL."""
     pairs = []
     for c in columns:
-        expr = normalise(c) if normalise else F.col(c)
-        pairs.extend([F.lit(c), expr.cast("string")])
+        pairs.extend([F.lit(c), key.getField(c).cast("string")])
+    if not pairs:
+        return F.transform(key_names, lambda name: F.lit(None).cast("string"))
     values = F.create_map(*pairs)
     return F.transform(key_names, lambda name: F.try_element_at(values, name))
 
@@ -82,7 +89,10 @@ def duplicate_groups(
     key_names: frozenset[str] | None = None,
     small: bool | None = None,
 ) -> DataFrame:
-    """One row per repeated key group: load, ``RuleID``, ``TestName`` (suffixed), ``KeyValues``, ``LineCount``."""
+    """One row per repeated key group: load, ``RuleID``, ``TestName`` (suffixed), ``KeyValues``, ``LineCount``.
+
+    Lines are grouped on a struct of raw values; the text ``KeyValues`` are built only
+    for the groups that repeat."""
     names = key_column_names(rules) if key_names is None else key_names
     columns = [c for c in lines.columns if c in names]
     picked = rules.select("RuleID", "HealthPlan", "TestName", "KeyColumns")
@@ -90,13 +100,21 @@ def duplicate_groups(
         *LOAD_KEYS,
         "RuleID",
         logged_test_name().alias("TestName"),
-        key_values(columns, F.col("KeyColumns"), normalise).alias("KeyValues"),
+        "KeyColumns",
+        key_struct(columns, F.col("KeyColumns"), normalise).alias("_key"),
     )
-    return (
-        keyed.groupBy(*LOAD_KEYS, "RuleID", "TestName", "KeyValues")
+    groups = (
+        keyed.groupBy(*LOAD_KEYS, "RuleID", "TestName", "KeyColumns", "_key")
         .agg(F.count(F.lit(1)).alias("LineCount"))
         .where(F.col("LineCount") > 1)
     )
+    return groups.select(
+        *LOAD_KEYS,
+        "RuleID",
+        "TestName",
+        key_values(columns, F.col("_key"), F.col("KeyColumns")).alias("KeyValues"),
+        "LineCount",
+    )
 
 
 def duplicate_counts(
