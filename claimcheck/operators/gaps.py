@@ -19,9 +19,11 @@ from claimcheck import LOAD_KEYS
 from claimcheck.functions.amounts import line_number
 
 
-def _distinct_numbers(lines: DataFrame, group_column: str, sequence_column: str, keys: Sequence[str]) -> DataFrame:
+def _distinct_numbers(
+    lines: DataFrame, group_column: str, sequence_column: str, keys: Sequence[str], lenient: bool = False
+) -> DataFrame:
     return (
-        lines.select(*keys, F.col(group_column).alias("_group"), line_number(sequence_column).alias("_n"))
+        lines.select(*keys, F.col(group_column).alias("_group"), line_number(sequence_column, strict=not lenient).alias("_n"))
         .where(F.col("_n").isNotNull())
         .distinct()
     )
@@ -38,10 +40,12 @@ def gap_counts(
     group_column: str = "ClaimNumber",
     sequence_column: str = "ClaimLine",
     keys: Sequence[str] = LOAD_KEYS,
+    lenient: bool = False,
 ) -> DataFrame:
     """Per load: ``Holes``, the number of holes over all groups. Loads without holes get 0;
-    loads whose numbers are all NULL get no row."""
-    numbers = _distinct_numbers(lines, group_column, sequence_column, keys).alias("cur")
+    loads whose numbers are all NULL get no row. ``lenient`` skips unreadable numbers
+    instead of failing (the caller counts them separately)."""
+    numbers = _distinct_numbers(lines, group_column, sequence_column, keys, lenient).alias("cur")
     previous = numbers.select(*keys, "_group", (F.col("_n") + 1).alias("_n")).alias("prev")
     cond = _same_group(numbers, previous, keys) + [numbers["_n"] == previous["_n"]]
     run_starts = numbers.join(previous, cond, "left_anti")

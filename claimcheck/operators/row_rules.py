@@ -41,13 +41,26 @@ def broken_rule_names(rules: Sequence[RowRule]) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*names))))
 
 
-def count_errors(flagged: DataFrame, rules: Sequence[RowRule], keys: Sequence[str] = LOAD_KEYS) -> DataFrame:
-    """Per group: ``TotalCount`` and one error count per rule (``_errors0``, ...).
+def unreadable_column(index: int) -> str:
+    return f"_unreadable{index}"
+
+
+def count_errors(
+    flagged: DataFrame, rules: Sequence[RowRule], keys: Sequence[str] = LOAD_KEYS, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Per group: ``TotalCount``, one error count per rule (``_errors0``, ...), the number
+    of lines each rule could not read (``_unreadable0``, ... for rules that mark them)
+    and any ``extra`` aggregates.
 
     A single hash aggregate with map-side partial aggregation, so a load holding a
     large share of all lines costs no more than any other.
     """
+    unreadable = [
+        F.count_if(r.unreadable()).alias(unreadable_column(i)) for i, r in enumerate(rules) if r.unreadable() is not None
+    ]
     return flagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("TotalCount"),
         *[F.count_if(F.col(flag_column(i))).alias(error_column(i)) for i in range(len(rules))],
+        *unreadable,
+        *extra,
     )

@@ -59,6 +59,17 @@ class RowRule:
         """Add whatever columns the flag needs (lookup matches); most rules need none."""
         return lines
 
+    def unreadable(self) -> Column | None:
+        """A boolean that is true on lines whose inputs this rule cannot read, or None
+        when the rule reads everything (an unreadable input makes the rule unevaluable
+        for that line's load instead of failing the whole evaluation)."""
+        return self.__dict__.get("_unreadable")
+
+    def reading(self, unreadable: Column | None) -> RowRule:
+        """This rule, noting which lines it cannot read."""
+        object.__setattr__(self, "_unreadable", unreadable)
+        return self
+
 
 @dataclass(frozen=True)
 class NullCheck(RowRule):
@@ -186,12 +197,22 @@ class GapCheck:
     sequence_column: str = "ClaimLine"
     category: str = "data_integrity_check"
 
-    def __init__(self, test_name: str, threshold, group_column: str = "ClaimNumber", sequence_column: str = "ClaimLine"):
+    lenient: bool = False
+
+    def __init__(
+        self,
+        test_name: str,
+        threshold,
+        group_column: str = "ClaimNumber",
+        sequence_column: str = "ClaimLine",
+        lenient: bool = False,
+    ):
         object.__setattr__(self, "test_name", test_name)
         object.__setattr__(self, "threshold", _threshold(threshold))
         object.__setattr__(self, "group_column", group_column)
         object.__setattr__(self, "sequence_column", sequence_column)
         object.__setattr__(self, "category", "data_integrity_check")
+        object.__setattr__(self, "lenient", lenient)
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,8 @@ from claimcheck.functions.verdicts import THRESHOLD_TYPE, gate_failed, rounded_p
 from claimcheck.operators.custom_sql import sql_error_counts
 from claimcheck.operators.duplicates import duplicate_counts, rule_assignment
 from claimcheck.operators.gaps import gap_counts
-from claimcheck.operators.row_rules import count_errors, error_column, flag_column, flag_lines
+from claimcheck.functions.amounts import line_number_unreadable
+from claimcheck.operators.row_rules import count_errors, error_column, flag_column, flag_lines, unreadable_column
 from claimcheck.operators.rules import Suite
 
 VERDICT_COLUMNS = (
@@ -52,12 +53,13 @@ def with_verdicts(counts: DataFrame) -> DataFrame:
     )
 
 
-def _rule_struct(category: str, name: str, threshold, errors: Column) -> Column:
+def _rule_struct(category: str, name: str, threshold, errors: Column, unreadable: Column | None = None) -> Column:
     return F.struct(
         F.lit(category).alias("TestCategory"),
         F.lit(name).alias("TestName"),
         F.lit(str(threshold)).cast(THRESHOLD_TYPE).alias("ThresholdPercentage"),
         F.coalesce(errors, F.lit(0)).cast("long").alias("ErrorCount"),
+        F.coalesce(unreadable if unreadable is not None else F.lit(0), F.lit(0)).cast("long").alias("Unreadable"),
     )
 
 
@@ -69,10 +71,17 @@ def per_load_counts(lines: DataFrame, suite: Suite, loads: DataFrame | None = No
     """
     rules = suite.row_rules
     flagged = flag_lines(lines, rules)
-    counts = count_errors(flagged, rules)
+    extra = [
+        F.count_if(line_number_unreadable(r.sequence_column)).alias(f"_gapunreadable{j}")
+        for j, r in enumerate(suite.gap_rules)
+        if r.lenient
+    ]
+    counts = count_errors(flagged, rules, extra=extra)
     base = counts if loads is None else loads.select(*LOAD_KEYS).distinct().join(counts, list(LOAD_KEYS), "left")
     for j, rule in enumerate(suite.gap_rules):
-        holes = gap_counts(lines, rule.group_column, rule.sequence_column).withColumnRenamed("Holes", f"_gap{j}")
+        holes = gap_counts(lines, rule.group_column, rule.sequence_column, lenient=rule.lenient).withColumnRenamed(
+            "Holes", f"_gap{j}"
+        )
         base = base.join(holes, list(LOAD_KEYS), "left")
     for k, rule in enumerate(suite.sql_rules):
         errs = sql_error_counts(lines, rule).withColumnRenamed("_sql_errors", f"_sql{k}")
@@ -82,8 +91,22 @@ def per_load_counts(lines: DataFrame, suite: Suite, loads: DataFrame | None = No
 
 def fixed_rule_rows(base: DataFrame, suite: Suite) -> DataFrame:
     """Unpivot the wide per-load counts into one row per load and fixed rule."""
-    structs = [_rule_struct(r.category, r.test_name, r.threshold, F.col(error_column(i))) for i, r in enumerate(suite.row_rules)]
-    structs += [_rule_struct(r.category, r.test_name, r.threshold, F.col(f"_gap{j}")) for j, r in enumerate(suite.gap_rules)]
+    structs = [
+        _rule_struct(
+            r.category,
+            r.test_name,
+            r.threshold,
+            F.col(error_column(i)),
+            F.col(unreadable_column(i)) if r.unreadable() is not None else None,
+        )
+        for i, r in enumerate(suite.row_rules)
+    ]
+    structs += [
+        _rule_struct(
+            r.category, r.test_name, r.threshold, F.col(f"_gap{j}"), F.col(f"_gapunreadable{j}") if r.lenient else None
+        )
+        for j, r in enumerate(suite.gap_rules)
+    ]
     structs += [_rule_struct(r.category, r.test_name, r.threshold, F.col(f"_sql{k}")) for k, r in enumerate(suite.sql_rules)]
     if not structs:
         return None
@@ -106,12 +129,19 @@ def tenant_rule_rows(lines: DataFrame, suite: Suite, totals: DataFrame) -> DataF
             F.concat(F.col("TestName"), F.lit("_"), F.col("HealthPlan")).alias("TestName"),
             F.col("ThresholdPercentage").cast(THRESHOLD_TYPE).alias("ThresholdPercentage"),
             F.coalesce(F.col("DuplicateGroups"), F.lit(0)).cast("long").alias("ErrorCount"),
+            F.lit(0).cast("long").alias("Unreadable"),
         )
     )
 
 
-def evaluate(lines: DataFrame, suite: Suite, loads: DataFrame | None = None) -> DataFrame:
-    """Verdict rows (``VERDICT_COLUMNS``) for every load and rule of the suite."""
+def evaluate(
+    lines: DataFrame, suite: Suite, loads: DataFrame | None = None, with_evaluated: bool = False
+) -> DataFrame:
+    """Verdict rows (``VERDICT_COLUMNS``) for every load and rule of the suite.
+
+    With ``with_evaluated``, an ``Evaluated`` column says whether the rule could read
+    every line of the load; rules built leniently count unreadable lines instead of
+    failing, and a load's rule with any unreadable line is not evaluated."""
     base = per_load_counts(lines, suite, loads)
     parts = []
     fixed = fixed_rule_rows(base, suite)
@@ -124,7 +154,8 @@ def evaluate(lines: DataFrame, suite: Suite, loads: DataFrame | None = None) ->
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return with_verdicts(rows).select(*VERDICT_COLUMNS)
+    evaluated = [(F.col("Unreadable") == 0).alias("Evaluated")] if with_evaluated else []
+    return with_verdicts(rows).select(*VERDICT_COLUMNS, *evaluated)
 
 
 def failed_row_rules(verdicts: DataFrame, rule_names: Sequence[str]) -> DataFrame:

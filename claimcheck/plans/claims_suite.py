@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcheck.functions.amounts import parse_amount
+from claimcheck.functions.amounts import amount_unreadable, parse_amount
 from claimcheck.functions.text import loose_text, strip_spaces
 from claimcheck.operators.rules import (
     ConditionalCheck,
@@ -97,9 +97,9 @@ DENIED_STATUSES = ("DENIED", "D")
 REVERSED_STATUSES = ("REVERSED", "R")
 
 
-def paid_amount():
-    """The paid amount read as an exact decimal."""
-    return parse_amount("ServicePaidAmount")
+def paid_amount(lenient: bool = False):
+    """The paid amount read as an exact decimal (NULL where unreadable when ``lenient``)."""
+    return parse_amount("ServicePaidAmount", strict=not lenient)
 
 
 def service_code_key():
@@ -142,63 +142,84 @@ def lookup_rules(diagnosis_codes: DataFrame, service_codes: DataFrame, loose: bo
     )
 
 
-def status_rules(loose: bool = False) -> tuple[RowRule, ...]:
+def status_rules(loose: bool = False, lenient: bool = False) -> tuple[RowRule, ...]:
+    """The three status/amount rules. ``lenient`` counts unreadable paid amounts per load
+    instead of failing the evaluation."""
     status = loose_text(F.col("ClaimStatus")) if loose else F.col("ClaimStatus")
+    paid = paid_amount(lenient)
+    unreadable = amount_unreadable("ServicePaidAmount") if lenient else None
 
     def codes(values):
         return tuple(v.lower() for v in values) if loose else values
 
-    return (
-        ConditionalCheck(PAID_NEGATIVE, status, codes(PAID_STATUSES), paid_amount(), lambda paid: paid < 0, RULE_THRESHOLDS[PAID_NEGATIVE]),
-        ConditionalCheck(DENIED_NONZERO, status, codes(DENIED_STATUSES), paid_amount(), lambda paid: paid != 0, RULE_THRESHOLDS[DENIED_NONZERO]),
-        ConditionalCheck(REVERSED_POSITIVE, status, codes(REVERSED_STATUSES), paid_amount(), lambda paid: paid > 0, RULE_THRESHOLDS[REVERSED_POSITIVE]),
+    rules = (
+        ConditionalCheck(PAID_NEGATIVE, status, codes(PAID_STATUSES), paid, lambda p: p < 0, RULE_THRESHOLDS[PAID_NEGATIVE]),
+        ConditionalCheck(DENIED_NONZERO, status, codes(DENIED_STATUSES), paid, lambda p: p != 0, RULE_THRESHOLDS[DENIED_NONZERO]),
+        ConditionalCheck(
+            REVERSED_POSITIVE, status, codes(REVERSED_STATUSES), paid, lambda p: p > 0, RULE_THRESHOLDS[REVERSED_POSITIVE]
+        ),
     )
+    return tuple(r.reading(unreadable) for r in rules)
+
 
+def zero_amount_rules(lenient: bool = False) -> tuple[RowRule, ...]:
+    """The two zero-amount rules; ``lenient`` as in ``status_rules``."""
+    paid = paid_amount(lenient)
+
+    def unreadable(other: str):
+        return (amount_unreadable("ServicePaidAmount") | amount_unreadable(other)) if lenient else None
 
-def zero_amount_rules() -> tuple[RowRule, ...]:
     return (
         ConditionalCheck(
             ZERO_ALLOWED_PAID,
-            parse_amount("AllowedAmount"),
+            parse_amount("AllowedAmount", strict=not lenient),
             [0],
-            paid_amount(),
-            lambda paid: paid != 0,
+            paid,
+            lambda p: p != 0,
             RULE_THRESHOLDS[ZERO_ALLOWED_PAID],
-        ),
+        ).reading(unreadable("AllowedAmount")),
         ConditionalCheck(
             ZERO_SUBMITTED_PAID,
-            parse_amount("SubmittedAmount"),
+            parse_amount("SubmittedAmount", strict=not lenient),
             [0],
-            paid_amount(),
-            lambda paid: paid != 0,
+            paid,
+            lambda p: p != 0,
             RULE_THRESHOLDS[ZERO_SUBMITTED_PAID],
-        ),
+        ).reading(unreadable("SubmittedAmount")),
     )
 
 
-def row_rules(diagnosis_codes: DataFrame, service_codes: DataFrame) -> tuple[RowRule, ...]:
+def row_rules(diagnosis_codes: DataFrame, service_codes: DataFrame, lenient: bool = False) -> tuple[RowRule, ...]:
     """The nine shipped row rules, in suite order."""
     return (
         *null_rules(),
         *lookup_rules(diagnosis_codes, service_codes),
-        *status_rules(),
-        *zero_amount_rules(),
+        *status_rules(lenient=lenient),
+        *zero_amount_rules(lenient=lenient),
     )
 
 
-def gap_rule() -> GapCheck:
+def gap_rule(lenient: bool = False) -> GapCheck:
     return GapCheck(
-        MISSING_CLAIM_LINES, RULE_THRESHOLDS[MISSING_CLAIM_LINES], group_column="ClaimNumber", sequence_column="ClaimLine"
+        MISSING_CLAIM_LINES,
+        RULE_THRESHOLDS[MISSING_CLAIM_LINES],
+        group_column="ClaimNumber",
+        sequence_column="ClaimLine",
+        lenient=lenient,
     )
 
 
 def claims_suite(
-    diagnosis_codes: DataFrame, service_codes: DataFrame, tenant_rules: DataFrame | None = None
+    diagnosis_codes: DataFrame, service_codes: DataFrame, tenant_rules: DataFrame | None = None, lenient: bool = False
 ) -> Suite:
-    """The shipped suite: nine row rules, the gap rule and (when given) the tenant duplicate rules."""
+    """The shipped suite: nine row rules, the gap rule and (when given) the tenant duplicate rules.
+
+    By default an unreadable amount or line number fails the evaluation. With
+    ``lenient``, such lines are counted per load and rule instead, so that only the
+    rules that read them are reported as not evaluated for that load."""
     return Suite(
-        row_rules=row_rules(diagnosis_codes, service_codes),
-        gap_rules=(gap_rule(),),
+        row_rules=row_rules(diagnosis_codes, service_codes, lenient),
+        gap_rules=(gap_rule(lenient),),
         tenant_rules=TenantDuplicateRules(tenant_rules) if tenant_rules is not None else None,
         model_name=MODEL_NAME,
     )

@@ -23,7 +23,7 @@ from claimcheck.operators.profile import profile_columns
 from claimcheck.operators.rules import Suite
 from claimcheck.plans import claims_suite as cs
 from claimcheck.session import fresh_folder
-from claimcheck.sinks.store import LogStore, evaluated_keys
+from claimcheck.sinks.store import LogStore
 from claimcheck.sources.queue import pending_loads
 from claimcheck.sources.schemas import DETAIL_LINE_COLUMNS
 from claimcheck.sources.tables import DataSet
@@ -59,9 +59,15 @@ class RunInputs:
         return cls(ds.claims, ds.diagnosis_codes, ds.service_codes, ds.tenant_rules)
 
     def suite(self) -> Suite:
-        """The shipped suite, built once so facts counted while planning are reused across runs."""
+        """The shipped suite, built once so facts counted while planning are reused across runs.
+
+        It is lenient: a line whose amount or line number cannot be read makes only the
+        rules reading it unevaluated for that load (the load's validation then fails and
+        those rules' earlier log rows stay), instead of stopping the whole run."""
         if "_suite" not in self.__dict__:
-            self.__dict__["_suite"] = cs.claims_suite(self.diagnosis_codes, self.service_codes, self.tenant_rules)
+            self.__dict__["_suite"] = cs.claims_suite(
+                self.diagnosis_codes, self.service_codes, self.tenant_rules, lenient=True
+            )
         return self.__dict__["_suite"]
 
 
@@ -91,7 +97,7 @@ def lines_of(claims: DataFrame, loads: DataFrame, small: bool | None = None, cou
 def summary_rows(verdicts: DataFrame, profile: DataFrame, model_name: str, with_gate: bool = False) -> DataFrame:
     """Suite verdicts and profile rows in the summary-log layout; the other group's columns are NULL."""
     rule_rows = verdicts.select(
-        *(["GateFailed"] if with_gate else []),
+        *(["GateFailed", "Evaluated"] if with_gate else []),
         *LOAD_KEYS,
         F.lit(model_name).alias("ModelName"),
         "TestCategory",
@@ -118,16 +124,18 @@ def summary_rows(verdicts: DataFrame, profile: DataFrame, model_name: str, with_
 
 
 def run_results(verdicts: DataFrame, profile: DataFrame, model_name: str) -> DataFrame:
-    """Verdict and profile rows in the summary-log layout plus ``GateFailed`` (NULL on
-    profile rows), so one staged table serves the summary, the detail and the statuses."""
+    """Verdict and profile rows in the summary-log layout plus ``GateFailed`` and
+    ``Evaluated`` (NULL on profile rows), so one staged table serves the summary, the
+    detail and the statuses."""
     return summary_rows(verdicts, profile, model_name, with_gate=True)
 
 
 def run_statuses(loads: DataFrame, results: DataFrame) -> DataFrame:
     """Per load: ``ProfilingStatus`` (its profile rows were computed) and ``ValidationStatus``
-    (``FAIL`` when any rule's gate failed), from the staged run results."""
+    (``FAIL`` when any rule's gate failed or a rule could not be evaluated), from the
+    staged run results."""
     per_load = results.groupBy(*LOAD_KEYS).agg(
-        F.bool_or("GateFailed").alias("_failed"),
+        (F.bool_or("GateFailed") | F.bool_or(~F.col("Evaluated"))).alias("_failed"),
         F.bool_or(F.col("TestCategory") == PROFILE_CATEGORY).alias("_profiled"),
     )
     return (
@@ -175,20 +183,26 @@ def process_loads(
     small = pending_count <= BROADCAST_MAX_LOADS
     lines = lines_of(inputs.claims, pending, small, pending_count)
 
-    verdicts = suite_ops.evaluate(lines, suite, loads=pending)
+    verdicts = suite_ops.evaluate(lines, suite, loads=pending, with_evaluated=True)
     profile = profile_columns(lines, cs.PROFILED_COLUMNS, cs.PROFILE_TEST_NAME, loads=pending)
     results = stage(run_results(verdicts, profile, suite.model_name), "run_results")
-    verdicts = results.where(F.col("TestCategory") != PROFILE_CATEGORY).select(*suite_ops.VERDICT_COLUMNS)
+    is_rule = F.col("TestCategory") != PROFILE_CATEGORY
+    verdicts = results.where(is_rule).select(*suite_ops.VERDICT_COLUMNS)
+    evaluated = results.where(~is_rule | F.col("Evaluated"))
     touched = store.buckets_of(pending)
 
     # Loads with a failed rule are a subset of the pending loads, so the same bound holds.
     row_suite = Suite(row_rules=suite.row_rules, model_name=suite.model_name)
-    detail = suite_ops.failure_rows(lines, row_suite, verdicts, DETAIL_LINE_COLUMNS, broadcast_failed=small)
-    cleared = evaluated_keys(pending, suite.model_name, cs.SHIPPED_RULE_NAMES)
+    detail = suite_ops.failure_rows(
+        lines, row_suite, evaluated.where(is_rule), DETAIL_LINE_COLUMNS, broadcast_failed=small
+    )
+    cleared = evaluated.where(is_rule & F.col("TestName").isin(list(cs.SHIPPED_RULE_NAMES))).select(
+        *LOAD_KEYS, "ModelName", "TestName"
+    )
     store.replace_detail(cleared, detail, touched)
     _step(stop_hook, "detail")
 
-    store.replace_summary(results.drop("GateFailed"), touched)
+    store.replace_summary(evaluated.drop("GateFailed", "Evaluated"), touched)
     _step(stop_hook, "summary")
 
     statuses = run_statuses(pending, results)

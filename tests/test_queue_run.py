@@ -131,3 +131,25 @@ def test_drain_processes_one_load_per_round_in_queue_order(spark, diagnosis_code
 def test_run_times_are_whole_seconds(spark):
     now = queue_run._now()
     assert now.microsecond == 0 and now.tzinfo == dt.timezone.utc
+
+
+def test_unreadable_amount_spoils_only_its_rules_and_load(spark, diagnosis_codes, service_codes, tenant_rules):
+    # Made up for the test: an amount that cannot be read as money.
+    claims = spark.createDataFrame(fixture_rows({11: {"ServicePaidAmount": "twelve"}}), schemas.CLAIM_LINES)
+    store = LogStore.create(
+        spark,
+        fresh_folder(spark, "test_store"),
+        _empty(spark, schemas.SUMMARY_LOG),
+        _empty(spark, schemas.FAILURE_DETAIL),
+        _empty(spark, schemas.RUN_LOG),
+        spark.createDataFrame([(1, "PlanA", "P1", 1), (2, "PlanA", "P2", 1), (3, "PlanC", "P1", 1)], schemas.BATCH_QUEUE),
+    )
+    inputs = queue_run.RunInputs(claims, diagnosis_codes, service_codes, tenant_rules)
+    statuses = {(r.HealthPlan, r.ProcessID): r.ValidationStatus for r in queue_run.run_pending(inputs, store).collect()}
+    assert statuses == {("PlanA", "P1"): "FAIL", ("PlanA", "P2"): "FAIL", ("PlanC", "P1"): "SUCCESS"}
+    logged = {r.TestName for r in store.summary_log().where("HealthPlan = 'PlanA' AND ProcessID = 'P2'").collect()}
+    amount_rules = {cs.PAID_NEGATIVE, cs.DENIED_NONZERO, cs.REVERSED_POSITIVE, cs.ZERO_ALLOWED_PAID, cs.ZERO_SUBMITTED_PAID}
+    assert not (logged & amount_rules)
+    assert {cs.PLACE_BILL_NULL, cs.MISSING_CLAIM_LINES, "ColumnProfile_ServicePaidAmount"} <= logged
+    assert store.summary_log().where("HealthPlan = 'PlanA' AND ProcessID = 'P1'").count() == 19
+    assert store.queue().where("IsActive = 1").count() == 0
