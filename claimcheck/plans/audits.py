@@ -9,6 +9,7 @@ from claimcheck import LOAD_KEYS
 from claimcheck.functions.text import loose_text, utc_date
 from claimcheck.plans import claims_suite as cs
 from claimcheck.plans.reports import per_load_join
+from claimcheck.sizing import broadcast_if_small
 from claimcheck.sources.schemas import CLAIM_LINES
 from claimcheck.sources.tables import DataSet
 
@@ -129,7 +130,7 @@ def loads_needing_rerun(spark: SparkSession, folder: str) -> DataFrame:
     last = ds.run_log.groupBy(*LOAD_KEYS).agg(F.max("RunEndTime").alias("LastRunEnd"))
     pending = ds.queue.where(F.col("IsActive") == 1).select(*LOAD_KEYS).distinct().withColumn("_pending", F.lit(True))
     lines = ds.claims.select(*LOAD_KEYS, "LoadedAt")
-    with_last = lines.join(F.broadcast(last) if _small(last) else last, list(LOAD_KEYS), "left")
+    with_last = lines.join(broadcast_if_small(last), list(LOAD_KEYS), "left")
     g = with_last.groupBy(*LOAD_KEYS).agg(
         F.max("LastRunEnd").alias("LastRunEnd"), F.count_if(F.col("LoadedAt") > F.col("LastRunEnd")).alias("LateLines")
     )
@@ -142,10 +143,6 @@ def loads_needing_rerun(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _small(df: DataFrame, bound: int = 1_000_000) -> bool:
-    return df.limit(bound + 1).count() <= bound
-
-
 # ---- stored logs -----------------------------------------------------------------
 
 
@@ -208,7 +205,7 @@ def stale_summary_rows(spark: SparkSession, folder: str) -> DataFrame:
     tenant_names = ds.tenant_rules.select(
         "HealthPlan", F.concat(F.col("TestName"), F.lit("_"), F.col("HealthPlan")).alias("TestName")
     ).distinct().withColumn("_current", F.lit(True))
-    j = log.join(F.broadcast(tenant_names), ["HealthPlan", "TestName"], "left")
+    j = log.join(broadcast_if_small(tenant_names), ["HealthPlan", "TestName"], "left")
     return j.where(~F.col("TestName").isin(fixed) & F.col("_current").isNull()).select(
         *LOAD_KEYS, "ModelName", "TestCategory", "TestName"
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from claimcheck import LOAD_KEYS
 from claimcheck.functions.amounts import parse_amount
 from claimcheck.plans import claims_suite as cs
+from claimcheck.sizing import broadcast_if_small
 from claimcheck.sources.queue import pending_loads
 from claimcheck.sources.tables import DataSet
 
@@ -48,7 +49,7 @@ def predict_load_failure(spark: SparkSession, folder: str) -> DataFrame:
     ds = DataSet(spark, folder)
     history = tenant_failure_history(ds.summary_log)
     pending = pending_loads(ds.queue).select(*LOAD_KEYS)
-    lines = ds.claims.join(F.broadcast(pending), list(LOAD_KEYS), "left_semi")
+    lines = ds.claims.join(broadcast_if_small(pending), list(LOAD_KEYS), "left_semi")
     known = [*cs.PAID_STATUSES, *cs.DENIED_STATUSES, *cs.REVERSED_STATUSES]
     quick = lines.groupBy(*LOAD_KEYS).agg(
         F.count(F.lit(1)).alias("Lines"),
@@ -105,7 +106,7 @@ def flag_unusual_lines(spark: SparkSession, folder: str, z: float = UNUSUAL_Z, m
     )
     pairs = base.groupBy("HealthPlan", "ServiceKey", "_diag").agg(F.count(F.lit(1)).alias("PairLines"))
     scored = (
-        base.join(stats, ["HealthPlan", "ServiceKey"], "left")
+        base.join(broadcast_if_small(stats), ["HealthPlan", "ServiceKey"], "left")
         .join(pairs, ["HealthPlan", "ServiceKey", "_diag"], "left")
         .withColumn(
             "ZScore",

@@ -19,6 +19,7 @@ from claimcheck.operators.row_rules import any_flag, broken_rule_names, flag_col
 from claimcheck.plans import claims_suite as cs
 from claimcheck.plans.validation import shipped_suite, validate_loads
 from claimcheck.session import fresh_folder
+from claimcheck.sizing import broadcast_if_small
 from claimcheck.sources.tables import DataSet
 
 # Broadcast bound for per-load tables joined back to the lines.
@@ -31,8 +32,7 @@ SAMPLE_SEED = 20240101
 def per_load_join(lines: DataFrame, per_load: DataFrame) -> DataFrame:
     """Join a one-row-per-load table back to the lines: by broadcast when its counted
     size allows, else a shuffle join that AQE's skew handling splits for very large loads."""
-    small = per_load.limit(BROADCAST_MAX_LOADS + 1).count() <= BROADCAST_MAX_LOADS
-    return lines.join(F.broadcast(per_load) if small else per_load, list(LOAD_KEYS), "inner")
+    return lines.join(broadcast_if_small(per_load, BROADCAST_MAX_LOADS), list(LOAD_KEYS), "inner")
 
 
 def flagged_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, tuple]:
