@@ -174,9 +174,38 @@ def process_loads(
     ``StopRequested`` from it interrupts the run at that point.
     """
     started = _now()
-    suite = inputs.suite()
     pending = stage(loads.select(*LOAD_KEYS).distinct(), "pending")
     pending_count = pending.limit(BROADCAST_MAX_LOADS + 1).count()
+    return _process(inputs, store, pending, pending_count, started, log_run, deactivate, stop_hook)
+
+
+def process_listed_loads(
+    inputs: RunInputs,
+    store: LogStore,
+    keys: list[tuple[str, str]],
+    log_run: bool = True,
+    deactivate: bool = True,
+    stop_hook: Callable[[str], None] | None = None,
+) -> RunResult:
+    """``process_loads`` for a short list of loads given as ``(HealthPlan, ProcessID)``
+    pairs, as a per-load run has them; the list needs no staging or counting."""
+    started = _now()
+    distinct = sorted(set(keys))
+    pending = inputs.claims.sparkSession.createDataFrame(distinct, "HealthPlan string, ProcessID string")
+    return _process(inputs, store, pending, len(distinct), started, log_run, deactivate, stop_hook)
+
+
+def _process(
+    inputs: RunInputs,
+    store: LogStore,
+    pending: DataFrame,
+    pending_count: int,
+    started: dt.datetime,
+    log_run: bool,
+    deactivate: bool,
+    stop_hook: Callable[[str], None] | None,
+) -> RunResult:
+    suite = inputs.suite()
     if pending_count == 0:
         empty = pending.select(*LOAD_KEYS, F.lit("").alias("ProfilingStatus"), F.lit("").alias("ValidationStatus"))
         return RunResult(empty, suite_ops.evaluate(inputs.claims.limit(0), suite, loads=pending))
@@ -243,8 +272,7 @@ def drain_queue(inputs: RunInputs, store: LogStore) -> list[tuple]:
         head = store.queue().where(F.col("IsActive") == 1).orderBy("ID").select(*LOAD_KEYS).limit(1).collect()
         if not head:
             return done
-        load = store.spark.createDataFrame([tuple(head[0])], "HealthPlan string, ProcessID string")
-        status = process_loads(inputs, store, load).statuses.first()
+        status = process_listed_loads(inputs, store, [tuple(head[0])]).statuses.first()
         done.append((len(done) + 1, status["HealthPlan"], status["ProcessID"], status["ProfilingStatus"], status["ValidationStatus"]))
 
 
@@ -327,8 +355,9 @@ def validate_single_load(
     store = seeded_store(spark, folder)
     if healthplan is None or processid is None:
         healthplan, processid = next_queued_load(store.queue())
-    load = spark.createDataFrame([(healthplan, processid)], "HealthPlan string, ProcessID string")
-    result = process_loads(RunInputs.from_folder(spark, folder), store, load, log_run=False, deactivate=False)
+    result = process_listed_loads(
+        RunInputs.from_folder(spark, folder), store, [(healthplan, processid)], log_run=False, deactivate=False
+    )
     return result.verdicts
 
 
