@@ -21,8 +21,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one named table of a data set folder with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
+    """Read one named table of a data set folder with its declared schema.
+
+    The table may be a single Parquet file or a partitioned folder (for example the
+    claim lines partitioned by load); columns come back in the declared order either way."""
+    schema = schemas.TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.fieldNames())
 
 
 def scope_loads(claims: DataFrame, healthplan: str | None = None, processid: str | None = None) -> DataFrame:

@@ -31,3 +31,21 @@ def test_row_rules_read_only_needed_columns(spark, data_dir):
     plan = _plan(suite_ops.evaluate(ds.claims, suite))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "LoadedAt" not in scan and "ServiceCode" not in scan
+
+
+def test_partitioned_claims_read_back_and_prune(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from claimcheck.plans.scans import write_partitioned_by_load
+    from claimcheck.sources import schemas
+
+    folder = f"{data_dir}/sf0.001"
+    lines = DataSet(spark, folder).claims
+    copy = tmp_path / "copy"
+    copy.mkdir()
+    write_partitioned_by_load(lines, str(copy / "claim_lines.parquet"))
+    back = DataSet(spark, str(copy)).claims
+    assert back.columns == schemas.CLAIM_LINES.fieldNames()
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lines.collect()))
+    one = back.where((F.col("HealthPlan") == "LanternCrestWA") & (F.col("ProcessID") == "000021260"))
+    assert "PartitionFilters: [isnotnull(HealthPlan" in one._jdf.queryExecution().executedPlan().toString()
