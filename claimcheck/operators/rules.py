@@ -307,5 +307,3 @@ class Suite:
             model_name=self.model_name,
         )
 
-    def with_tenant_rules_only(self) -> Suite:
-        return Suite(tenant_rules=self.tenant_rules, model_name=self.model_name)

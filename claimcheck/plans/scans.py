@@ -4,7 +4,6 @@ per-load partitioned copy of the claim table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimcheck import LOAD_KEYS
 from claimcheck.functions.amounts import parse_amount
@@ -79,6 +78,3 @@ def partition_claims_by_load(spark: SparkSession, folder: str) -> DataFrame:
     write_partitioned_by_load(DataSet(spark, folder).claims, path)
     return read_partitioned_claims(spark, path)
 
-
-def load_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*LOAD_KEYS).agg(F.count(F.lit(1)).alias("Lines"))

@@ -20,8 +20,6 @@ adding to them. One writer per store at a time is assumed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -204,8 +202,3 @@ def _conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
         ]
     )
 
-
-def evaluated_keys(loads: DataFrame, model_name: str, test_names: Sequence[str]) -> DataFrame:
-    """The log keys of the given loads for the given test names."""
-    names = F.array(*[F.lit(n) for n in test_names])
-    return loads.select(*LOAD_KEYS, F.lit(model_name).alias("ModelName"), F.explode(names).alias("TestName"))
