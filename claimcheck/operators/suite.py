@@ -23,7 +23,14 @@ from claimcheck.operators.custom_sql import sql_error_counts
 from claimcheck.operators.duplicates import duplicate_counts, rule_assignment
 from claimcheck.operators.gaps import gap_counts
 from claimcheck.functions.amounts import line_number_unreadable
-from claimcheck.operators.row_rules import count_errors, error_column, flag_column, flag_lines, unreadable_column
+from claimcheck.operators.row_rules import (
+    any_flag,
+    count_errors,
+    error_column,
+    flag_column,
+    flag_lines,
+    unreadable_column,
+)
 from claimcheck.operators.rules import Suite
 
 VERDICT_COLUMNS = (
@@ -63,20 +70,65 @@ def _rule_struct(category: str, name: str, threshold, errors: Column, unreadable
     )
 
 
-def per_load_counts(lines: DataFrame, suite: Suite, loads: DataFrame | None = None) -> DataFrame:
+def unreadable_flag(index: int) -> str:
+    return f"_cannot_read{index}"
+
+
+def violating_lines(lines: DataFrame, rules, detail_columns: Sequence[str]) -> DataFrame:
+    """The lines that break a row rule or that a rule cannot read, with one flag column per
+    rule (``_flag0``, ...), the unreadable markers and the given detail columns.
+
+    Staging this table lets one pass over the lines serve both the error counts and the
+    failure detail; clean lines are not kept."""
+    flagged = flag_lines(lines, rules)
+    markers = [
+        r.unreadable().alias(unreadable_flag(i)) for i, r in enumerate(rules) if r.unreadable() is not None
+    ]
+    keep = any_flag(rules)
+    for m in markers:
+        keep = keep | F.coalesce(m, F.lit(False))
+    return flagged.where(keep).select(
+        *LOAD_KEYS,
+        *[c for c in detail_columns if c not in LOAD_KEYS],
+        *[flag_column(i) for i in range(len(rules))],
+        *markers,
+    )
+
+
+def _counts_from_violations(lines: DataFrame, suite: Suite, violations: DataFrame, extra) -> DataFrame:
+    rules = suite.row_rules
+    totals = lines.groupBy(*LOAD_KEYS).agg(F.count(F.lit(1)).alias("TotalCount"), *extra)
+    errors = violations.groupBy(*LOAD_KEYS).agg(
+        *[F.count_if(F.col(flag_column(i))).alias(error_column(i)) for i in range(len(rules))],
+        *[
+            F.count_if(F.col(unreadable_flag(i))).alias(unreadable_column(i))
+            for i, r in enumerate(rules)
+            if r.unreadable() is not None
+        ],
+    )
+    return totals.join(errors, list(LOAD_KEYS), "left")
+
+
+def per_load_counts(
+    lines: DataFrame, suite: Suite, loads: DataFrame | None = None, violations: DataFrame | None = None
+) -> DataFrame:
     """One wide row per load: ``TotalCount`` and one error count per fixed rule.
 
     With ``loads`` given, exactly those loads are reported (loads without lines get
-    zero counts); otherwise every load present in ``lines``.
+    zero counts); otherwise every load present in ``lines``. With ``violations`` (a
+    staged ``violating_lines`` table of these lines) the row-rule counts come from it
+    and only a narrow count of the lines is added.
     """
     rules = suite.row_rules
-    flagged = flag_lines(lines, rules)
     extra = [
         F.count_if(line_number_unreadable(r.sequence_column)).alias(f"_gapunreadable{j}")
         for j, r in enumerate(suite.gap_rules)
         if r.lenient
     ]
-    counts = count_errors(flagged, rules, extra=extra)
+    if violations is None:
+        counts = count_errors(flag_lines(lines, rules), rules, extra=extra)
+    else:
+        counts = _counts_from_violations(lines, suite, violations, extra)
     base = counts if loads is None else loads.select(*LOAD_KEYS).distinct().join(counts, list(LOAD_KEYS), "left")
     for j, rule in enumerate(suite.gap_rules):
         holes = gap_counts(lines, rule.group_column, rule.sequence_column, lenient=rule.lenient).withColumnRenamed(
@@ -135,14 +187,19 @@ def tenant_rule_rows(lines: DataFrame, suite: Suite, totals: DataFrame) -> DataF
 
 
 def evaluate(
-    lines: DataFrame, suite: Suite, loads: DataFrame | None = None, with_evaluated: bool = False
+    lines: DataFrame,
+    suite: Suite,
+    loads: DataFrame | None = None,
+    with_evaluated: bool = False,
+    violations: DataFrame | None = None,
 ) -> DataFrame:
     """Verdict rows (``VERDICT_COLUMNS``) for every load and rule of the suite.
 
     With ``with_evaluated``, an ``Evaluated`` column says whether the rule could read
     every line of the load; rules built leniently count unreadable lines instead of
-    failing, and a load's rule with any unreadable line is not evaluated."""
-    base = per_load_counts(lines, suite, loads)
+    failing, and a load's rule with any unreadable line is not evaluated. ``violations``
+    is an optional staged ``violating_lines`` table of ``lines`` to count row rules from."""
+    base = per_load_counts(lines, suite, loads, violations)
     parts = []
     fixed = fixed_rule_rows(base, suite)
     if fixed is not None:
@@ -167,11 +224,12 @@ def failed_row_rules(verdicts: DataFrame, rule_names: Sequence[str]) -> DataFram
 
 
 def failure_rows(
-    lines: DataFrame,
+    lines: DataFrame | None,
     suite: Suite,
     verdicts: DataFrame,
     detail_columns: Sequence[str],
     broadcast_failed: bool = True,
+    violations: DataFrame | None = None,
 ) -> DataFrame:
     """Every line that is an error of a row rule whose logged result is ``FAIL``.
 
@@ -180,7 +238,8 @@ def failure_rows(
     Rules that pass give no rows even when they have errors. ``verdicts`` should be a
     materialised table; the per-load failure flags are joined by broadcast when
     ``broadcast_failed`` (the caller checks their size), else by a shuffle join that
-    AQE splits when one load is very large.
+    AQE splits when one load is very large. With ``violations`` (a staged
+    ``violating_lines`` table) the lines are not flagged again.
     """
     rules = suite.row_rules
     if not rules:
@@ -189,7 +248,8 @@ def failure_rows(
     flags = failed_row_rules(verdicts, names)
     if broadcast_failed:
         flags = F.broadcast(flags)
-    flagged = flag_lines(lines, rules).join(flags, list(LOAD_KEYS), "inner")
+    source = violations if violations is not None else flag_lines(lines, rules)
+    flagged = source.join(flags, list(LOAD_KEYS), "inner")
     broken = F.array_compact(
         F.array(
             *[

@@ -212,7 +212,10 @@ def _process(
     small = pending_count <= BROADCAST_MAX_LOADS
     lines = lines_of(inputs.claims, pending, small, pending_count)
 
-    verdicts = suite_ops.evaluate(lines, suite, loads=pending, with_evaluated=True)
+    # One pass flags every line; the lines breaking a row rule are kept for the counts
+    # and the failure detail, so the lines are not flagged a second time.
+    violations = stage(suite_ops.violating_lines(lines, suite.row_rules, DETAIL_LINE_COLUMNS), "violations")
+    verdicts = suite_ops.evaluate(lines, suite, loads=pending, with_evaluated=True, violations=violations)
     profile = profile_columns(lines, cs.PROFILED_COLUMNS, cs.PROFILE_TEST_NAME, loads=pending)
     results = stage(run_results(verdicts, profile, suite.model_name), "run_results")
     is_rule = F.col("TestCategory") != PROFILE_CATEGORY
@@ -223,7 +226,7 @@ def _process(
     # Loads with a failed rule are a subset of the pending loads, so the same bound holds.
     row_suite = Suite(row_rules=suite.row_rules, model_name=suite.model_name)
     detail = suite_ops.failure_rows(
-        lines, row_suite, evaluated.where(is_rule), DETAIL_LINE_COLUMNS, broadcast_failed=small
+        None, row_suite, evaluated.where(is_rule), DETAIL_LINE_COLUMNS, broadcast_failed=small, violations=violations
     )
     cleared = evaluated.where(is_rule & F.col("TestName").isin(list(cs.SHIPPED_RULE_NAMES))).select(
         *LOAD_KEYS, "ModelName", "TestName"

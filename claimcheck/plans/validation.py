@@ -128,10 +128,13 @@ def failure_rows(spark: SparkSession, folder: str) -> DataFrame:
     ds = DataSet(spark, folder)
     suite = shipped_suite(ds, with_tenant_rules=False)
     row_suite = Suite(row_rules=suite.row_rules, model_name=suite.model_name)
-    verdicts = stage(suite_ops.evaluate(ds.claims, row_suite), "verdicts")
+    violations = stage(suite_ops.violating_lines(ds.claims, row_suite.row_rules, DETAIL_LINE_COLUMNS), "violations")
+    verdicts = stage(suite_ops.evaluate(ds.claims, row_suite, violations=violations), "verdicts")
     failed_loads = verdicts.where(F.col("ResultStatus") == "FAIL").select(*LOAD_KEYS).distinct()
     small = failed_loads.limit(BROADCAST_MAX_LOADS + 1).count() <= BROADCAST_MAX_LOADS
-    return suite_ops.failure_rows(ds.claims, row_suite, verdicts, DETAIL_LINE_COLUMNS, broadcast_failed=small)
+    return suite_ops.failure_rows(
+        None, row_suite, verdicts, DETAIL_LINE_COLUMNS, broadcast_failed=small, violations=violations
+    )
 
 
 def custom_sql_check(spark: SparkSession, folder: str) -> DataFrame:
