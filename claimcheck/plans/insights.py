@@ -5,7 +5,7 @@
 * ``flag_unusual_lines`` scores claim lines against their tenant's own history of paid
   amounts per service code, to surface errors no fixed rule covers.
 
-Both are plain grouped aggregates and joins; nothing is collected to the driver.
+Both are plain grouped aggregates and joins; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations
