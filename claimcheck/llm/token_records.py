@@ -27,7 +27,9 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +81,7 @@ class UnitEncoder:
     The vocabulary's own splitting rule always starts a new piece at a space between two
     other characters, so a text's ids are those of its units in a row. Texts with a space
     next to another one, or between other white space, are encoded whole. The ids of the
-    first ``CACHED_UNITS`` units are remembered between calls.
+    first ``CACHED_UNITS`` units are remembered between calls, as bytes, which take least room.
     """
 
     ODD = r"  |[\s\v\x{85}\p{Z}] [\s\v\x{85}\p{Z}]"
@@ -91,15 +93,16 @@ class UnitEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.wide = self.tokenizer.get_vocab_size() > 65536
-        self.known: dict[str, np.ndarray] = {}
+        self.kind = np.dtype("u4" if self.wide else "u2")
+        self.known: dict[str, bytes] = {}
 
-    def _encode_whole(self, texts: list[str]) -> Iterator[np.ndarray]:
-        kind = np.uint32 if self.wide else np.uint16
+    def _encode_whole(self, texts: list[str]) -> Iterator[bytes]:
+        code = "I" if self.wide else "H"
         for at in range(0, len(texts), 10_000):
             for got in self.tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False):
-                yield np.array(got.ids, kind)
+                yield array(code, got.ids).tobytes()
 
-    def _encode_units(self, units: list[str]) -> list[np.ndarray]:
+    def _encode_units(self, units: list[str]) -> list[bytes]:
         found = [self.known.get(unit) for unit in units]
         missing = [k for k, ids in enumerate(found) if ids is None]
         for k, ids in zip(missing, self._encode_whole([units[k] for k in missing]), strict=True):
@@ -112,7 +115,7 @@ class UnitEncoder:
         """The ids of each text; a null has none."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         odd = pc.match_substring_regex(texts, self.ODD)
-        whole = self._encode_whole(texts.filter(odd).to_pylist())
+        whole = (np.frombuffer(ids, self.kind) for ids in self._encode_whole(texts.filter(odd).to_pylist()))
         plain = iter(self._encode_by_units(texts.filter(pc.invert(odd))))
         return [next(whole if is_odd else plain) for is_odd in odd.to_pylist()]
 
@@ -127,13 +130,19 @@ class UnitEncoder:
         used, code = np.unique(code, return_inverse=True)
         names = coded.dictionary.to_pylist()
         ids = self._encode_units([" " * (c & 1) + names[c >> 1] for c in used.tolist()])
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat, starts = np.concatenate(ids), np.cumsum(sizes) - sizes
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.kind.itemsize
+        flat, starts = np.frombuffer(b"".join(ids), self.kind), np.cumsum(sizes) - sizes
         stops = np.cumsum(sizes[code])
         places = np.arange(stops[-1]) + np.repeat(starts[code] - stops + sizes[code], sizes[code])
         return np.split(flat[places], stops[ends[:-1] - 1])
 
 
+@lru_cache(maxsize=1)
+def task_encoder(tokenizer_file: str) -> UnitEncoder:
+    """The encoder of this Python worker; its tasks share what it remembers."""
+    return UnitEncoder(tokenizer_file)
+
+
 def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0) -> None:
     """Encode ``docs`` (``doc_id``, ``text``) and write their records into ``folder``.
 
@@ -144,7 +153,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = UnitEncoder(tokenizer_file)
+        encoder = task_encoder(tokenizer_file)
         for part in slices(batches):
             rows = zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text")), strict=True)
             frames = [frame(doc_id, np.append(ids, np.array(end_id, ids.dtype)), encoder.wide) for doc_id, ids in rows]
