@@ -23,7 +23,7 @@ def _distinct_numbers(
     lines: DataFrame, group_column: str, sequence_column: str, keys: Sequence[str], lenient: bool = False
 ) -> DataFrame:
     return (
-        lines.select(*keys, F.col(group_column).alias("_group"), line_number(sequence_column, strict=not lenient).alias("_n"))
+        lines.select(*keys, F.col(group_column).alias("_group"), line_number(sequence_column, strict=not lenient).cast("long").alias("_n"))
         .where(F.col("_n").isNotNull())
         .distinct()
     )

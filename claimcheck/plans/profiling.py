@@ -12,7 +12,7 @@ from claimcheck.sources.tables import DataSet
 
 # Relative standard deviation asked of the distinct-count sketch. The reported bound
 # (5% relative error on every row) is five standard deviations of this setting.
-APPROX_DISTINCT_RSD = 0.01
+APPROX_DISTINCT_LOG_SIZE = 14
 APPROX_DISTINCT_BOUND = 0.05
 
 
@@ -29,13 +29,14 @@ def profile_all_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Fast profile: exact row and null counts with a HyperLogLog++ distinct estimate
-    per load and profiled column, in a single hash aggregate (no distinct expansion)."""
+    """Fast profile: exact row and null counts with a HyperLogLog estimate of distinct values
+    per load and profiled column, in a single aggregate (no distinct expansion). The sketch
+    leaves out empty text, so every value gets a letter in front."""
     lines = DataSet(spark, folder).claims
     cols = cs.PROFILED_COLUMNS
     aggs = [F.count(F.lit(1)).alias("TotalCount")]
     for i, c in enumerate(cols):
-        aggs += [F.count(c).alias(f"_nn{i}"), F.approx_count_distinct(c, APPROX_DISTINCT_RSD).alias(f"_ad{i}")]
+        aggs += [F.count(c).alias(f"_nn{i}"), F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit(APPROX_DISTINCT_LOG_SIZE))).alias(f"_ad{i}")]
     wide = lines.groupBy(*LOAD_KEYS).agg(*aggs)
     per_column = F.array(
         *[

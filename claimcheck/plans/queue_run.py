@@ -150,6 +150,10 @@ def run_statuses(loads: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+class UnreadableValues(ValueError):
+    """Amounts or line numbers that a rule needs are not numbers."""
+
+
 @dataclass
 class RunResult:
     """What a run produced: one status row per load and the suite's verdict rows."""
@@ -165,18 +169,20 @@ def process_loads(
     log_run: bool = True,
     deactivate: bool = True,
     stop_hook: Callable[[str], None] | None = None,
+    strict: bool = False,
 ) -> RunResult:
     """Profile and validate the listed loads, update the log store, and return one
     status row per load (``HealthPlan, ProcessID, ProfilingStatus, ValidationStatus``)
     together with the verdict rows.
 
     ``stop_hook`` is called with each step name after that step's write; raising
-    ``StopRequested`` from it interrupts the run at that point.
+    ``StopRequested`` from it interrupts the run at that point. With ``strict``, a rule that
+    could not read its values raises ``UnreadableValues`` before anything is written.
     """
     started = _now()
     pending = stage(loads.select(*LOAD_KEYS).distinct(), "pending")
     pending_count = pending.limit(BROADCAST_MAX_LOADS + 1).count()
-    return _process(inputs, store, pending, pending_count, started, log_run, deactivate, stop_hook)
+    return _process(inputs, store, pending, pending_count, started, log_run, deactivate, stop_hook, strict)
 
 
 def process_listed_loads(
@@ -186,13 +192,14 @@ def process_listed_loads(
     log_run: bool = True,
     deactivate: bool = True,
     stop_hook: Callable[[str], None] | None = None,
+    strict: bool = False,
 ) -> RunResult:
     """``process_loads`` for a short list of loads given as ``(HealthPlan, ProcessID)``
     pairs, as a per-load run has them; the list needs no staging or counting."""
     started = _now()
     distinct = sorted(set(keys))
     pending = inputs.claims.sparkSession.createDataFrame(distinct, "HealthPlan string, ProcessID string")
-    return _process(inputs, store, pending, len(distinct), started, log_run, deactivate, stop_hook)
+    return _process(inputs, store, pending, len(distinct), started, log_run, deactivate, stop_hook, strict)
 
 
 def _process(
@@ -204,6 +211,7 @@ def _process(
     log_run: bool,
     deactivate: bool,
     stop_hook: Callable[[str], None] | None,
+    strict: bool,
 ) -> RunResult:
     suite = inputs.suite()
     if pending_count == 0:
@@ -219,6 +227,8 @@ def _process(
     profile = profile_columns(lines, cs.PROFILED_COLUMNS, cs.PROFILE_TEST_NAME, loads=pending)
     results = stage(run_results(verdicts, profile, suite.model_name), "run_results")
     is_rule = F.col("TestCategory") != PROFILE_CATEGORY
+    if strict and (unread := results.where(is_rule & ~F.col("Evaluated")).select(*LOAD_KEYS, "TestName").limit(5).collect()):
+        raise UnreadableValues("values that cannot be read, for example in " + "; ".join("/".join(map(str, r)) for r in unread))
     verdicts = results.where(is_rule).select(*suite_ops.VERDICT_COLUMNS)
     evaluated = results.where(~is_rule | F.col("Evaluated"))
     touched = store.buckets_of(pending)
@@ -341,7 +351,7 @@ def validate_and_log_loads(spark: SparkSession, folder: str) -> DataFrame:
     store = seeded_store(spark, folder)
     inputs = RunInputs.from_folder(spark, folder)
     loads = inputs.claims.select(*LOAD_KEYS).distinct()
-    return process_loads(inputs, store, loads, log_run=False, deactivate=False).verdicts
+    return process_loads(inputs, store, loads, log_run=False, deactivate=False, strict=True).verdicts
 
 
 def next_queued_load(queue: DataFrame) -> tuple[str, str] | None:
@@ -356,10 +366,9 @@ def validate_single_load(
     """Validate one load (exact tenant and load number; by default the next queued load)
     with the whole suite, upserting its summary rows and replacing its detail."""
     store = seeded_store(spark, folder)
-    if healthplan is None or processid is None:
-        healthplan, processid = next_queued_load(store.queue())
+    load = next_queued_load(store.queue()) if healthplan is None or processid is None else (healthplan, processid)
     result = process_listed_loads(
-        RunInputs.from_folder(spark, folder), store, [(healthplan, processid)], log_run=False, deactivate=False
+        RunInputs.from_folder(spark, folder), store, [load] if load else [], log_run=False, deactivate=False, strict=True
     )
     return result.verdicts
 

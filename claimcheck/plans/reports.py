@@ -243,13 +243,9 @@ def unknown_service_codes_top(spark: SparkSession, folder: str, top: int = 20) -
 def unknown_diagnosis_codes_top(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
     """The most frequent primary diagnosis codes (dots removed) missing from the valid list."""
     ds = DataSet(spark, folder)
-    codes = ds.diagnosis_codes.select(F.col("DiagnosisCode_NoDec").alias("Code")).distinct()
-    stats = codes.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("Code").isNull()).alias("nulls")).first()
-    if stats["nulls"] > 0:
-        return spark.createDataFrame([], "Rank int, Code string, Lines long, Tenants long")
+    codes = ds.diagnosis_codes.select(F.col("DiagnosisCode_NoDec").alias("Code")).where("Code IS NOT NULL").distinct()
     lines = ds.claims.select("HealthPlan", cs.diagnosis_key("PrimaryDiagCode").alias("Code")).where(F.col("Code").isNotNull())
-    small = stats["n"] <= 2_000_000
-    unknown = lines.join(F.broadcast(codes) if small else codes, "Code", "left_anti")
+    unknown = lines.join(broadcast_if_small(codes), "Code", "left_anti")
     g = unknown.groupBy("Code").agg(F.count(F.lit(1)).alias("Lines"), F.countDistinct("HealthPlan").alias("Tenants"))
     ranked = g.orderBy(F.col("Lines").desc(), F.col("Code").asc()).limit(top)
     order = Window.orderBy(F.col("Lines").desc(), F.col("Code").asc())

@@ -1,7 +1,6 @@
 """Size checks before broadcasting.
 
-A table is broadcast to every executor only after counting, with a bound, that it
-holds at most a given number of rows; above the bound the join is left to Spark's
+A table is broadcast to every executor only after counting that it holds at most a given number of rows; above the bound the join is left to Spark's
 shuffle join (which AQE can still split when one key is very large).
 """
 
@@ -15,8 +14,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def at_most(df: DataFrame, rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``rows`` rows; stops counting after ``rows + 1``."""
-    return df.limit(rows + 1).count() <= rows
+    """True when ``df`` has at most ``rows`` rows."""
+    return df.count() <= rows
 
 
 def broadcast_if_small(df: DataFrame, rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
