@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimcheck.plans import claims_suite as cs
@@ -153,3 +154,14 @@ def test_unreadable_amount_spoils_only_its_rules_and_load(spark, diagnosis_codes
     assert {cs.PLACE_BILL_NULL, cs.MISSING_CLAIM_LINES, "ColumnProfile_ServicePaidAmount"} <= logged
     assert store.summary_log().where("HealthPlan = 'PlanA' AND ProcessID = 'P1'").count() == 19
     assert store.queue().where("IsActive = 1").count() == 0
+
+
+def test_strict_run_raises_and_writes_nothing(spark, diagnosis_codes, service_codes, tenant_rules):
+    # Made up for the test: an amount that cannot be read as money.
+    claims = spark.createDataFrame(fixture_rows({11: {"ServicePaidAmount": "twelve"}}), schemas.CLAIM_LINES)
+    empty = [_empty(spark, s) for s in (schemas.SUMMARY_LOG, schemas.FAILURE_DETAIL, schemas.RUN_LOG)]
+    store = LogStore.create(spark, fresh_folder(spark, "test_store"), *empty, _queue(spark, (1, 1, 1, 0)))
+    inputs = queue_run.RunInputs(claims, diagnosis_codes, service_codes, tenant_rules)
+    with pytest.raises(queue_run.UnreadableValues, match="PlanA/P2"):
+        queue_run.process_loads(inputs, store, claims.select("HealthPlan", "ProcessID"), strict=True)
+    assert _counts(store)[:3] == (0, 0, 0)
