@@ -3,37 +3,33 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimcheck import LOAD_KEYS
-from claimcheck.operators.rules import SqlCheck
+from claimcheck.operators.rules import MODEL_TOKEN, SqlCheck
 
 
-def run_user_query(lines: DataFrame, rule: SqlCheck) -> DataFrame:
-    """Run the rule's query with ``{{ model }}`` replaced literally by a view of ``lines``.
+def sql_error_counts(lines: DataFrame, rule: SqlCheck) -> DataFrame:
+    """Per load: ``_sql_errors``, the number of rows the rule's query returns for that load.
 
-    The token is replaced as plain text (not through templating) so other braces in
-    the query, such as a regular-expression quantifier, stay as written. The view is
-    dropped once the query is analysed; the returned DataFrame keeps its plan.
+    The query runs as a lateral subquery of the list of loads, and its token reads the lines
+    of one load. Spark turns this into grouping, windows and joins that carry the load keys,
+    so all loads are checked in one job, never mixed, and the query need not return the keys.
+    The token is replaced as plain text, so other braces, such as a regular expression's
+    quantifier, stay as written. The view is dropped once the query is analysed.
     """
     spark = lines.sparkSession
     view = f"claimcheck_model_{uuid.uuid4().hex[:12]}"
+    keys = ", ".join(f"_load.{k}" for k in LOAD_KEYS)
+    one_load = " AND ".join(f"{view}.{k} = _load.{k}" for k in LOAD_KEYS)
+    query = rule.sql.strip().rstrip(";").replace(MODEL_TOKEN, f"(SELECT * FROM {view} WHERE {one_load})")
     lines.createOrReplaceTempView(view)
     try:
-        return spark.sql(rule.sql.replace("{{ model }}", view))
+        return spark.sql(
+            f"SELECT {keys}, COUNT(*) AS _sql_errors\n"
+            f"FROM (SELECT DISTINCT {', '.join(LOAD_KEYS)} FROM {view}) AS _load, LATERAL (\n{query}\n) AS _errors\n"
+            f"GROUP BY {keys}"
+        )
     finally:
         spark.catalog.dropTempView(view)
-
-
-def sql_error_counts(lines: DataFrame, rule: SqlCheck, keys: Sequence[str] = LOAD_KEYS) -> DataFrame:
-    """Per load: ``_sql_errors``, the number of rows the rule's query returns for that load."""
-    result = run_user_query(lines, rule)
-    missing = [k for k in keys if k not in result.columns]
-    if missing:
-        raise ValueError(
-            f"{rule.test_name}: to check many loads at once the query must return the load columns {missing}"
-        )
-    return result.groupBy(*keys).agg(F.count(F.lit(1)).alias("_sql_errors"))

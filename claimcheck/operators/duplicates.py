@@ -32,7 +32,7 @@ def logged_test_name() -> Column:
 
 
 def rules_broadcastable(rules: DataFrame) -> bool:
-    return rules.limit(BROADCAST_MAX_RULES + 1).count() <= BROADCAST_MAX_RULES
+    return rules.count() <= BROADCAST_MAX_RULES
 
 
 def _sized(rules: DataFrame, small: bool | None) -> DataFrame:

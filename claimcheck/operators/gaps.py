@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from claimcheck import LOAD_KEYS
 from claimcheck.functions.amounts import line_number
+from claimcheck.functions.text import loose_text
 
 
 def _distinct_numbers(
-    lines: DataFrame, group_column: str, sequence_column: str, keys: Sequence[str], lenient: bool = False
+    lines: DataFrame, group_column: str, sequence_column: str, keys: Sequence[str], lenient: bool = False, loose: bool = False
 ) -> DataFrame:
+    group = loose_text(F.col(group_column)) if loose else F.col(group_column)
     return (
-        lines.select(*keys, F.col(group_column).alias("_group"), line_number(sequence_column, strict=not lenient).cast("long").alias("_n"))
+        lines.select(*keys, group.alias("_group"), line_number(sequence_column, strict=not lenient).cast("long").alias("_n"))
         .where(F.col("_n").isNotNull())
         .distinct()
     )
@@ -41,11 +43,13 @@ def gap_counts(
     sequence_column: str = "ClaimLine",
     keys: Sequence[str] = LOAD_KEYS,
     lenient: bool = False,
+    loose: bool = False,
 ) -> DataFrame:
     """Per load: ``Holes``, the number of holes over all groups. Loads without holes get 0;
     loads whose numbers are all NULL get no row. ``lenient`` skips unreadable numbers
-    instead of failing (the caller counts them separately)."""
-    numbers = _distinct_numbers(lines, group_column, sequence_column, keys, lenient).alias("cur")
+    instead of failing (the caller counts them separately); ``loose`` groups ignoring case
+    and trailing spaces."""
+    numbers = _distinct_numbers(lines, group_column, sequence_column, keys, lenient, loose).alias("cur")
     previous = numbers.select(*keys, "_group", (F.col("_n") + 1).alias("_n")).alias("prev")
     cond = _same_group(numbers, previous, keys) + [numbers["_n"] == previous["_n"]]
     run_starts = numbers.join(previous, cond, "left_anti")

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
+# What a SQL rule writes for the checked lines of a load.
+MODEL_TOKEN = "{{ model }}"
+
 
 def _col(c: ColumnLike) -> Column:
     """A column name or a Spark SQL expression text as a ``Column``."""
@@ -198,6 +201,7 @@ class GapCheck:
     category: str = "data_integrity_check"
 
     lenient: bool = False
+    loose: bool = False
 
     def __init__(
         self,
@@ -206,6 +210,7 @@ class GapCheck:
         group_column: str = "ClaimNumber",
         sequence_column: str = "ClaimLine",
         lenient: bool = False,
+        loose: bool = False,
     ):
         object.__setattr__(self, "test_name", test_name)
         object.__setattr__(self, "threshold", _threshold(threshold))
@@ -213,17 +218,15 @@ class GapCheck:
         object.__setattr__(self, "sequence_column", sequence_column)
         object.__setattr__(self, "category", "data_integrity_check")
         object.__setattr__(self, "lenient", lenient)
+        object.__setattr__(self, "loose", loose)
 
 
 @dataclass(frozen=True)
 class SqlCheck:
     """Counts the rows a user query returns as errors.
 
-    ``sql`` is Spark SQL over the token ``{{ model }}``, which is replaced by a
-    temporary view of the checked lines. To evaluate many loads in one query the
-    result must carry the load key columns (``HealthPlan``, ``ProcessID``) and the
-    query must not mix lines of different loads; every returned row is one error of
-    its load.
+    ``sql`` is Spark SQL that reads the checked lines as ``{{ model }}``. It is written
+    for one load and may return any columns; every returned row is one error.
     """
 
     test_name: str
@@ -232,8 +235,8 @@ class SqlCheck:
     category: str = "data_integrity_check"
 
     def __init__(self, test_name: str, sql: str, threshold):
-        if "{{ model }}" not in sql:
-            raise ValueError(f"{test_name}: the query must read the checked lines through '{{{{ model }}}}'")
+        if MODEL_TOKEN not in sql:
+            raise ValueError(f"{test_name}: the query must read the checked lines through '{MODEL_TOKEN}'")
         object.__setattr__(self, "test_name", test_name)
         object.__setattr__(self, "sql", sql)
         object.__setattr__(self, "threshold", _threshold(threshold))
@@ -247,14 +250,17 @@ class TenantDuplicateRules:
 
     A rule applies to the loads whose tenant equals its ``HealthPlan`` exactly. Its
     error count is the number of key groups with two or more lines; its logged name
-    is ``TestName + '_' + HealthPlan``. A tenant without a rule logs nothing.
+    is ``TestName + '_' + HealthPlan``. A tenant without a rule logs nothing. With
+    ``loose``, text keys are equal when they differ only in case or trailing spaces.
     """
 
     rules: DataFrame
     category: str = "client_specific_check"
+    loose: bool = False
 
-    def __init__(self, rules: DataFrame):
+    def __init__(self, rules: DataFrame, loose: bool = False):
         object.__setattr__(self, "rules", rules)
+        object.__setattr__(self, "loose", loose)
         object.__setattr__(self, "category", "client_specific_check")
 
     def _memo(self, name: str, compute):

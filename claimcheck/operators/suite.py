@@ -16,8 +16,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimcheck import LOAD_KEYS
+from claimcheck.functions.text import loose_text
 from claimcheck.functions.verdicts import THRESHOLD_TYPE, gate_failed, rounded_percentage, result_status
 from claimcheck.operators.custom_sql import sql_error_counts
 from claimcheck.operators.duplicates import duplicate_counts, rule_assignment
@@ -131,7 +133,7 @@ def per_load_counts(
         counts = _counts_from_violations(lines, suite, violations, extra)
     base = counts if loads is None else loads.select(*LOAD_KEYS).distinct().join(counts, list(LOAD_KEYS), "left")
     for j, rule in enumerate(suite.gap_rules):
-        holes = gap_counts(lines, rule.group_column, rule.sequence_column, lenient=rule.lenient).withColumnRenamed(
+        holes = gap_counts(lines, rule.group_column, rule.sequence_column, lenient=rule.lenient, loose=rule.loose).withColumnRenamed(
             "Holes", f"_gap{j}"
         )
         base = base.join(holes, list(LOAD_KEYS), "left")
@@ -170,7 +172,14 @@ def tenant_rule_rows(lines: DataFrame, suite: Suite, totals: DataFrame) -> DataF
     tenant = suite.tenant_rules
     rules = tenant.rules
     assigned = rule_assignment(totals, rules, tenant.broadcastable())
-    counts = duplicate_counts(lines, rules, key_names=tenant.key_column_names(), small=tenant.broadcastable())
+    text = {f.name for f in lines.schema.fields if isinstance(f.dataType, T.StringType)}
+    counts = duplicate_counts(
+        lines,
+        rules,
+        normalise=(lambda c: loose_text(F.col(c)) if c in text else F.col(c)) if tenant.loose else None,
+        key_names=tenant.key_column_names(),
+        small=tenant.broadcastable(),
+    )
     return (
         assigned.join(counts, [*LOAD_KEYS, "RuleID"], "left")
         .join(totals.select(*LOAD_KEYS, "TotalCount"), list(LOAD_KEYS), "inner")
@@ -228,7 +237,7 @@ def failure_rows(
     suite: Suite,
     verdicts: DataFrame,
     detail_columns: Sequence[str],
-    broadcast_failed: bool = True,
+    broadcast_failed: bool = False,
     violations: DataFrame | None = None,
 ) -> DataFrame:
     """Every line that is an error of a row rule whose logged result is ``FAIL``.

@@ -189,38 +189,47 @@ def zero_amount_rules(lenient: bool = False) -> tuple[RowRule, ...]:
     )
 
 
-def row_rules(diagnosis_codes: DataFrame, service_codes: DataFrame, lenient: bool = False) -> tuple[RowRule, ...]:
+def row_rules(
+    diagnosis_codes: DataFrame, service_codes: DataFrame, lenient: bool = False, loose: bool = False
+) -> tuple[RowRule, ...]:
     """The nine shipped row rules, in suite order."""
     return (
         *null_rules(),
-        *lookup_rules(diagnosis_codes, service_codes),
-        *status_rules(lenient=lenient),
+        *lookup_rules(diagnosis_codes, service_codes, loose),
+        *status_rules(loose, lenient),
         *zero_amount_rules(lenient=lenient),
     )
 
 
-def gap_rule(lenient: bool = False) -> GapCheck:
+def gap_rule(lenient: bool = False, loose: bool = False) -> GapCheck:
     return GapCheck(
         MISSING_CLAIM_LINES,
         RULE_THRESHOLDS[MISSING_CLAIM_LINES],
         group_column="ClaimNumber",
         sequence_column="ClaimLine",
         lenient=lenient,
+        loose=loose,
     )
 
 
 def claims_suite(
-    diagnosis_codes: DataFrame, service_codes: DataFrame, tenant_rules: DataFrame | None = None, lenient: bool = False
+    diagnosis_codes: DataFrame,
+    service_codes: DataFrame,
+    tenant_rules: DataFrame | None = None,
+    lenient: bool = False,
+    loose: bool = False,
 ) -> Suite:
     """The shipped suite: nine row rules, the gap rule and (when given) the tenant duplicate rules.
 
     By default an unreadable amount or line number fails the evaluation. With
     ``lenient``, such lines are counted per load and rule instead, so that only the
-    rules that read them are reported as not evaluated for that load."""
+    rules that read them are reported as not evaluated for that load. With ``loose``, every
+    text comparison ignores case and trailing spaces (statuses, codes, claim numbers and the
+    tenants' key columns), as many databases compare text."""
     return Suite(
-        row_rules=row_rules(diagnosis_codes, service_codes, lenient),
-        gap_rules=(gap_rule(lenient),),
-        tenant_rules=TenantDuplicateRules(tenant_rules) if tenant_rules is not None else None,
+        row_rules=row_rules(diagnosis_codes, service_codes, lenient, loose),
+        gap_rules=(gap_rule(lenient, loose),),
+        tenant_rules=TenantDuplicateRules(tenant_rules, loose) if tenant_rules is not None else None,
         model_name=MODEL_NAME,
     )
 

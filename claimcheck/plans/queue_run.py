@@ -3,9 +3,8 @@
 All pending loads are profiled and validated together in one set of grouped jobs
 (not one load at a time): the claim lines are semi-joined to the pending load list,
 the suite and the profile are evaluated per load, and the results are written to the
-log store in the order detail, summary, run log, queue. Deactivation comes last, so a
-run that stops midway leaves its loads pending and the next run redoes them,
-replacing - never doubling - the rows they had already written.
+log store. They become visible together once all are written, so a run that stops
+midway, even inside a write, leaves the logs as they were and its loads pending.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ BROADCAST_MAX_LOADS = 1_000_000
 # Pending lists up to this many loads are also pushed to the scan as IN filters.
 PUSHDOWN_MAX_LOADS = 1_000
 
-STEPS = ("detail", "summary", "run_log", "queue")
+STEPS = ("detail", "summary", "run_log", "queue", "complete")
 PROFILE_CATEGORY = "column_profile"
 
 
@@ -85,7 +84,7 @@ def lines_of(claims: DataFrame, loads: DataFrame, small: bool | None = None, cou
     join keeps the exact pairs."""
     keys = loads.select(*LOAD_KEYS).distinct()
     if small is None:
-        small = keys.limit(BROADCAST_MAX_LOADS + 1).count() <= BROADCAST_MAX_LOADS
+        small = keys.count() <= BROADCAST_MAX_LOADS
     if count is not None and count <= PUSHDOWN_MAX_LOADS:
         pairs = keys.collect()
         claims = claims.where(
@@ -181,7 +180,7 @@ def process_loads(
     """
     started = _now()
     pending = stage(loads.select(*LOAD_KEYS).distinct(), "pending")
-    pending_count = pending.limit(BROADCAST_MAX_LOADS + 1).count()
+    pending_count = pending.count()
     return _process(inputs, store, pending, pending_count, started, log_run, deactivate, stop_hook, strict)
 
 
@@ -231,7 +230,7 @@ def _process(
         raise UnreadableValues("values that cannot be read, for example in " + "; ".join("/".join(map(str, r)) for r in unread))
     verdicts = results.where(is_rule).select(*suite_ops.VERDICT_COLUMNS)
     evaluated = results.where(~is_rule | F.col("Evaluated"))
-    touched = store.buckets_of(pending)
+    run = store.begin()
 
     # Loads with a failed rule are a subset of the pending loads, so the same bound holds.
     row_suite = Suite(row_rules=suite.row_rules, model_name=suite.model_name)
@@ -241,28 +240,33 @@ def _process(
     cleared = evaluated.where(is_rule & F.col("TestName").isin(list(cs.SHIPPED_RULE_NAMES))).select(
         *LOAD_KEYS, "ModelName", "TestName"
     )
-    store.replace_detail(cleared, detail, touched)
+    store.write(run, "cleared_detail", cleared)
+    store.write(run, "failure_detail", detail)
     _step(stop_hook, "detail")
 
-    store.replace_summary(evaluated.drop("GateFailed", "Evaluated"), touched)
+    store.write(run, "summary_log", evaluated)
     _step(stop_hook, "summary")
 
     statuses = run_statuses(pending, results)
     if log_run:
         finished = max(_now(), started)
-        store.append_run_log(
+        store.write(
+            run,
+            "run_log",
             statuses.select(
                 F.lit(started).cast("timestamp").alias("RunStartTime"),
                 F.lit(finished).cast("timestamp").alias("RunEndTime"),
                 *LOAD_KEYS,
                 "ProfilingStatus",
                 "ValidationStatus",
-            )
+            ),
         )
     _step(stop_hook, "run_log")
     if deactivate:
-        store.deactivate(pending)
+        store.deactivate(run, pending)
     _step(stop_hook, "queue")
+    store.complete(run)
+    _step(stop_hook, "complete")
     return RunResult(statuses, verdicts)
 
 

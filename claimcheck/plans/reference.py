@@ -361,6 +361,32 @@ def _composed(name: str, suite: str, flags: str) -> str | None:
                     CASE WHEN f7 THEN '{cs.REVERSED_POSITIVE}' END, CASE WHEN f8 THEN '{cs.ZERO_ALLOWED_PAID}' END,
                     CASE WHEN f9 THEN '{cs.ZERO_SUBMITTED_PAID}' END], lambda x: x IS NOT NULL)) AS BrokenRules
             FROM ({flags}) AS f WHERE {ANY_FLAG}""",
+        "current_claims": f"""
+            WITH v AS (SELECT *, CAST(CASE WHEN trim(ClaimLine, ' ') = '' THEN '0' ELSE trim(ClaimLine, ' ') END AS BIGINT) AS LineNumber
+                FROM ({flags}) AS f),
+            r AS (SELECT *, rank() OVER (PARTITION BY HealthPlan, ClaimNumber, LineNumber ORDER BY LoadedAt DESC, NCH_RecordID DESC) AS age
+                FROM v)
+            SELECT DISTINCT HealthPlan, ClaimNumber, LineNumber, ProcessID, NCH_RecordID, LoadedAt, MemberID, DOSFrom, PaidDate, ClaimStatus,
+                LineOfBusiness, trim(ServiceCode, ' ') AS ServiceCode, paid AS ServicePaidAmount, allowed AS AllowedAmount,
+                submitted AS SubmittedAmount, replace(PrimaryDiagCode, '.', '') AS PrimaryDiagCode,
+                replace(SecondaryDiagCode, '.', '') AS SecondaryDiagCode, replace(DiagCode3, '.', '') AS DiagCode3,
+                replace(DiagCode4, '.', '') AS DiagCode4, replace(DiagCode5, '.', '') AS DiagCode5, PlaceofService, BillType
+            FROM r WHERE (age = 1 OR ClaimNumber IS NULL OR LineNumber IS NULL) AND NOT {ANY_FLAG}""",
+        "explain_failures": f"""
+            WITH f AS ({flags}), failed AS (SELECT * FROM ({suite}) AS s WHERE ResultStatus = 'FAIL'),
+            c AS ({" UNION ALL ".join(f"SELECT HealthPlan, ProcessID, '{t}' AS TestName, '{c}' AS ColumnName, {c} AS Value, COUNT(*) AS Lines, COUNT(*) FILTER (WHERE f{i}) AS Errors FROM f GROUP BY ALL" for i, t in enumerate(cs.ROW_RULE_NAMES, 1) for c in ("LineOfBusiness", "ClaimStatus", "PlaceofService", "BillType", "ServiceCode"))})
+            SELECT c.*, (c.Errors / c.Lines) / (failed.ErrorCount / failed.TotalCount) AS Lift
+            FROM c JOIN failed USING (HealthPlan, ProcessID, TestName) WHERE c.Errors > 0""",
+        "services_paid_twice": f"""
+            WITH p AS (SELECT HealthPlan, MemberID, DOSFrom, trim(ServiceCode, ' ') AS Service, ClaimNumber, MAX(paid) AS most
+                FROM ({flags}) AS f
+                WHERE ClaimStatus IN ('PAID', 'P') AND paid > 0 AND MemberID <> 'UNKNOWN' AND DOSFrom <> DATE '1900-01-01'
+                  AND trim(ServiceCode, ' ') <> '' AND ClaimNumber IS NOT NULL
+                  AND NOT EXISTS (SELECT 1 FROM claim_lines r WHERE r.HealthPlan = f.HealthPlan AND r.ClaimNumber = f.ClaimNumber
+                      AND r.ClaimStatus IN ('REVERSED', 'R'))
+                GROUP BY ALL)
+            SELECT HealthPlan, MemberID, DOSFrom, Service, list(ClaimNumber ORDER BY ClaimNumber) AS ClaimNumbers, SUM(most) - MAX(most) AS ExtraPaid
+            FROM p GROUP BY ALL HAVING COUNT(*) > 1""",
     }
     return statements.get(name)
 

@@ -51,6 +51,12 @@ def validate_loads(spark: SparkSession, folder: str) -> DataFrame:
     return suite_ops.evaluate(ds.claims, shipped_suite(ds))
 
 
+def collated_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """``validate_loads`` with every text comparison ignoring case and trailing spaces."""
+    ds = DataSet(spark, folder)
+    return suite_ops.evaluate(ds.claims, cs.claims_suite(ds.diagnosis_codes, ds.service_codes, ds.tenant_rules, loose=True))
+
+
 def _single_rule(spark: SparkSession, folder: str, test_name: str) -> DataFrame:
     ds = DataSet(spark, folder)
     suite = shipped_suite(ds, with_tenant_rules=False).only(test_name)
@@ -131,7 +137,7 @@ def failure_rows(spark: SparkSession, folder: str) -> DataFrame:
     violations = stage(suite_ops.violating_lines(ds.claims, row_suite.row_rules, DETAIL_LINE_COLUMNS), "violations")
     verdicts = stage(suite_ops.evaluate(ds.claims, row_suite, violations=violations), "verdicts")
     failed_loads = verdicts.where(F.col("ResultStatus") == "FAIL").select(*LOAD_KEYS).distinct()
-    small = failed_loads.limit(BROADCAST_MAX_LOADS + 1).count() <= BROADCAST_MAX_LOADS
+    small = failed_loads.count() <= BROADCAST_MAX_LOADS
     return suite_ops.failure_rows(
         None, row_suite, verdicts, DETAIL_LINE_COLUMNS, broadcast_failed=small, violations=violations
     )

@@ -1,76 +1,55 @@
 """The log store: summary log, failure detail, run log and work queue as Parquet tables.
 
-Plain Parquet has no ``DELETE`` or ``MERGE``, and a table cannot be overwritten while
-it is being read. Replacement therefore works per partition:
-
-* ``summary_log`` and ``failure_detail`` are partitioned by ``LoadBucket``, a hash of
-  the load key into a fixed number of buckets. A run touches only the buckets of the
-  loads it evaluated.
-* For each touched bucket the merged rows (old rows whose key was not re-evaluated,
-  plus the new rows) are staged in a fresh folder first, then written over the
-  bucket with dynamic partition overwrite. A bucket left with no rows is overwritten
-  by an empty write of its own partition folder, so cleared detail really disappears.
-* ``run_log`` is append-only; ``batch_queue`` is small and is rewritten whole from a
-  staged copy.
-
-Write order within a run is detail, summary, run log, queue. A run that stops midway
-leaves its loads active, and running again replaces the partial rows instead of
-adding to them. One writer per store at a time is assumed.
+Nothing already written is ever changed. Each run writes its rows into folders of its own
+(``<table>/RunID=<run>``), so its cost follows the loads it evaluated and not the history.
+One record in ``completed_runs``, written last, makes all of them visible at once. A run
+that stops at any point, also inside a write, leaves no trace in the tables that readers
+see: its loads stay pending and the next run does them again.
+
+Readers put the runs together:
+
+* ``summary_log``: per log key, the rows of the latest run that has the key;
+* ``failure_detail``: rows not cleared by a later run (a run lists in ``cleared_detail`` the
+  log keys it evaluated, whether they have new detail or not);
+* ``run_log``: the rows of all runs;
+* ``batch_queue``: the imported entries with the latest change of ``IsActive``.
+
+One writer per store at a time is assumed. To fold a long history into one run, create a new
+store from the tables of the old one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimcheck import LOAD_KEYS
-from claimcheck.session import fresh_folder, join_path
+from claimcheck.session import join_path
 from claimcheck.sources import schemas
 
-BUCKET_COLUMN = "LoadBucket"
-DEFAULT_BUCKETS = 32
 LOG_KEY = ("HealthPlan", "ProcessID", "ModelName", "TestName")
+ENTRY_KEY = ("ID", *LOAD_KEYS)
 
-
-def load_bucket(buckets: int):
-    """The bucket of a load: a stable hash of its exact key."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in LOAD_KEYS]), F.lit(buckets)).cast("int")
-
-
-def _with_bucket(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(BUCKET_COLUMN, T.IntegerType(), True)])
+_TABLES = {
+    "summary_log": schemas.SUMMARY_LOG,
+    "failure_detail": schemas.FAILURE_DETAIL,
+    "cleared_detail": T.StructType([schemas.SUMMARY_LOG[k] for k in LOG_KEY]),
+    "run_log": schemas.RUN_LOG,
+    "batch_queue": schemas.BATCH_QUEUE,
+    "queue_changes": schemas.BATCH_QUEUE,
+}
+_COMPLETED = "RunID string, RunNumber long"
 
 
 class LogStore:
-    """The four log tables under one root folder."""
+    """The log tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
-
-    # ---- paths and readers -------------------------------------------------
-
-    def path(self, name: str) -> str:
-        return join_path(self.root, name)
-
-    def _read_partitioned(self, name: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(_with_bucket(schema)).parquet(self.path(name))
-
-    def summary_log(self) -> DataFrame:
-        return self._read_partitioned("summary_log", schemas.SUMMARY_LOG).drop(BUCKET_COLUMN)
-
-    def failure_detail(self) -> DataFrame:
-        return self._read_partitioned("failure_detail", schemas.FAILURE_DETAIL).drop(BUCKET_COLUMN)
-
-    def run_log(self) -> DataFrame:
-        return self.spark.read.schema(schemas.RUN_LOG).parquet(self.path("run_log"))
-
-    def queue(self) -> DataFrame:
-        return self.spark.read.schema(schemas.BATCH_QUEUE).parquet(self.path("batch_queue"))
-
-    # ---- creation ----------------------------------------------------------
 
     @classmethod
     def create(
@@ -81,115 +60,70 @@ class LogStore:
         failure_detail: DataFrame,
         run_log: DataFrame,
         queue: DataFrame,
-        buckets: int = DEFAULT_BUCKETS,
     ) -> LogStore:
         """Lay out a new store from existing log tables (for example a first import)."""
-        store = cls(spark, root, buckets)
-        store._write_partitioned(summary_log.select(*schemas.SUMMARY_LOG.fieldNames()), "summary_log", "errorifexists")
-        store._write_partitioned(
-            failure_detail.select(*schemas.FAILURE_DETAIL.fieldNames()), "failure_detail", "errorifexists"
-        )
-        run_log.select(*schemas.RUN_LOG.fieldNames()).write.mode("errorifexists").parquet(store.path("run_log"))
-        queue.select(*schemas.BATCH_QUEUE.fieldNames()).write.mode("errorifexists").parquet(store.path("batch_queue"))
+        store = cls(spark, root)
+        run = store.begin()
+        tables = {"summary_log": summary_log, "failure_detail": failure_detail, "run_log": run_log, "batch_queue": queue}
+        for name, schema in _TABLES.items():
+            store.write(run, name, tables.get(name, spark.createDataFrame([], schema)))
+        spark.createDataFrame([(run, 0)], _COMPLETED).coalesce(1).write.mode("errorifexists").parquet(store.path("completed_runs"))
         return store
 
-    def _write_partitioned(self, rows: DataFrame, name: str, mode: str) -> None:
-        (
-            _spread(rows.withColumn(BUCKET_COLUMN, load_bucket(self.buckets)), name == "failure_detail")
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COLUMN)
-            .parquet(self.path(name))
-        )
-
-    # ---- replacement -------------------------------------------------------
-
-    def buckets_of(self, loads: DataFrame) -> list[int]:
-        """The buckets holding the given loads (at most the bucket count, so a short list)."""
-        buckets = loads.select(*LOAD_KEYS).distinct().select(load_bucket(self.buckets).alias(BUCKET_COLUMN)).distinct()
-        return sorted(r[0] for r in buckets.collect())
-
-    def _replace(
-        self,
-        name: str,
-        schema: T.StructType,
-        evaluated: DataFrame,
-        new_rows: DataFrame,
-        touched: list[int] | None = None,
-        never_empty: bool = False,
-    ) -> None:
-        """Replace the rows of ``name`` whose log key is in ``evaluated`` by ``new_rows``.
-
-        Only the buckets of the evaluated loads (``touched``, computed when not given)
-        are read, merged, staged and written. ``never_empty`` says every touched bucket
-        keeps at least one row (true when each evaluated load has new rows), which
-        spares the check for buckets left empty.
-        """
-        columns = schema.fieldNames()
-        touched_ids = self.buckets_of(evaluated) if touched is None else touched
-        if not touched_ids:
-            return
-        old = self._read_partitioned(name, schema).where(F.col(BUCKET_COLUMN).isin(touched_ids)).drop(BUCKET_COLUMN)
-        keys = evaluated.select(*LOG_KEY).distinct()
-        kept = old.join(keys, [old[k].eqNullSafe(keys[k]) for k in LOG_KEY], "left_anti")
-        merged = kept.select(*columns).unionByName(new_rows.select(*columns))
-        staged_path = fresh_folder(self.spark, f"{name}_merge")
-        by_range = name == "failure_detail"
-        _spread(merged.withColumn(BUCKET_COLUMN, load_bucket(self.buckets)), by_range).write.mode(
-            "errorifexists"
-        ).partitionBy(BUCKET_COLUMN).parquet(staged_path)
-        staged = self.spark.read.schema(_with_bucket(schema)).parquet(staged_path)
-        # The staged files are already laid out per bucket; copying them keeps that layout.
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COLUMN)
-            .parquet(self.path(name))
-        )
-        if never_empty:
-            return
-        present = {r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()}
-        emptied = [b for b in touched_ids if b not in present]
-        empty = self.spark.createDataFrame([], schema)
-        for b in emptied:
-            empty.write.mode("overwrite").parquet(join_path(self.path(name), f"{BUCKET_COLUMN}={b}"))
-
-    def replace_summary(self, new_rows: DataFrame, touched: list[int] | None = None) -> None:
-        """Upsert summary rows by log key (HealthPlan, ProcessID, ModelName, TestName).
-
-        ``new_rows`` should be materialised (it is read more than once)."""
-        new_rows = _conform(new_rows, schemas.SUMMARY_LOG)
-        self._replace("summary_log", schemas.SUMMARY_LOG, new_rows, new_rows, touched, never_empty=True)
-
-    def replace_detail(self, evaluated_keys: DataFrame, new_rows: DataFrame, touched: list[int] | None = None) -> None:
-        """Clear the detail of every evaluated log key, passing or not, then add ``new_rows``."""
-        new_rows = _conform(new_rows, schemas.FAILURE_DETAIL)
-        self._replace("failure_detail", schemas.FAILURE_DETAIL, evaluated_keys, new_rows, touched)
-
-    def append_run_log(self, rows: DataFrame) -> None:
-        _conform(rows, schemas.RUN_LOG).write.mode("append").parquet(self.path("run_log"))
-
-    def deactivate(self, done_loads: DataFrame) -> None:
-        """Set ``IsActive = 0`` on every queue entry of the finished loads (by load key)."""
-        from claimcheck.sources.queue import deactivate
-
-        staged_path = fresh_folder(self.spark, "batch_queue_next")
-        deactivate(self.queue(), done_loads).write.mode("errorifexists").parquet(staged_path)
-        staged = self.spark.read.schema(schemas.BATCH_QUEUE).parquet(staged_path)
-        staged.write.mode("overwrite").parquet(self.path("batch_queue"))
-
-
-def _spread(rows: DataFrame, by_range: bool) -> DataFrame:
-    """Partition rows before a bucket-partitioned write.
-
-    Detail rows can be numerous for one load, so they are range-partitioned on (bucket,
-    load, record): sampling cuts a very large load across several tasks while small
-    buckets share one. Summary rows are bounded per load (one per rule and profiled
-    column) and are simply hashed on the bucket, one task and file per bucket."""
-    if by_range:
-        n = rows.sparkSession.sparkContext.defaultParallelism
-        return rows.repartitionByRange(n, BUCKET_COLUMN, *LOAD_KEYS, "NCH_RecordID")
-    return rows.repartition(BUCKET_COLUMN)
+    def path(self, name: str) -> str:
+        return join_path(self.root, name)
+
+    # ---- writing -------------------------------------------------------------
+
+    def begin(self) -> str:
+        """The ID of a new run. What is written under it stays invisible until ``complete``."""
+        return f"run-{uuid.uuid4().hex}"
+
+    def write(self, run: str, name: str, rows: DataFrame) -> None:
+        """Write the run's rows of one table; columns that ``rows`` lacks become NULL."""
+        _conform(rows, _TABLES[name]).write.mode("errorifexists").parquet(join_path(self.path(name), f"RunID={run}"))
+
+    def complete(self, run: str) -> None:
+        """Make everything written by the run visible, with a single one-row file."""
+        number = self._completed().agg(F.max("RunNumber")).first()[0] + 1
+        self.spark.createDataFrame([(run, number)], _COMPLETED).coalesce(1).write.mode("append").parquet(self.path("completed_runs"))
+
+    def deactivate(self, run: str, done_loads: DataFrame) -> None:
+        """Set ``IsActive = 0`` on every active queue entry of the finished loads (by load key)."""
+        self.change_entries(run, self.queue().join(done_loads.select(*LOAD_KEYS).distinct(), list(LOAD_KEYS), "left_semi"), 0)
+
+    def change_entries(self, run: str, entries: DataFrame, active: int) -> None:
+        """Set ``IsActive`` of the given queue entries; call it once in a run."""
+        changed = entries.where(F.col("IsActive") != active).withColumn("IsActive", F.lit(active))
+        self.write(run, "queue_changes", changed.distinct())
+
+    # ---- reading -------------------------------------------------------------
+
+    def _completed(self) -> DataFrame:
+        return self.spark.read.schema(_COMPLETED).parquet(self.path("completed_runs"))
+
+    def _rows(self, name: str) -> DataFrame:
+        """The rows of all completed runs with their ``RunNumber``."""
+        schema = T.StructType([*_TABLES[name].fields, T.StructField("RunID", T.StringType())])
+        return self.spark.read.schema(schema).parquet(self.path(name)).join(self._completed(), "RunID").drop("RunID")
+
+    def summary_log(self) -> DataFrame:
+        latest = F.max("RunNumber").over(Window.partitionBy(*LOG_KEY))
+        rows = self._rows("summary_log").withColumn("_latest", latest).where(F.col("RunNumber") == F.col("_latest"))
+        return rows.select(*schemas.SUMMARY_LOG.fieldNames())
+
+    def failure_detail(self) -> DataFrame:
+        cleared = self._rows("cleared_detail").groupBy(*LOG_KEY).agg(F.max("RunNumber").alias("_cleared"))
+        rows = self._rows("failure_detail").join(cleared, list(LOG_KEY), "left")
+        return rows.where(F.coalesce("_cleared", F.lit(0)) <= F.col("RunNumber")).select(*schemas.FAILURE_DETAIL.fieldNames())
+
+    def run_log(self) -> DataFrame:
+        return self._rows("run_log").select(*schemas.RUN_LOG.fieldNames())
+
+    def queue(self) -> DataFrame:
+        changes = self._rows("queue_changes").groupBy(*ENTRY_KEY).agg(F.max_by("IsActive", "RunNumber").alias("_changed"))
+        rows = self._rows("batch_queue").join(changes, list(ENTRY_KEY), "left")
+        return rows.select(*ENTRY_KEY, F.coalesce("_changed", "IsActive").alias("IsActive"))
 
 
 def _conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -201,4 +135,3 @@ def _conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
             for f in schema.fields
         ]
     )
-

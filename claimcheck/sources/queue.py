@@ -21,20 +21,3 @@ def pending_loads(queue: DataFrame) -> DataFrame:
         .agg(F.min("ID").alias("FirstID"), F.count(F.lit(1)).alias("ActiveEntries"))
         .orderBy("FirstID")
     )
-
-
-def deactivate(queue: DataFrame, done_loads: DataFrame) -> DataFrame:
-    """Set ``IsActive`` to 0 on every entry of the finished loads, by load key rather than ID.
-
-    The finished loads are a distinct key list; other entries keep their values and
-    the row count is unchanged.
-    """
-    done = done_loads.select(*LOAD_KEYS).distinct().withColumn("_done", F.lit(True))
-    return (
-        queue.join(done, list(LOAD_KEYS), "left")
-        .select(
-            "ID",
-            *LOAD_KEYS,
-            F.when(F.col("_done"), F.lit(0)).otherwise(F.col("IsActive")).cast("int").alias("IsActive"),
-        )
-    )

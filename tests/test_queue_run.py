@@ -33,12 +33,10 @@ def _counts(store):
     )
 
 
-def _reactivate(spark, store, ids):
-    queue = store.queue().withColumn("IsActive", F.when(F.col("ID").isin(ids), 1).otherwise(F.col("IsActive")).cast("int"))
-    rows = queue.collect()
-    fresh = LogStore(spark, fresh_folder(spark, "queue_copy"))
-    spark.createDataFrame(rows, schemas.BATCH_QUEUE).write.parquet(fresh.path("batch_queue"))
-    spark.read.schema(schemas.BATCH_QUEUE).parquet(fresh.path("batch_queue")).write.mode("overwrite").parquet(store.path("batch_queue"))
+def _reactivate(store, ids):
+    run = store.begin()
+    store.change_entries(run, store.queue().where(F.col("ID").isin(ids)), active=1)
+    store.complete(run)
 
 
 def test_queue_sequence(spark, diagnosis_codes, service_codes, tenant_rules):
@@ -64,13 +62,13 @@ def test_queue_sequence(spark, diagnosis_codes, service_codes, tenant_rules):
     assert queue_run.run_pending(inputs, store).count() == 0
     assert _counts(store) == (74, 9, 4, 0)
 
-    _reactivate(spark, store, [1])
+    _reactivate(store, [1])
     queue_run.run_pending(inputs, store).collect()
     assert _counts(store) == (74, 9, 5, 0)
 
     repaired = spark.createDataFrame(fixture_rows({3: {"BillType": "131"}}), schemas.CLAIM_LINES)
     inputs = queue_run.RunInputs(repaired, diagnosis_codes, service_codes, tenant_rules)
-    _reactivate(spark, store, [1])
+    _reactivate(store, [1])
     queue_run.run_pending(inputs, store).collect()
     assert _counts(store) == (74, 8, 6, 0)
     r1 = store.summary_log().where(f"HealthPlan = 'PlanA' AND ProcessID = 'P1' AND TestName = '{cs.PLACE_BILL_NULL}'").first()
@@ -94,7 +92,7 @@ def test_resume_after_stop_equals_uninterrupted_run(spark, diagnosis_codes, serv
 
     whole = new_store()
     queue_run.run_pending(inputs, whole).collect()
-    for stop_after in queue_run.STEPS[:3]:
+    for stop_after in queue_run.STEPS:
         stopped = new_store()
 
         def stop(step, at=stop_after):
@@ -112,6 +110,27 @@ def test_resume_after_stop_equals_uninterrupted_run(spark, diagnosis_codes, serv
         assert sorted(stopped.queue().collect()) == sorted(whole.queue().collect())
 
 
+@pytest.mark.parametrize("table", ["cleared_detail", "failure_detail", "summary_log", "run_log", "queue_changes"])
+def test_stop_inside_a_write_leaves_the_logs_as_they_were(spark, monkeypatch, diagnosis_codes, service_codes, tenant_rules, table):
+    inputs = queue_run.RunInputs(spark.createDataFrame(fixture_rows(), schemas.CLAIM_LINES), diagnosis_codes, service_codes, tenant_rules)
+    empty = [_empty(spark, s) for s in (schemas.SUMMARY_LOG, schemas.FAILURE_DETAIL, schemas.RUN_LOG)]
+    store = LogStore.create(spark, fresh_folder(spark, "test_store"), *empty, _queue(spark, [1, 1, 1, 1]))
+    write = LogStore.write
+
+    def half_write(self, run, name, rows):
+        write(self, run, name, rows.limit(1) if name == table else rows)
+        if name == table:
+            raise queue_run.StopRequested(name)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(LogStore, "write", half_write)
+        with pytest.raises(queue_run.StopRequested):
+            queue_run.run_pending(inputs, store)
+    assert _counts(store) == (0, 0, 0, 4)
+    queue_run.run_pending(inputs, store)
+    assert _counts(store) == (74, 9, 4, 0)
+
+
 def test_drain_processes_one_load_per_round_in_queue_order(spark, diagnosis_codes, service_codes, tenant_rules):
     claims = spark.createDataFrame(fixture_rows(), schemas.CLAIM_LINES)
     rows = [(9, "PlanB", "P1", 1), (3, "PlanA", "P1", 1), (7, "PlanB", "P1", 1), (1, "PlanA", "P2", 0)]

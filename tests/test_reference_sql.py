@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from claimcheck.plans import audits, profiling, queue_run, reports, scans, validation
+from claimcheck.plans import audits, claims_tables, profiling, queue_run, reports, scans, validation
 from claimcheck.plans.reference import reference_sql
 from claimcheck.streaming import arrivals
 from tests.reference_check import differences
@@ -78,6 +78,10 @@ JOBS = {
     "backfill_summary_log": queue_run.backfill_summary_log,
     "resume_after_stop": queue_run.resume_after_stop,
     "stream_queue_poller": arrivals.stream_queue_poller,
+    "current_claims": claims_tables.current_claims,
+    "codes_outside_validity": claims_tables.codes_outside_validity,
+    "explain_failures": claims_tables.explain_failures,
+    "services_paid_twice": claims_tables.services_paid_twice,
 }
 
 
