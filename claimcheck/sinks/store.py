@@ -65,9 +65,9 @@ class LogStore:
         store = cls(spark, root)
         run = store.begin()
         tables = {"summary_log": summary_log, "failure_detail": failure_detail, "run_log": run_log, "batch_queue": queue}
-        for name, schema in _TABLES.items():
-            store.write(run, name, tables.get(name, spark.createDataFrame([], schema)))
-        spark.createDataFrame([(run, 0)], _COMPLETED).coalesce(1).write.mode("errorifexists").parquet(store.path("completed_runs"))
+        for name in _TABLES:
+            store.write(run, name, tables.get(name, spark.range(0)))
+        store._record(run, 0)
         return store
 
     def path(self, name: str) -> str:
@@ -86,7 +86,11 @@ class LogStore:
     def complete(self, run: str) -> None:
         """Make everything written by the run visible, with a single one-row file."""
         number = self._completed().agg(F.max("RunNumber")).first()[0] + 1
-        self.spark.createDataFrame([(run, number)], _COMPLETED).coalesce(1).write.mode("append").parquet(self.path("completed_runs"))
+        self._record(run, number)
+
+    def _record(self, run: str, number: int) -> None:
+        record = self.spark.range(1, numPartitions=1).select(F.lit(run).alias("RunID"), F.lit(number).cast("long").alias("RunNumber"))
+        record.write.mode("append").parquet(self.path("completed_runs"))
 
     def deactivate(self, run: str, done_loads: DataFrame) -> None:
         """Set ``IsActive = 0`` on every active queue entry of the finished loads (by load key)."""
