@@ -78,7 +78,7 @@ def phrase_matches(postings: DataFrame, items: DataFrame, hits: DataFrame) -> Da
     in_docs = postings.join(broadcast_if_small(agreeing.select("doc").distinct()), "doc", "left_semi")
     wanted = agreeing.join(broadcast_if_small(items), "item")
     wanted = wanted.select("doc", "item", "item_id", "start", "window", "offset", "term", (F.col("start") + F.col("offset")).alias("position"))
-    found = wanted.join(in_docs, ["doc", "position", "term"])
+    found = wanted.join(in_docs, ["doc", "position", "term"]).distinct()  # repeated documents have each posting several times
     order = Window.partitionBy("doc", "item", "start").orderBy("offset")
     runs = found.withColumn("run", F.col("offset") - F.row_number().over(order)).groupBy("doc", "item", "start", "run")
     runs = runs.agg(F.first("item_id").alias("item_id"), F.first("window").alias("window"), F.min("position").alias("first"), F.max("position").alias("last"))

@@ -44,6 +44,17 @@ def test_matches_equal_brute_force(spark, make_docs, odd_rows):
     assert kept.columns == docs.columns and kept.count() == sum(r["n_hit"] == 0 for r in found)
 
 
+def test_repeated_documents_keep_their_matches(spark, make_docs):
+    rng = random.Random(10)
+    passage = made_up_text(rng, 15)
+    text = f"{made_up_text(rng, 9)} {passage} {made_up_text(rng, 5)}"
+    docs = make_docs([(1, text, "en", "s")] * 2 + [(None, text, "en", "s")] * 3 + [(2, made_up_text(rng, 30), "en", "s")])
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    found = decontamination.find_contamination(docs, items).collect()
+    assert sorted(r["n_hit"] for r in found) == [0] + [15] * 5
+    assert [r["doc_id"] for r in decontamination.drop_contaminated(docs, items).collect()] == [2]
+
+
 def test_passage_with_changed_words_is_a_near_match(spark, make_docs):
     rng = random.Random(9)
     item = [f"word{k}" for k in range(40)]
