@@ -13,5 +13,9 @@ function takes ``(spark, folder)`` and runs the job over the tables of a folder.
 * ``secrets``          - credentials in texts, told apart by who else uses them.
 * ``chat_format``      - conversations as training text with a loss mask.
 * ``quality_rules``    - document statistics and a learned list of quality rules.
+* ``conversation_trie`` - conversations that begin alike, from branches of stored turns.
+* ``manifest``         - hash trees that prove single documents and find changed ones.
+* ``personal_data``    - personal data in texts by form, checksum and nearby words.
+* ``places``           - numbering the rows of large groups in order.
 * ``words``            - splitting Arrow columns of text into words, for jobs in Python.
 """
