@@ -225,20 +225,23 @@ class GapCheck:
 class SqlCheck:
     """Counts the rows a user query returns as errors.
 
-    ``sql`` is Spark SQL that reads the checked lines as ``{{ model }}``. It is written
-    for one load and may return any columns; every returned row is one error.
+    ``sql`` is Spark SQL that reads the checked lines as ``{{ model }}`` and other tables
+    as ``{{ name }}``, by their names in ``tables``. It is written for one load and may
+    return any columns; every returned row is one error.
     """
 
     test_name: str
     sql: str
     threshold: Decimal
     category: str = "data_integrity_check"
+    tables: dict[str, DataFrame] = field(default_factory=dict)
 
-    def __init__(self, test_name: str, sql: str, threshold):
+    def __init__(self, test_name: str, sql: str, threshold, tables: dict[str, DataFrame] | None = None):
         if MODEL_TOKEN not in sql:
             raise ValueError(f"{test_name}: the query must read the checked lines through '{MODEL_TOKEN}'")
         object.__setattr__(self, "test_name", test_name)
         object.__setattr__(self, "sql", sql)
+        object.__setattr__(self, "tables", tables or {})
         object.__setattr__(self, "threshold", _threshold(threshold))
         object.__setattr__(self, "category", "data_integrity_check")
 

@@ -137,9 +137,8 @@ def per_load_counts(
             "Holes", f"_gap{j}"
         )
         base = base.join(holes, list(LOAD_KEYS), "left")
-    for k, rule in enumerate(suite.sql_rules):
-        errs = sql_error_counts(lines, rule).withColumnRenamed("_sql_errors", f"_sql{k}")
-        base = base.join(errs, list(LOAD_KEYS), "left")
+    for k, errors in enumerate(sql_error_counts(lines, suite.sql_rules)):
+        base = base.join(errors.withColumnRenamed("_sql_errors", f"_sql{k}"), list(LOAD_KEYS), "left")
     return base.withColumn("TotalCount", F.coalesce(F.col("TotalCount"), F.lit(0)).cast("long"))
 
 

@@ -2,7 +2,8 @@
 
 The text is YAML (JSON is a subset of it). ``models`` lists tables with their ``tests``; each
 test is one rule kind with its parameters. ``vars: profiling_columns`` lists the columns to
-profile. Expressions and queries are Spark SQL; ``CAST(x AS money)`` reads text amounts.
+profile. Expressions and queries are Spark SQL; ``CAST(x AS money)`` reads text amounts. A query
+reads the lines of one load as ``{{ model }}`` and any other table as ``{{ its name }}``.
 
     models:
       - name: claims
@@ -38,6 +39,7 @@ from claimcheck.operators.rules import (
 )
 from claimcheck.plans import claims_suite as cs
 from claimcheck.plans.queue_run import summary_rows
+from claimcheck.plans.validation import RULE_OUTPUT
 from claimcheck.sources import schemas
 from claimcheck.sources.tables import DataSet
 
@@ -45,6 +47,7 @@ Rule = RowRule | GapCheck | SqlCheck | TenantDuplicateRules
 
 # The model token inside a quoted template expression, as templated projects write it.
 _QUOTED_TOKEN = re.compile(r"\{\{\s*(['\"])\s*\{\{\s*model\s*\}\}\s*\1\s*\}\}")
+_TABLE_TOKEN = re.compile(r"\{\{ (\w+) \}\}")
 _MONEY_CAST = re.compile(r"CAST\(\s*(\w+)\s+AS\s+MONEY\s*\)", re.IGNORECASE)
 
 
@@ -85,7 +88,9 @@ def read_rule(spark: SparkSession, kind: str, given: dict, table: Callable[[str]
         sources = [_expression(s) for s in given["source_columns"]]
         return LookupCheck(name, sources, table(given["lookup_table"]), given["lookup_column"], given["threshold"])
     if kind == "data_integrity_check":
-        return SqlCheck(name, _expression(_QUOTED_TOKEN.sub(MODEL_TOKEN, given["sql"])), given["threshold"])
+        sql = _expression(_QUOTED_TOKEN.sub(MODEL_TOKEN, given["sql"]))
+        tables = {t: table(t) for t in set(_TABLE_TOKEN.findall(sql.replace(MODEL_TOKEN, "")))}
+        return SqlCheck(name, sql, given["threshold"], tables)
     if kind == "client_specific_duplicate_check":
         return _tenant_rules(spark, name, given["rules"])
     raise ValueError(f"{name}: unknown kind of rule {kind!r}")
@@ -153,6 +158,41 @@ vars:
   profiling_columns: [PlaceofService, BillType]
 """
 
+# Checks that look at a load's lines more than once, or for what another table lacks.
+WHOLE_LOAD_CHECKS = """
+models:
+  - name: claims
+    tests:
+      - data_integrity_check:
+          sql: |
+            SELECT line.NCH_RecordID
+            FROM {{ model }} AS line
+            LEFT JOIN {{ service_codes }} AS code
+              ON code.ServiceCode = LEFT(TRIM(line.ServiceCode), 5) AND code.EffectiveDate <= line.DOSFrom
+            WHERE code.ServiceCode IS NULL
+          threshold: 5
+          test_name: Service_Unlisted_Check
+      - data_integrity_check:
+          sql: |
+            SELECT DISTINCT claim.ClaimNumber
+            FROM {{ model }} AS claim
+            WHERE claim.ClaimNumber IS NOT NULL AND NOT EXISTS (
+              SELECT 1
+              FROM {{ model }} AS line
+              WHERE line.ClaimNumber = claim.ClaimNumber
+                AND CAST(CASE TRIM(line.ClaimLine) WHEN '' THEN '0' ELSE TRIM(line.ClaimLine) END AS INT) = 1
+            )
+          threshold: 5
+          test_name: First_Line_Missing_Check
+      - data_integrity_check:
+          sql: |
+            SELECT ClaimNumber, ClaimLine
+            FROM {{ model }}
+            WHERE CAST(AllowedAmount AS money) > 10 * (SELECT AVG(CAST(AllowedAmount AS money)) FROM {{ model }})
+          threshold: 1
+          test_name: High_Allowed_Check
+"""
+
 
 def intake_checks(tenants: list[str]) -> str:
     """The intake team's configuration, with the same duplicate rule for each of the tenants."""
@@ -167,3 +207,9 @@ def configured_suite(spark: SparkSession, folder: str) -> DataFrame:
     ds = DataSet(spark, folder)
     tenants = [r[0] for r in ds.claims.select(LOAD_KEYS[0]).distinct().orderBy(LOAD_KEYS[0]).collect()]
     return evaluate_configuration(ds.claims, read_configuration(spark, intake_checks(tenants), ds.table))
+
+
+def sql_rules_with_subqueries(spark: SparkSession, folder: str) -> DataFrame:
+    """SQL rules with an outer join, ``NOT EXISTS`` and a scalar subquery, for every load."""
+    ds = DataSet(spark, folder)
+    return suite_ops.evaluate(ds.claims, read_configuration(spark, WHOLE_LOAD_CHECKS, ds.table).suite).select(*RULE_OUTPUT)
