@@ -38,7 +38,7 @@ from claimcheck.operators.rules import (
     TenantDuplicateRules,
 )
 from claimcheck.plans import claims_suite as cs
-from claimcheck.plans.queue_run import summary_rows
+from claimcheck.plans.queue_run import run_pending, seeded_store, summary_rows
 from claimcheck.plans.validation import RULE_OUTPUT
 from claimcheck.sources import schemas
 from claimcheck.sources.tables import DataSet
@@ -204,12 +204,40 @@ def intake_checks(tenants: list[str]) -> str:
 
 def configured_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The intake team's checks, read from configuration text, for every load."""
-    ds = DataSet(spark, folder)
-    tenants = [r[0] for r in ds.claims.select(LOAD_KEYS[0]).distinct().orderBy(LOAD_KEYS[0]).collect()]
-    return evaluate_configuration(ds.claims, read_configuration(spark, intake_checks(tenants), ds.table))
+    inputs = intake_inputs(spark, folder)
+    return evaluate_configuration(inputs.claims, inputs.configuration)
 
 
 def sql_rules_with_subqueries(spark: SparkSession, folder: str) -> DataFrame:
     """SQL rules with an outer join, ``NOT EXISTS`` and a scalar subquery, for every load."""
     ds = DataSet(spark, folder)
     return suite_ops.evaluate(ds.claims, read_configuration(spark, WHOLE_LOAD_CHECKS, ds.table).suite).select(*RULE_OUTPUT)
+
+
+@dataclass
+class ConfiguredInputs:
+    """What a queue run needs to check loads with a configuration instead of the shipped suite."""
+
+    claims: DataFrame
+    configuration: Configuration
+
+    @property
+    def profiled(self) -> tuple[str, ...]:
+        return self.configuration.profiled
+
+    def suite(self) -> Suite:
+        return self.configuration.suite
+
+
+def intake_inputs(spark: SparkSession, folder: str) -> ConfiguredInputs:
+    """The intake team's checks for the lines of a folder."""
+    ds = DataSet(spark, folder)
+    tenants = [r[0] for r in ds.claims.select(LOAD_KEYS[0]).distinct().orderBy(LOAD_KEYS[0]).collect()]
+    return ConfiguredInputs(ds.claims, read_configuration(spark, intake_checks(tenants), ds.table))
+
+
+def configured_queue_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary log after the pending loads were checked and logged with the intake team's configuration."""
+    store = seeded_store(spark, folder)
+    run_pending(intake_inputs(spark, folder), store)
+    return store.summary_log()

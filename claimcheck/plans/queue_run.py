@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from claimcheck.operators.profile import profile_columns
 from claimcheck.operators.rules import Suite
 from claimcheck.plans import claims_suite as cs
 from claimcheck.session import fresh_folder
-from claimcheck.sinks.store import LogStore
+from claimcheck.sinks.store import LEASE_SECONDS, LogStore
 from claimcheck.sources.queue import pending_loads
 from claimcheck.sources.schemas import DETAIL_LINE_COLUMNS
 from claimcheck.sources.tables import DataSet
@@ -69,6 +71,8 @@ class RunInputs:
             )
         return self.__dict__["_suite"]
 
+    profiled = cs.PROFILED_COLUMNS
+
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
@@ -169,6 +173,7 @@ def process_loads(
     deactivate: bool = True,
     stop_hook: Callable[[str], None] | None = None,
     strict: bool = False,
+    run: str | None = None,
 ) -> RunResult:
     """Profile and validate the listed loads, update the log store, and return one
     status row per load (``HealthPlan, ProcessID, ProfilingStatus, ValidationStatus``)
@@ -177,11 +182,12 @@ def process_loads(
     ``stop_hook`` is called with each step name after that step's write; raising
     ``StopRequested`` from it interrupts the run at that point. With ``strict``, a rule that
     could not read its values raises ``UnreadableValues`` before anything is written.
+    ``run`` is the ID of a run that has claimed the loads; by default a new one.
     """
     started = _now()
     pending = stage(loads.select(*LOAD_KEYS).distinct(), "pending")
     pending_count = pending.count()
-    return _process(inputs, store, pending, pending_count, started, log_run, deactivate, stop_hook, strict)
+    return _process(inputs, store, pending, pending_count, started, log_run, deactivate, stop_hook, strict, run)
 
 
 def process_listed_loads(
@@ -211,6 +217,7 @@ def _process(
     deactivate: bool,
     stop_hook: Callable[[str], None] | None,
     strict: bool,
+    run: str | None = None,
 ) -> RunResult:
     suite = inputs.suite()
     if pending_count == 0:
@@ -223,21 +230,21 @@ def _process(
     # and the failure detail, so the lines are not flagged a second time.
     violations = stage(suite_ops.violating_lines(lines, suite.row_rules, DETAIL_LINE_COLUMNS), "violations")
     verdicts = suite_ops.evaluate(lines, suite, loads=pending, with_evaluated=True, violations=violations)
-    profile = profile_columns(lines, cs.PROFILED_COLUMNS, cs.PROFILE_TEST_NAME, loads=pending)
+    profile = profile_columns(lines, inputs.profiled, cs.PROFILE_TEST_NAME, loads=pending)
     results = stage(run_results(verdicts, profile, suite.model_name), "run_results")
     is_rule = F.col("TestCategory") != PROFILE_CATEGORY
     if strict and (unread := results.where(is_rule & ~F.col("Evaluated")).select(*LOAD_KEYS, "TestName").limit(5).collect()):
         raise UnreadableValues("values that cannot be read, for example in " + "; ".join("/".join(map(str, r)) for r in unread))
     verdicts = results.where(is_rule).select(*suite_ops.VERDICT_COLUMNS)
     evaluated = results.where(~is_rule | F.col("Evaluated"))
-    run = store.begin()
+    run = run or store.begin()
 
     # Loads with a failed rule are a subset of the pending loads, so the same bound holds.
     row_suite = Suite(row_rules=suite.row_rules, model_name=suite.model_name)
     detail = suite_ops.failure_rows(
         None, row_suite, evaluated.where(is_rule), DETAIL_LINE_COLUMNS, broadcast_failed=small, violations=violations
     )
-    cleared = evaluated.where(is_rule & F.col("TestName").isin(list(cs.SHIPPED_RULE_NAMES))).select(
+    cleared = evaluated.where(is_rule & F.col("TestName").isin([r.test_name for r in suite.fixed_rules])).select(
         *LOAD_KEYS, "ModelName", "TestName"
     )
     store.write(run, "cleared_detail", cleared)
@@ -275,9 +282,26 @@ def _step(hook: Callable[[str], None] | None, name: str) -> None:
         hook(name)
 
 
-def run_pending(inputs: RunInputs, store: LogStore, stop_hook: Callable[[str], None] | None = None) -> DataFrame:
-    """Process every load with an active queue entry (each once) and return their statuses."""
-    return process_loads(inputs, store, pending_loads(store.queue()), stop_hook=stop_hook).statuses
+def run_pending(
+    inputs: RunInputs, store: LogStore, stop_hook: Callable[[str], None] | None = None, most: int | None = None, lease: float = LEASE_SECONDS
+) -> DataFrame:
+    """Process every load with an active queue entry (each once) and return their statuses.
+
+    Several runners may work on one store. Each takes loads that no other has: all at once, or ``most``
+    at a time, again and again until none is free. When a run fails, its loads are free at once; when its
+    process dies, after ``lease`` seconds."""
+    done = []
+    while True:
+        run = store.begin()
+        loads = store.claim_pending(run, most, lease)
+        try:
+            result = process_loads(inputs, store, loads, stop_hook=stop_hook, run=run)
+        except BaseException:
+            store.release(run)
+            raise
+        done.append(result.statuses)
+        if most is None or loads.isEmpty():
+            return reduce(DataFrame.unionByName, done)
 
 
 def drain_queue(inputs: RunInputs, store: LogStore) -> list[tuple]:
@@ -396,6 +420,18 @@ def resume_after_stop(spark: SparkSession, folder: str, stop_after: str = "summa
     return store.summary_log()
 
 
+def overlapping_queue_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Two queue runs at the same time on one store: every pending load's statuses, and how often it was run."""
+    store, inputs = seeded_store(spark, folder), RunInputs.from_folder(spark, folder)
+    earlier = store.run_log()
+    half = -(-pending_loads(store.queue()).count() // 2)
+    with ThreadPoolExecutor(2) as runners:
+        for runner in [runners.submit(run_pending, inputs, store, most=max(half, 1)) for _ in range(2)]:
+            runner.result()
+    attempts = store.run_log().exceptAll(earlier).groupBy(*LOAD_KEYS)
+    return attempts.agg(F.min("ProfilingStatus").alias("ProfilingStatus"), F.min("ValidationStatus").alias("ValidationStatus"), F.count("*").alias("Attempts"))
+
+
 def drain_queue_until_empty(spark: SparkSession, folder: str) -> DataFrame:
     """Pending loads processed one per round in queue order until none is active."""
     store = seeded_store(spark, folder)
