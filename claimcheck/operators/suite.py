@@ -1,7 +1,7 @@
 """Evaluating a whole suite over many loads in a few shared passes.
 
 * all row rules: one aggregate over the lines (lookups joined on the way);
-* each gap rule: one distinct aggregate and an anti join;
+* each gap rule: one aggregate of bit masks;
 * each SQL rule: the user's query, counted per load;
 * tenant duplicate rules: one aggregate over the lines of tenants that have rules.
 
@@ -22,7 +22,7 @@ from claimcheck import LOAD_KEYS
 from claimcheck.functions.text import loose_text
 from claimcheck.functions.verdicts import THRESHOLD_TYPE, gate_failed, rounded_percentage, result_status
 from claimcheck.operators.custom_sql import sql_error_counts
-from claimcheck.operators.duplicates import duplicate_counts, rule_assignment
+from claimcheck.operators.duplicates import duplicate_counts, logged_test_name
 from claimcheck.operators.gaps import gap_counts
 from claimcheck.functions.amounts import line_number_unreadable
 from claimcheck.operators.row_rules import (
@@ -142,8 +142,8 @@ def per_load_counts(
     return base.withColumn("TotalCount", F.coalesce(F.col("TotalCount"), F.lit(0)).cast("long"))
 
 
-def fixed_rule_rows(base: DataFrame, suite: Suite) -> DataFrame:
-    """Unpivot the wide per-load counts into one row per load and fixed rule."""
+def fixed_rule_rows(base: DataFrame, suite: Suite, more: Column | None = None) -> DataFrame:
+    """Unpivot the wide per-load counts into one row per load and fixed rule, and one for each rule in the array ``more``."""
     structs = [
         _rule_struct(
             r.category,
@@ -161,37 +161,40 @@ def fixed_rule_rows(base: DataFrame, suite: Suite) -> DataFrame:
         for j, r in enumerate(suite.gap_rules)
     ]
     structs += [_rule_struct(r.category, r.test_name, r.threshold, F.col(f"_sql{k}")) for k, r in enumerate(suite.sql_rules)]
-    if not structs:
-        return None
-    return base.select(*LOAD_KEYS, "TotalCount", F.inline(F.array(*structs)))
+    arrays = [a for a in (F.array(*structs) if structs else None, more) if a is not None]
+    if not arrays:
+        raise ValueError("the suite has no rules")
+    return base.select(*LOAD_KEYS, "TotalCount", F.inline(F.concat(*arrays)))
 
 
-def tenant_rule_rows(lines: DataFrame, suite: Suite, totals: DataFrame) -> DataFrame:
-    """One row per load (of ``totals``) and matching tenant rule, with its duplicate-group count."""
+def with_tenant_rules(base: DataFrame, lines: DataFrame, suite: Suite) -> DataFrame:
+    """Add ``_tenant_rules`` to the per-load counts: an array with each rule of the load's tenant and its
+    number of duplicate groups, ready to be unpivoted with the fixed rules."""
     tenant = suite.tenant_rules
-    rules = tenant.rules
-    assigned = rule_assignment(totals, rules, tenant.broadcastable())
     text = {f.name for f in lines.schema.fields if isinstance(f.dataType, T.StringType)}
     counts = duplicate_counts(
         lines,
-        rules,
+        tenant.rules,
         normalise=(lambda c: loose_text(F.col(c)) if c in text else F.col(c)) if tenant.loose else None,
         key_names=tenant.key_column_names(),
         small=tenant.broadcastable(),
     )
-    return (
-        assigned.join(counts, [*LOAD_KEYS, "RuleID"], "left")
-        .join(totals.select(*LOAD_KEYS, "TotalCount"), list(LOAD_KEYS), "inner")
-        .select(
-            *LOAD_KEYS,
-            "TotalCount",
-            F.lit(suite.tenant_rules.category).alias("TestCategory"),
-            F.concat(F.col("TestName"), F.lit("_"), F.col("HealthPlan")).alias("TestName"),
-            F.col("ThresholdPercentage").cast(THRESHOLD_TYPE).alias("ThresholdPercentage"),
-            F.coalesce(F.col("DuplicateGroups"), F.lit(0)).cast("long").alias("ErrorCount"),
+    groups = F.map_from_entries(F.collect_list(F.struct("RuleID", "DuplicateGroups"))).alias("_groups")
+    rules = tenant.rules.groupBy("HealthPlan").agg(F.collect_list(F.struct("RuleID", logged_test_name().alias("TestName"), "ThresholdPercentage")).alias("_rules"))
+    base = base.join(F.broadcast(rules) if tenant.broadcastable() else rules, "HealthPlan", "left")
+    base = base.join(counts.groupBy(*LOAD_KEYS).agg(groups), list(LOAD_KEYS), "left")
+
+    def row(rule: Column) -> Column:
+        return F.struct(
+            F.lit(tenant.category).alias("TestCategory"),
+            rule["TestName"].alias("TestName"),
+            rule["ThresholdPercentage"].cast(THRESHOLD_TYPE).alias("ThresholdPercentage"),
+            F.coalesce(F.try_element_at("_groups", rule["RuleID"]), F.lit(0)).cast("long").alias("ErrorCount"),
             F.lit(0).cast("long").alias("Unreadable"),
         )
-    )
+
+    nothing = F.array().cast(f"array<struct<TestCategory:string,TestName:string,ThresholdPercentage:{THRESHOLD_TYPE},ErrorCount:bigint,Unreadable:bigint>>")
+    return base.withColumn("_tenant_rules", F.coalesce(F.transform("_rules", row), nothing))
 
 
 def evaluate(
@@ -208,17 +211,10 @@ def evaluate(
     failing, and a load's rule with any unreadable line is not evaluated. ``violations``
     is an optional staged ``violating_lines`` table of ``lines`` to count row rules from."""
     base = per_load_counts(lines, suite, loads, violations)
-    parts = []
-    fixed = fixed_rule_rows(base, suite)
-    if fixed is not None:
-        parts.append(fixed)
+    more = None
     if suite.tenant_rules is not None:
-        parts.append(tenant_rule_rows(lines, suite, base))
-    if not parts:
-        raise ValueError("the suite has no rules")
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+        base, more = with_tenant_rules(base, lines, suite), F.col("_tenant_rules")
+    rows = fixed_rule_rows(base, suite, more)
     evaluated = [(F.col("Unreadable") == 0).alias("Evaluated")] if with_evaluated else []
     return with_verdicts(rows).select(*VERDICT_COLUMNS, *evaluated)
 

@@ -19,6 +19,13 @@ def test_suite_plan_has_no_python_and_no_nested_loops(spark, data_dir):
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_suite_reads_the_lines_three_times(spark, data_dir):
+    ds = DataSet(spark, f"{data_dir}/sf0.001")
+    plan = _plan(suite_ops.evaluate(ds.claims, cs.claims_suite(ds.diagnosis_codes, ds.service_codes, ds.tenant_rules)))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "ProcessID" in line]
+    assert len(scans) == 3
+
+
 def test_scoped_scan_pushes_filters(spark, data_dir):
     df = read_claims(spark, f"{data_dir}/sf0.001", "LanternCrestWA", "000021260")
     plan = _plan(df)

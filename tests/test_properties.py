@@ -122,3 +122,12 @@ def test_lookup_flag_matches_not_in(spark, codes, primary, secondary):
            FROM p_lines"""
     ).first().n
     assert ours == expected
+
+
+def test_gaps_in_far_apart_negative_and_border_numbers(spark):
+    numbers = [-(2**31), -65, -64, -63, -1, 0, 1, 62, 63, 64, 65, 127, 128, 130, 191, 193, 2**31 - 2, 2**31 - 1]
+    groups = {f"C{k}": numbers[k:] if k % 2 else numbers[:k] for k in range(1, len(numbers))} | {"all": [*range(-200, 700), 702]}
+    rows = [("PlanA", "P1", c, f" {n} ") for c, ns in groups.items() for n in (*ns, ns[0])]
+    df = spark.createDataFrame(rows, "HealthPlan string, ProcessID string, ClaimNumber string, ClaimLine string")
+    holes = sum(b - a > 1 for ns in groups.values() for a, b in zip(ns, ns[1:], strict=False))
+    assert gap_counts(df).first().Holes == holes
