@@ -12,7 +12,8 @@ Readers put the runs together:
 * ``failure_detail``: rows not cleared by a later run (a run lists in ``cleared_detail`` the
   log keys it evaluated, whether they have new detail or not);
 * ``run_log``: the rows of all runs;
-* ``batch_queue``: the imported entries with the latest change of ``IsActive``.
+* ``batch_queue``: the imported entries with the latest change of ``IsActive``;
+* ``load_states``: per load, the latest fingerprints of what it was checked with.
 
 **Folding.** ``FOLD`` runs that follow each other are merged into one, ``FOLD`` merged ones into a
 larger one, and so on. Readers open the merged runs and the few since, never the whole history,
@@ -49,6 +50,7 @@ IMPORTED_LEVEL = 4
 LEASE_SECONDS = 12 * 3600
 
 _LOAD = T.StructType([schemas.SUMMARY_LOG[k] for k in LOAD_KEYS])
+_STATE = T.StructType([*_LOAD, T.StructField("Lines", T.LongType()), *(T.StructField(c, T.LongType()) for c in ("LinesLow", "LinesHigh", "Rules"))])
 _TABLES = {
     "summary_log": schemas.SUMMARY_LOG,
     "failure_detail": schemas.FAILURE_DETAIL,
@@ -57,6 +59,7 @@ _TABLES = {
     "batch_queue": schemas.BATCH_QUEUE,
     "queue_changes": schemas.BATCH_QUEUE,
     "claimed_loads": _LOAD,
+    "load_states": _STATE,
 }
 
 
@@ -188,6 +191,8 @@ class LogStore:
         """The rows of one table that ``runs`` together leave, as if one run had written them."""
         if name == "summary_log":
             return self._summary_log(runs)
+        if name == "load_states":
+            return self._latest(name, LOAD_KEYS, runs)
         if name == "failure_detail":
             return self._failure_detail(runs)
         if name == "queue_changes":
@@ -207,10 +212,14 @@ class LogStore:
         rows = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths)
         return rows.withColumn("RunNumber", numbers[F.col("RunID")]).drop("RunID")
 
+    def _latest(self, name: str, key: tuple[str, ...], runs: dict[str, dict]) -> DataFrame:
+        """Per key, the rows of the latest run that has it."""
+        latest = F.max("RunNumber").over(Window.partitionBy(*key))
+        rows = self._rows(name, runs).withColumn("_latest", latest).where(F.col("RunNumber") == F.col("_latest"))
+        return rows.select(*_TABLES[name].fieldNames())
+
     def _summary_log(self, runs: dict[str, dict]) -> DataFrame:
-        latest = F.max("RunNumber").over(Window.partitionBy(*LOG_KEY))
-        rows = self._rows("summary_log", runs).withColumn("_latest", latest).where(F.col("RunNumber") == F.col("_latest"))
-        return rows.select(*schemas.SUMMARY_LOG.fieldNames())
+        return self._latest("summary_log", LOG_KEY, runs)
 
     def _failure_detail(self, runs: dict[str, dict]) -> DataFrame:
         cleared = self._rows("cleared_detail", runs).groupBy(*LOG_KEY).agg(F.max("RunNumber").alias("_cleared"))
@@ -233,6 +242,9 @@ class LogStore:
     def run_log(self) -> DataFrame:
         return self._rows("run_log", _visible(self.journal.read())).select(*schemas.RUN_LOG.fieldNames())
 
+    def load_states(self) -> DataFrame:
+        return self._latest("load_states", LOAD_KEYS, _visible(self.journal.read()))
+
     def queue(self) -> DataFrame:
         return self._queue(_visible(self.journal.read()))
 
