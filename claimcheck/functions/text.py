@@ -17,10 +17,13 @@ def loose_text(c: Column) -> Column:
 
 
 def utc_wall_clock(ts: Column) -> Column:
-    """Shift a timestamp so that rendering or truncating it in the session time zone
-    shows its UTC wall-clock time. Lets date, month and text output stay in UTC
-    whatever ``spark.sql.session.timeZone`` is."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
+    """A timestamp's UTC date and time as a timestamp without time zone.
+
+    It is counted from the epoch, so neither ``spark.sql.session.timeZone`` nor its clock changes matter."""
+    micros, day = F.unix_micros(ts), F.lit(86_400_000_000)
+    of_day = F.pmod(micros, day)
+    since = F.make_dt_interval(((micros - of_day) / day).cast("int"), F.lit(0), F.lit(0), (of_day / 1_000_000).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
 
 
 def utc_text(ts: Column) -> Column:

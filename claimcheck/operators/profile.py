@@ -1,15 +1,14 @@
 """Column profiles per load: row, null and exact distinct counts, null share, min and max as text.
 
-Counts, minima and maxima come from one wide aggregate with map-side partial
-aggregation. Exact distinct counts come from a second, narrow pass: each line is
-unpivoted into ``(column, value-as-text)`` pairs, de-duplicated per load (partially
-on the map side as well) and counted. Text casts are injective, so the distinct count
-is exact for every type, and no task ever holds a whole load or a whole column.
+The lines are read once: each is unpivoted into ``(column, value as text)`` pairs, and equal pairs of
+a load are counted, also before the shuffle. All figures of a profile follow from these counts. As
+counts add up, they can also be kept: when a load gets more lines, only these are read, and the profile
+still equals that of all lines. No task ever holds a whole load or a whole column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +27,58 @@ def as_text(c: Column, data_type: T.DataType) -> Column:
     return c.cast("string")
 
 
+def column_values(lines: DataFrame, columns: Sequence[str], keys: Sequence[str] = LOAD_KEYS) -> DataFrame:
+    """``keys``, ``ColumnName``, ``Value`` (as text, or NULL) and ``Lines``, the number of lines that have it."""
+    types = {f.name: f.dataType for f in lines.schema.fields}
+    pairs = F.array(*[F.struct(F.lit(c).alias("ColumnName"), as_text(F.col(c), types[c]).alias("Value")) for c in columns])
+    return lines.select(*keys, F.inline(pairs)).groupBy(*keys, "ColumnName", "Value").agg(F.count(F.lit(1)).alias("Lines"))
+
+
+def profile_values(
+    values: DataFrame,
+    schema: T.StructType,
+    columns: Sequence[str],
+    test_name: str = "ColumnProfile",
+    loads: DataFrame | None = None,
+    keys: Sequence[str] = LOAD_KEYS,
+    text_length: int = PROFILE_TEXT_LENGTH,
+    with_column_name: bool = False,
+) -> DataFrame:
+    """The profile of lines of the given ``schema`` from their ``column_values``; see ``profile_columns``.
+
+    Text of dates and times sorts like the values themselves; numbers are compared as numbers."""
+    numeric = [c for c in columns if isinstance(schema[c].dataType, T.NumericType)]
+
+    def extreme(best: Callable, name: str) -> Column:
+        texts = best(F.when(~F.col("ColumnName").isin(numeric), F.col("Value")))
+        numbers = (best(F.when(F.col("ColumnName") == c, F.col("Value").cast(schema[c].dataType))).cast("string") for c in numeric)
+        return F.substring(F.coalesce(texts, *numbers), 1, text_length).alias(name)
+
+    rows = values.groupBy(*keys, "ColumnName").agg(
+        F.sum("Lines").alias("TotalCount"),
+        F.sum(F.when(F.isnull("Value"), F.col("Lines")).otherwise(0)).alias("NullCount"),
+        F.count("Value").alias("DistinctCount"),
+        extreme(F.min, "MinValue"),
+        extreme(F.max, "MaxValue"),
+    )
+    if loads is not None:
+        listed = loads.select(*keys).distinct().select(*keys, F.explode(F.array(*map(F.lit, columns))).alias("ColumnName"))
+        rows = listed.join(rows, [*keys, "ColumnName"], "left")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    share = F.col("NullCount").cast("double") / F.col("TotalCount").cast("double") * 100.0
+    return rows.select(
+        *keys,
+        F.concat(F.lit(f"{test_name}_"), "ColumnName").alias("TestName"),
+        *(["ColumnName"] if with_column_name else []),
+        count("TotalCount").alias("TotalCount"),
+        count("NullCount").alias("NullCount"),
+        F.when(F.col("TotalCount") > 0, share).otherwise(F.lit(0.0)).alias("NullPercentage"),
+        count("DistinctCount").alias("DistinctCount"),
+        "MinValue",
+        "MaxValue",
+    )
+
+
 def profile_columns(
     lines: DataFrame,
     columns: Sequence[str],
@@ -49,55 +100,7 @@ def profile_columns(
         raise ValueError("columns must be a list of column names")
     if len(columns) == 0:
         return lines.sparkSession.createDataFrame([], _PROFILE_SCHEMA)
-    types = {f.name: f.dataType for f in lines.schema.fields}
-
-    aggs = [F.count(F.lit(1)).alias("_total")]
-    for i, c in enumerate(columns):
-        aggs += [F.count(c).alias(f"_nn{i}"), F.min(c).alias(f"_min{i}"), F.max(c).alias(f"_max{i}")]
-    wide = lines.groupBy(*keys).agg(*aggs)
-
-    pairs = F.array(*[F.struct(F.lit(i).alias("_i"), as_text(F.col(c), types[c]).alias("_v")) for i, c in enumerate(columns)])
-    distinct = (
-        lines.select(*keys, F.inline(pairs))
-        .where(F.col("_v").isNotNull())
-        .distinct()
-        .groupBy(*keys, "_i")
-        .agg(F.count(F.lit(1)).alias("_distinct"))
-    )
-
-    if loads is not None:
-        wide = loads.select(*keys).distinct().join(wide, list(keys), "left")
-
-    per_column = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("_i"),
-                F.lit(f"{test_name}_{c}").alias("TestName"),
-                F.lit(c).alias("ColumnName"),
-                F.col(f"_nn{i}").alias("_nn"),
-                F.substring(as_text(F.col(f"_min{i}"), types[c]), 1, text_length).alias("MinValue"),
-                F.substring(as_text(F.col(f"_max{i}"), types[c]), 1, text_length).alias("MaxValue"),
-            )
-            for i, c in enumerate(columns)
-        ]
-    )
-    total = F.coalesce(F.col("_total"), F.lit(0)).cast("long")
-    rows = wide.select(*keys, total.alias("TotalCount"), F.inline(per_column))
-    rows = rows.join(distinct, [*keys, "_i"], "left")
-    nulls = (F.col("TotalCount") - F.coalesce(F.col("_nn"), F.lit(0))).cast("long")
-    return rows.select(
-        *keys,
-        "TestName",
-        *(["ColumnName"] if with_column_name else []),
-        "TotalCount",
-        nulls.alias("NullCount"),
-        F.when(F.col("TotalCount") > 0, nulls.cast("double") / F.col("TotalCount").cast("double") * 100.0)
-        .otherwise(F.lit(0.0))
-        .alias("NullPercentage"),
-        F.coalesce(F.col("_distinct"), F.lit(0)).cast("long").alias("DistinctCount"),
-        "MinValue",
-        "MaxValue",
-    )
+    return profile_values(column_values(lines, columns, keys), lines.schema, columns, test_name, loads, keys, text_length, with_column_name)
 
 
 _PROFILE_SCHEMA = T.StructType(

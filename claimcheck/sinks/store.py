@@ -13,7 +13,8 @@ Readers put the runs together:
   log keys it evaluated, whether they have new detail or not);
 * ``run_log``: the rows of all runs;
 * ``batch_queue``: the imported entries with the latest change of ``IsActive``;
-* ``load_states``: per load, the latest fingerprints of what it was checked with.
+* ``load_states``: per load, the latest fingerprints of what it was checked with;
+* ``column_values``: how many lines have each value of a profiled column, summed over runs.
 
 **Folding.** ``FOLD`` runs that follow each other are merged into one, ``FOLD`` merged ones into a
 larger one, and so on. Readers open the merged runs and the few since, never the whole history,
@@ -51,6 +52,7 @@ LEASE_SECONDS = 12 * 3600
 
 _LOAD = T.StructType([schemas.SUMMARY_LOG[k] for k in LOAD_KEYS])
 _STATE = T.StructType([*_LOAD, T.StructField("Lines", T.LongType()), *(T.StructField(c, T.LongType()) for c in ("LinesLow", "LinesHigh", "Rules"))])
+_VALUES = T.StructType([*_LOAD, T.StructField("ColumnName", T.StringType()), T.StructField("Value", T.StringType()), T.StructField("Lines", T.LongType())])
 _TABLES = {
     "summary_log": schemas.SUMMARY_LOG,
     "failure_detail": schemas.FAILURE_DETAIL,
@@ -60,6 +62,7 @@ _TABLES = {
     "queue_changes": schemas.BATCH_QUEUE,
     "claimed_loads": _LOAD,
     "load_states": _STATE,
+    "column_values": _VALUES,
 }
 
 
@@ -193,6 +196,8 @@ class LogStore:
             return self._summary_log(runs)
         if name == "load_states":
             return self._latest(name, LOAD_KEYS, runs)
+        if name == "column_values":
+            return self._column_values(runs)
         if name == "failure_detail":
             return self._failure_detail(runs)
         if name == "queue_changes":
@@ -218,6 +223,9 @@ class LogStore:
         rows = self._rows(name, runs).withColumn("_latest", latest).where(F.col("RunNumber") == F.col("_latest"))
         return rows.select(*_TABLES[name].fieldNames())
 
+    def _column_values(self, runs: dict[str, dict]) -> DataFrame:
+        return self._rows("column_values", runs).groupBy(*_VALUES.fieldNames()[:-1]).agg(F.sum("Lines").alias("Lines"))
+
     def _summary_log(self, runs: dict[str, dict]) -> DataFrame:
         return self._latest("summary_log", LOG_KEY, runs)
 
@@ -242,6 +250,9 @@ class LogStore:
     def run_log(self) -> DataFrame:
         return self._rows("run_log", _visible(self.journal.read())).select(*schemas.RUN_LOG.fieldNames())
 
+    def column_values(self) -> DataFrame:
+        return self._column_values(_visible(self.journal.read()))
+
     def load_states(self) -> DataFrame:
         return self._latest("load_states", LOAD_KEYS, _visible(self.journal.read()))
 
