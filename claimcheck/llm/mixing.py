@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimcheck.session import join_path
@@ -90,21 +90,33 @@ def plan_mix(docs: DataFrame, seed: int = 7, weights: tuple[int, ...] = WEIGHTS,
     Returns ``doc_id``, ``size``, ``source``, ``source_size``, ``target``, ``copies`` (0 to
     ``MOST_COPIES``), ``taken`` (words) and ``shards`` (one for each copy).
     """
-    spark = docs.sparkSession
-    rows = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    rows = stage(rows.withColumn("draw", F.xxhash64("doc_id", "source", "size", F.lit(seed))), "mix-sizes")
-    sources = stage(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share), "mix-targets")
+    sizes = stage(_with_draws(docs, seed), "mix-sizes")
+    planned = _plan(sizes, sizes, seed, weights, share)
+    return planned.select("doc_id", "size", "source", "source_size", "target", "copies", "taken", "shards")
 
-    rows = rows.join(broadcast_if_small(sources.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+
+def _with_draws(docs: DataFrame, seed: int, *more: Column) -> DataFrame:
+    """``doc_id``, ``source``, ``size`` and the random ``draw`` of each row, and ``more``."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "source", "text", F.lit(seed)).alias("draw"), *more)
+
+
+def _plan(rows: DataFrame, sizes: DataFrame, seed: int, weights: tuple[int, ...], share: float) -> DataFrame:
+    """``rows`` with their part in the mix; ``sizes`` has the same rows, and may have fewer columns."""
+    sources = stage(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share), "mix-targets")
+    named = broadcast_if_small(sources.withColumnRenamed("source", "s"))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    rows = rows.withColumns({"whole": whole, "slice": F.pmod("draw", F.lit(SLICES))})
-    rows = rows.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
+
+    def with_targets(table: DataFrame) -> DataFrame:
+        table = table.join(named, F.col("source").eqNullSafe(F.col("s"))).drop("s")
+        table = table.withColumns({"whole": whole, "slice": F.pmod("draw", F.lit(SLICES))})
+        return table.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
 
     before = Window.partitionBy("place").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    ends = rows.groupBy("place", "slice", "rest").agg(F.sum("size").alias("slice_size"))
+    ends = with_targets(sizes).groupBy("place", "slice", "rest").agg(F.sum("size").alias("slice_size"))
     ends = ends.withColumn("before", F.coalesce(F.sum("slice_size").over(before), F.lit(0)))
     last = ends.where("before < rest AND before + slice_size >= rest").select("place", F.col("slice").alias("last_slice"), "before")
-    rows = rows.join(broadcast_if_small(stage(last, "mix-ends")), "place", "left")
+    rows = with_targets(rows).join(broadcast_if_small(stage(last, "mix-ends")), "place", "left")
 
     in_last = F.col("slice") == F.col("last_slice")
     order = Window.partitionBy("place").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -113,10 +125,11 @@ def plan_mix(docs: DataFrame, seed: int = 7, weights: tuple[int, ...] = WEIGHTS,
     others = rows.where(~F.coalesce(in_last, F.lit(False)))
     others = others.withColumn("more", F.coalesce((F.col("slice") < F.col("last_slice")).cast("int"), F.lit(0)))
     rows = cut.unionByName(others).withColumn("copies", (F.col("whole") + F.col("more")).cast("int"))
-    return _deal_to_shards(spark, rows.withColumn("taken", F.col("copies") * F.col("size")), sources, seed)
+    return _deal_to_shards(rows.withColumn("taken", F.col("copies") * F.col("size")), sources, seed)
 
 
-def _deal_to_shards(spark: SparkSession, rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+def _deal_to_shards(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    spark = rows.sparkSession
     n_blocks = F.ceil(F.col("target") / BLOCK_WORDS) + 1
     counts = np.array([r[0] for r in sources.orderBy("place").select(n_blocks.cast("long")).toLocalIterator()], np.int64)
     shards = max(1, int(counts.sum()) // SHARD_BLOCKS)
@@ -135,19 +148,18 @@ def _deal_to_shards(spark: SparkSession, rows: DataFrame, sources: DataFrame, se
         to = dealt.select("place", F.col("block").alias(f"block_{copy}"), F.col("shard").alias(f"shard_{copy}"))
         rows = rows.withColumn(f"block_{copy}", block).join(broadcast_if_small(to), ["place", f"block_{copy}"], "left")
     shards_of = F.array_compact(F.array(*(f"shard_{copy}" for copy in range(1, MOST_COPIES + 1))))
-    return rows.select("doc_id", "size", "source", "source_size", "target", "copies", "taken", shards_of.alias("shards"))
+    return rows.withColumn("shards", shards_of)
 
 
 def draw_mix(docs: DataFrame, seed: int = 7) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it is taken, shuffled within its shards.
+    """The mix itself: the rows of ``docs``, each as often as ``plan_mix`` takes it, shuffled within its shards.
 
-    Rows that share ``doc_id``, ``source`` and size are taken equally often.
+    Rows keep their columns while they are planned, so rows without an id, or with the same one, are drawn each on its own.
     """
-    plan = plan_mix(docs, seed).where("copies > 0").select(F.col("doc_id").alias("_mix_doc"), F.col("source").alias("_mix_source"), "shards").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_mix_doc")) & F.col("source").eqNullSafe(F.col("_mix_source"))
-    drawn = docs.join(plan, same).withColumn("_mix_shard", F.explode("shards"))
-    order = F.xxhash64("_mix_doc", "_mix_shard", F.lit(seed))
-    return drawn.repartition("_mix_shard").sortWithinPartitions("_mix_shard", order).select(*docs.columns)
+    rows = _with_draws(docs, seed, F.struct(*docs.columns).alias("row"))
+    planned = _plan(rows, stage(rows.drop("row"), "mix-sizes"), seed, WEIGHTS, SHARE)
+    drawn = planned.select("row", "draw", F.explode("shards").alias("shard"))
+    return drawn.repartition("shard").sortWithinPartitions("shard", F.xxhash64("draw", "shard")).select("row.*")
 
 
 def mix_of_documents(spark: SparkSession, folder: str) -> DataFrame:

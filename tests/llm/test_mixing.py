@@ -54,8 +54,17 @@ def test_splitting_tree_deals_every_block_once():
 def test_drawn_rows_keep_their_columns_and_counts(odd_docs):
     drawn = mixing.draw_mix(odd_docs)
     assert drawn.columns == odd_docs.columns
-    copies = Counter({r["doc_id"]: r["copies"] for r in mixing.plan_mix(odd_docs).where("doc_id < 1000 AND doc_id <> 3").collect() if r["copies"]})
-    assert Counter(r["doc_id"] for r in drawn.where("doc_id < 1000 AND doc_id <> 3").collect()) == copies
+    copies = Counter()
+    for r in mixing.plan_mix(odd_docs).where("copies > 0").collect():
+        copies[r["doc_id"], r["source"], r["size"]] += r["copies"]
+    assert Counter((r["doc_id"], r["source"], len(re.findall(mixing.WORD, r["text"] or ""))) for r in drawn.collect()) == copies
+
+
+def test_rows_without_an_id_or_with_the_same_one_are_drawn_as_planned(make_docs):
+    docs = make_docs([(None if k % 2 else 7, f"word {k // 4} more", "en", "s") for k in range(60)])
+    drawn = mixing.draw_mix(docs)
+    assert drawn.count() == mixing.plan_mix(docs).agg({"copies": "sum"}).first()[0] == 90
+    assert max(Counter(r["text"] for r in drawn.collect()).values()) <= 8
 
 
 def test_empty_table(no_docs):
