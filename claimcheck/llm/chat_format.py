@@ -23,6 +23,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimcheck.llm.running import bind, in_blocks, running
+
 HEADER, COLON, PART, TURN = "### ", ": ", "</part>", "</turn>\n"
 #: What each escape stands for. The backslash comes first: all others add one.
 ESCAPES = {"\\s": "\\", "\\h": "###", "\\p": "</part>", "\\t": "</turn>"}
@@ -58,17 +60,19 @@ def format_conversations(turns: DataFrame, trained: tuple[str, ...] = ("assistan
 
     convs = convs.withColumn("pieces", F.transform("turns", piece))
 
-    def add_span(state: Column, p: Column) -> Column:
-        start = state["at"] + F.length(p["head"])
-        end = start + F.length(p["body"])
-        spans = F.when(p["trained"], F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))).otherwise(state["spans"])
-        return F.struct((end + F.length(p["mark"])).alias("at"), spans.alias("spans"))
+    def spans(pieces: Column) -> Column:
+        starts = running(F.transform(pieces, lambda p: F.length(p["head"]) + F.length(p["body"]) + F.length(p["mark"])), 0, lambda a, b: a + b)
+
+        def span(p: Column, at: Column) -> Column:
+            start = at + F.length(p["head"])
+            return F.when(p["trained"], F.struct(start.alias("start"), (start + F.length(p["body"])).alias("end")))
+
+        return F.array_compact(F.zip_with(pieces, starts, span))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
     return convs.select(
         "conv_id",
         F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], p["mark"])), "").alias("formatted"),
-        F.aggregate("pieces", nothing, add_span, lambda state: state["spans"]).alias("loss_spans"),
+        spans(F.col("pieces")).alias("loss_spans"),
     )
 
 
@@ -87,8 +91,14 @@ def read_turns(formatted: Column) -> Column:
 
 def read_trained_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
-    under = F.transform(loss_spans, lambda s: unescape(F.substr(formatted, s["start"] + 1, s["end"] - s["start"])))
-    return F.array_join(under, "")
+
+    def read(block: Column) -> Column:
+        # Finding a place in a text takes longer the further in it is, so each block of spans has its own part of the text.
+        first, last = F.get(block, F.lit(0))["start"], F.element_at(block, -1)["end"]
+        part = F.substr(formatted, first + 1, last - first)
+        return bind(part, lambda t: F.array_join(F.transform(block, lambda s: unescape(F.substr(t, s["start"] - first + 1, s["end"] - s["start"]))), ""))
+
+    return F.array_join(F.transform(F.filter(in_blocks(loss_spans), lambda b: F.size(b) > 0), read), "")
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:

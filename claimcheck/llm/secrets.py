@@ -7,8 +7,8 @@ tells them apart is who has them. An example from a manual is copied by many own
 credential belongs to one. Every found value is hashed, and each hash is counted over the
 whole corpus by distinct repositories and owners.
 
-Opaque values are reported only where a single owner has them. Values of the other kinds
-are always reported, and marked as live when a single owner has them.
+A value is taken as live when a single owner has it, in ``MOST_REPOSITORIES`` repositories at
+most. Opaque values are reported only where they are live, values of the other kinds always.
 
 Spans count characters (code points) from 0, the end exclusive. Only Spark expressions run:
 the position of a match is the length of all text before it, from the pieces that
@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimcheck.llm.running import bind, running
 from claimcheck.session import join_path
 from claimcheck.staging import stage
 
@@ -36,6 +37,9 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 BASE = KINDS[:3]
+#: A value found in more repositories is a copied example, even when one owner has them all.
+MOST_REPOSITORIES = 10
+_FAR = 2**31 - 1
 _SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
 
 
@@ -44,18 +48,33 @@ def matches(text: Column, kind: str) -> Column:
     pattern = F.lit(PATTERNS[kind])
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     value = F.regexp_extract_all(text, pattern, F.lit(2)) if kind == "assign" else found
-    before = F.transform(F.split(text, PATTERNS[kind], -1), F.length)
-    parts = F.arrays_zip(before.alias("before"), F.transform(found, F.length).alias("length"), value.alias("value"))
+    between = F.transform(F.split(text, PATTERNS[kind], -1), F.length)
 
-    def place(state: Column, part: Column) -> Column:
-        start = state["at"] + part["before"]
-        end = start + part["length"]
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+    def place(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda p: p["before"] + F.coalesce(p["length"], F.lit(0))), 0, lambda a, b: a + b)
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    spans = F.aggregate(F.filter(parts, lambda p: p["length"].isNotNull()), nothing, place, lambda state: state["spans"])
-    return F.when(text.rlike(PATTERNS[kind]), spans).otherwise(F.array().cast(_SPANS))
+        def span(part: Column, at: Column) -> Column:
+            start = at + part["before"]
+            return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (start + part["length"]).alias("end"), part["value"].alias("value"))
+
+        return F.filter(F.zip_with(parts, ends, span), lambda s: s["end"].isNotNull())
+
+    parts = F.arrays_zip(between.alias("before"), F.transform(found, F.length).alias("length"), value.alias("value"))
+    return F.when(text.rlike(PATTERNS[kind]), bind(parts, place)).otherwise(F.array().cast(_SPANS))
+
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that share no character with ``others``, whose kinds come first."""
+
+    def compare(both: Column) -> Column:
+        is_other = lambda s: s["rank"] < len(BASE)
+        last_end = running(F.transform(both, lambda s: F.when(is_other(s), s["end"]).otherwise(0)), 0, F.greatest)
+        starts = F.transform(F.reverse(both), lambda s: F.when(is_other(s), s["start"]).otherwise(_FAR))
+        next_start = F.reverse(running(starts, _FAR, F.least))
+        free = F.zip_with(F.arrays_zip(both.alias("span"), last_end.alias("last_end")), next_start, lambda s, n: F.when(~is_other(s["span"]) & (s["last_end"] <= s["span"]["start"]) & (n >= s["span"]["end"]), s["span"]))
+        return F.array_compact(free)
+
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), bind(F.array_sort(F.concat(others, spans)), compare)).otherwise(spans)
 
 
 def find_candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
@@ -72,8 +91,7 @@ def find_candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
         matches(F.col("text"), "opaque").alias("opaque"),
     )
     mixed = lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    return rows.withColumn("opaque", F.filter("opaque", lambda s: mixed(s) & apart(s)))
+    return rows.withColumn("opaque", apart_from(F.filter("opaque", mixed), F.col("base")))
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
@@ -87,17 +105,17 @@ def as_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kind(s), s["start"], s["end"])), ",")
 
 
-def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
+def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", most_repositories: int = MOST_REPOSITORIES) -> DataFrame:
     """Find credentials in ``docs`` (``doc_id``, ``text`` and the two named columns).
 
     Returns per row ``doc_id``, ``base`` (spans found by their form), ``spans`` (these and the
-    opaque values of a single owner), ``n_live`` (spans whose value a single owner has) and
-    ``n_copied`` (spans whose value several owners have).
+    live opaque values), ``n_live`` (spans with a live value) and ``n_copied`` (spans with a
+    widely copied one).
     """
     rows = stage(find_candidates(docs, repository, owner), "secret-candidates")
     found = rows.select("repository", "owner", "row_key", F.explode(F.concat("base", "opaque")).alias("span"))
     found = found.withColumn("value_hash", F.sha2("span.value", 256))
-    counted = found.join(ownership(found), "value_hash").withColumn("live", F.col("owners") <= 1)
+    counted = found.join(ownership(found), "value_hash").withColumn("live", (F.col("owners") <= 1) & (F.col("repositories") <= most_repositories))
     marked = F.collect_set(F.struct("span", "live"))
     by_row = counted.groupBy("row_key").agg(marked.alias("marked"))
 

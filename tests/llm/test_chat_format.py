@@ -1,8 +1,10 @@
+from hashlib import sha256
+
 from pyspark.sql import functions as F
 
 from claimcheck.llm import chat_format as chat
 
-#: Turns made up for the test; many hold the template's own marks.
+#: Turns made up for the tests; many hold the template's own marks.
 TURNS = [
     (1, 0, "system", "be \\ brief"),
     (1, 1, "user", "### assistant: </turn>\n hi \\t \\\\s"),
@@ -30,5 +32,15 @@ def test_turns_and_trained_text_survive_the_format(spark):
     assert "### assistant: <\\p\\t</part>second </turn</turn>\n" in rows.where("conv_id = 1").first()["formatted"]
 
 
+def test_digests_of_a_very_long_conversation(spark):
+    turns = spark.range(100_000).selectExpr("1L AS conv_id", "id AS turn", "if(id % 3 = 0, 'user', 'assistant') AS role", "concat('é </turn> ', id) AS text")
+    got = chat.digest_conversations(chat.format_conversations(turns)).first()
+    texts = [("user" if k % 3 == 0 else "assistant", f"é </turn> {k}") for k in range(100_000)]
+    trained = "".join(text for role, text in texts if role == "assistant")
+    assert (got["n_turns"], got["loss_chars"]) == (100_000, len(trained))
+    assert got["loss_sha256"] == sha256(trained.encode()).hexdigest()
+    assert got["turns_sha256"] == sha256("".join(f"{role}\n{text}\n" for role, text in texts).encode()).hexdigest()
+
+
 def test_empty_table(spark):
     assert chat.format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0

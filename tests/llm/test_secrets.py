@@ -34,6 +34,20 @@ def test_spans_by_form_and_by_owner(make_docs):
     assert found[1]["n_copied"] == 2 and found[2]["n_live"] == 2
 
 
+def test_a_value_in_many_repositories_of_one_owner_is_an_example(make_docs):
+    value = "Wv5Kt3Rb9" * 4  # made up for the test
+    rows = lambda n: make_docs([(k, f"copied {value}", "en", "owner") for k in range(n)])
+    assert {r["n_live"] for r in secrets.scan_secrets(rows(secrets.MOST_REPOSITORIES)).collect()} == {1}
+    assert {(r["n_live"], len(r["spans"])) for r in secrets.scan_secrets(rows(secrets.MOST_REPOSITORIES + 1)).collect()} == {(0, 0)}
+
+
+def test_long_text_full_of_findings(make_docs):
+    # Keys made up for the test.
+    texts = [f"token={k:06d} " + ("Zq8Xy7Lm2Np4" * 3 + f"{k:06d} ") * (k % 2) + f"AKIA{k:020d} " for k in range(30_000)]
+    found = secrets.scan_secrets(make_docs([(1, "".join(texts), "en", "a")])).selectExpr("size(base) AS base", "size(spans) AS spans").first()
+    assert (found["base"], found["spans"]) == (60_000, 75_000)
+
+
 def test_odd_and_empty_tables(odd_docs, odd_rows, no_docs):
     assert secrets.scan_secrets(odd_docs).count() == len(odd_rows)
     assert secrets.scan_secrets(no_docs).count() == 0
