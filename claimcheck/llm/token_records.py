@@ -27,9 +27,10 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from array import array
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ from claimcheck.llm.words import slices
 from claimcheck.session import fresh_folder, join_path
 
 SHARD_BYTES = 32_000_000
-CACHED_UNITS = 400_000
+MOST_UNITS = 1_000_000
 _HEAD = struct.Struct("<QI")
 _BODY = struct.Struct("<qB")
 _NO_ID, _WIDE = 1, 2
@@ -75,13 +76,31 @@ def read_record(data: bytes | memoryview, offset: int = 0) -> tuple[int | None,
     return None if flags & _NO_ID else doc_id, ids, end + 5
 
 
+@dataclass(frozen=True)
+class Ragged:
+    """Rows of different ``sizes``, one after the other in ``flat``."""
+
+    flat: np.ndarray
+    sizes: np.ndarray
+
+    def followed_by(self, other: Ragged) -> Ragged:
+        return Ragged(np.concatenate([self.flat, other.flat]), np.concatenate([self.sizes, other.sizes]))
+
+    def take(self, rows: np.ndarray) -> Ragged:
+        starts, sizes = np.cumsum(self.sizes) - self.sizes, self.sizes[rows]
+        return Ragged(self.flat[np.arange(sizes.sum()) + np.repeat(starts[rows] - np.cumsum(sizes) + sizes, sizes)], sizes)
+
+    def split(self) -> list[np.ndarray]:
+        return np.split(self.flat, np.cumsum(self.sizes)[:-1]) if len(self.sizes) else []
+
+
 class UnitEncoder:
     """Encodes texts by their units, each distinct unit once; a unit starts at a space.
 
     The vocabulary's own splitting rule always starts a new piece at a space between two
     other characters, so a text's ids are those of its units in a row. Texts with a space
-    next to another one, or between other white space, are encoded whole. The ids of the
-    first ``CACHED_UNITS`` units are remembered between calls, as bytes, which take least room.
+    next to another one, or between other white space, are encoded whole. Units are
+    remembered between calls, in flat arrays; beyond ``MOST_UNITS``, the half met most often stays.
     """
 
     ODD = r"  |[\s\v\x{85}\p{Z}] [\s\v\x{85}\p{Z}]"
@@ -94,28 +113,39 @@ class UnitEncoder:
         self.tokenizer.encode_special_tokens = True
         self.wide = self.tokenizer.get_vocab_size() > 65536
         self.kind = np.dtype("u4" if self.wide else "u2")
-        self.known: dict[str, bytes] = {}
+        self.units = pa.array([], pa.large_string())
+        self.times = np.zeros(0, np.int32)
+        self.ids = Ragged(np.zeros(0, self.kind), np.zeros(0, np.int64))
 
-    def _encode_whole(self, texts: list[str]) -> Iterator[bytes]:
-        code = "I" if self.wide else "H"
+    def _encode_whole(self, texts: list[str]) -> Ragged:
+        flat, sizes = [np.zeros(0, self.kind)], [np.zeros(0, np.int64)]
         for at in range(0, len(texts), 10_000):
-            for got in self.tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False):
-                yield array(code, got.ids).tobytes()
-
-    def _encode_units(self, units: list[str]) -> list[bytes]:
-        found = [self.known.get(unit) for unit in units]
-        missing = [k for k, ids in enumerate(found) if ids is None]
-        for k, ids in zip(missing, self._encode_whole([units[k] for k in missing]), strict=True):
-            found[k] = ids
-            if len(self.known) < CACHED_UNITS:
-                self.known[units[k]] = ids
+            ids = [got.ids for got in self.tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            flat.append(np.fromiter(chain.from_iterable(ids), self.kind, sizes[-1].sum()))
+        return Ragged(np.concatenate(flat), np.concatenate(sizes))
+
+    def _encode_units(self, units: pa.Array) -> Ragged:
+        """The ids of distinct units, each with a space before it."""
+        place = pc.index_in(units, self.units)
+        new = units.filter(place.is_null())
+        place = pc.fill_null(place, -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        place[place < 0] = len(self.units) + np.arange(len(new))
+        self.ids = self.ids.followed_by(self._encode_whole([" " + unit for unit in new.to_pylist()]))
+        self.units = pa.concat_arrays([self.units, new])
+        self.times = np.append(self.times, np.zeros(len(new), np.int32))
+        self.times[place] += 1
+        found = self.ids.take(place)
+        if len(self.units) > MOST_UNITS:
+            often = np.sort(np.argsort(-self.times, kind="stable")[: MOST_UNITS // 2])
+            self.units, self.times, self.ids = self.units.take(pa.array(often)), self.times[often], self.ids.take(often)
         return found
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; a null has none."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         odd = pc.match_substring_regex(texts, self.ODD)
-        whole = (np.frombuffer(ids, self.kind) for ids in self._encode_whole(texts.filter(odd).to_pylist()))
+        whole = iter(self._encode_whole(texts.filter(odd).to_pylist()).split())
         plain = iter(self._encode_by_units(texts.filter(pc.invert(odd))))
         return [next(whole if is_odd else plain) for is_odd in odd.to_pylist()]
 
@@ -124,17 +154,13 @@ class UnitEncoder:
             return []
         lists = pc.split_pattern(texts, " ")
         ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-        coded = lists.flatten().dictionary_encode()
-        code = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64) * 2 + 1
-        code[np.concatenate([[0], ends[:-1]])] -= 1  # the first unit of a text has no space before it
-        used, code = np.unique(code, return_inverse=True)
-        names = coded.dictionary.to_pylist()
-        ids = self._encode_units([" " * (c & 1) + names[c >> 1] for c in used.tolist()])
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.kind.itemsize
-        flat, starts = np.frombuffer(b"".join(ids), self.kind), np.cumsum(sizes) - sizes
-        stops = np.cumsum(sizes[code])
-        places = np.arange(stops[-1]) + np.repeat(starts[code] - stops + sizes[code], sizes[code])
-        return np.split(flat[places], stops[ends[:-1] - 1])
+        starts, units = np.append(0, ends[:-1]), lists.flatten()
+        coded = units.dictionary_encode()
+        code = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        # The first unit of a text has no space before it.
+        code[starts] = len(coded.dictionary) + np.arange(len(starts))
+        ids = self._encode_units(coded.dictionary).followed_by(self._encode_whole(units.take(pa.array(starts)).to_pylist())).take(code)
+        return np.split(ids.flat, np.cumsum(ids.sizes)[ends[:-1] - 1])
 
 
 @lru_cache(maxsize=1)
