@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from claimcheck.llm.words import slices
 from claimcheck.session import fresh_folder, join_path
 
-SHARD_BYTES = 32_000_000
+SHARD_BYTES = 16_000_000
 MOST_UNITS = 1_000_000
 _HEAD = struct.Struct("<QI")
 _BODY = struct.Struct("<qB")
@@ -204,6 +204,9 @@ def scan_records(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker that encoded before gives back what it remembered.
+        task_encoder.cache_clear()
+        pa.default_memory_pool().release_unused()
         for batch in batches:
             for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content"), strict=True):
                 data, offset, before, rows = memoryview(content.as_buffer()), 0, 0, []
