@@ -1,124 +1,178 @@
 """Learned signals that complement the fixed rules.
 
-* ``predict_load_failure`` scores incoming (queued) loads before the suite runs, from
-  each tenant's history in the summary log and cheap facts about the load's lines.
-* ``flag_unusual_lines`` scores claim lines against their tenant's own history of paid
-  amounts per service code, to surface errors no fixed rule covers.
+* ``predict_load_failure`` forecasts, for loads still in the queue, which checks they will fail, from
+  past results and a look at a sample of each load's claims.
+* ``flag_unusual_lines`` finds claim lines whose amounts or codes don't fit their tenant's history, to
+  surface errors that no fixed rule covers.
 
-Both are plain grouped aggregates and joins; nothing is collected to the Spark driver.
+Both are grouped aggregates and joins; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimcheck import LOAD_KEYS
 from claimcheck.functions.amounts import parse_amount
+from claimcheck.operators import suite as suite_ops
+from claimcheck.operators.suite import Suite
 from claimcheck.plans import claims_suite as cs
 from claimcheck.sizing import broadcast_if_small
 from claimcheck.sources.queue import pending_loads
 from claimcheck.sources.tables import DataSet
+from claimcheck.staging import stage
 
-# Prior strength of the per-tenant failure rate (a Beta(1, 1) prior, i.e. Laplace smoothing).
-PRIOR_FAILS = 1.0
-PRIOR_PASSES = 1.0
+# Share of a load's claims that a forecast looks at: it has to be cheaper than the checks themselves.
+FORECAST_FRACTION = 0.1
 PREDICTED_FAIL_AT = 0.5
+# Past loads are told apart by error rates in steps of half a percent.
+RATE_STEPS = 200
 
-UNUSUAL_Z = 4.0
+# How far, in standard deviations, an amount or a ratio of amounts may lie from the usual one.
+UNUSUAL_Z = 4.5
 MIN_HISTORY = 30
+# Two codes are unusual together when chance alone would give at least so many lines with both ...
+EXPECTED_TOGETHER = 12
+# ... and at most this share of them is there.
+RARE_SHARE = 0.1
 
 
-def tenant_failure_history(summary_log: DataFrame) -> DataFrame:
-    """Per tenant: past loads and past loads with at least one failed rule."""
-    rule_rows = summary_log.where(F.col("ModelName") == cs.MODEL_NAME).where(F.col("ResultStatus").isNotNull())
-    per_load = rule_rows.groupBy(*LOAD_KEYS).agg(F.bool_or(F.col("ResultStatus") == "FAIL").alias("_failed"))
-    return per_load.groupBy("HealthPlan").agg(
-        F.count(F.lit(1)).alias("PastLoads"), F.count_if("_failed").alias("PastFailedLoads")
+def past_error_rates(summary_log: DataFrame) -> DataFrame:
+    """For each check and step of the error rate: past ``Loads``, their mean ``Rate`` and the ``FailShare`` that failed."""
+    rate = F.col("ErrorCount") / F.col("TotalCount")
+    return (
+        summary_log.where((F.col("ModelName") == cs.MODEL_NAME) & F.col("ResultStatus").isin("PASS", "FAIL") & (F.col("TotalCount") > 0))
+        .select("TestName", F.least(rate, F.lit(1.0)).alias("_rate"), (F.col("ResultStatus") == "FAIL").cast("double").alias("_failed"))
+        .groupBy("TestName", F.ceil(F.col("_rate") * RATE_STEPS).alias("_step"))
+        .agg(F.count(F.lit(1)).alias("Loads"), F.avg("_rate").alias("Rate"), F.avg("_failed").alias("FailShare"))
     )
 
 
-def predict_load_failure(spark: SparkSession, folder: str) -> DataFrame:
-    """For each pending load: its tenant's smoothed past failure rate blended with a quick
-    look at the load itself (share of lines missing both place of service and bill type,
-    and share with unreadable-status text), and a predicted verdict.
+def forecast(lines: DataFrame, loads: DataFrame, suite: Suite, summary_log: DataFrame, fraction: float = FORECAST_FRACTION) -> DataFrame:
+    """The probability that each of ``loads`` fails each check, from a sample of its claims in ``lines``.
 
-    Columns: HealthPlan, ProcessID, Lines, PastLoads, PastFailedLoads, TenantFailureRate,
-    QuickIssueShare, FailureProbability, PredictedFail.
+    Whole claims are sampled, so checks across the lines of a claim work too. Past loads say how common each
+    error rate is; each rate then counts by how well it explains the errors in the sample. A load without
+    lines gets the check's past share of failures. A check without past results is judged by the sample alone.
     """
-    ds = DataSet(spark, folder)
-    history = tenant_failure_history(ds.summary_log)
-    pending = pending_loads(ds.queue).select(*LOAD_KEYS)
-    lines = ds.claims.join(broadcast_if_small(pending), list(LOAD_KEYS), "left_semi")
-    known = [*cs.PAID_STATUSES, *cs.DENIED_STATUSES, *cs.REVERSED_STATUSES]
-    quick = lines.groupBy(*LOAD_KEYS).agg(
-        F.count(F.lit(1)).alias("Lines"),
-        F.count_if(F.col("PlaceofService").isNull() & F.col("BillType").isNull()).alias("_no_place"),
-        F.count_if(~F.coalesce(F.col("ClaimStatus").isin(known), F.lit(False))).alias("_odd_status"),
-    )
-    rate = (F.coalesce(F.col("PastFailedLoads"), F.lit(0)) + PRIOR_FAILS) / (
-        F.coalesce(F.col("PastLoads"), F.lit(0)) + PRIOR_FAILS + PRIOR_PASSES
+    loads = stage(loads.select(*LOAD_KEYS).distinct(), "loads-to-forecast")
+    chosen = F.pmod(F.xxhash64(*LOAD_KEYS, "ClaimNumber"), F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000))
+    sample = stage(lines.where(chosen).join(broadcast_if_small(loads), list(LOAD_KEYS), "left_semi"), "sampled-claims")
+    seen = suite_ops.evaluate(sample, suite).select(*LOAD_KEYS, "TestName", "TotalCount", "ErrorCount", "ResultStatus")
+    always = [r.test_name for r in (*suite.row_rules, *suite.gap_rules)]
+    wanted = loads.withColumn("TestName", F.explode(F.array(*map(F.lit, always)))).unionByName(seen.select(*LOAD_KEYS, "TestName")).distinct()
+    checks = wanted.join(seen, [*LOAD_KEYS, "TestName"], "left").fillna(0, ["TotalCount", "ErrorCount"])
+
+    errors, others = F.col("ErrorCount"), F.greatest(F.col("TotalCount") - F.col("ErrorCount"), F.lit(0))
+    rate = F.greatest(F.least(F.col("Rate"), F.lit(0.9999)), F.lit(0.0001))
+    each = Window.partitionBy(*LOAD_KEYS, "TestName")
+    fit = errors * F.log(rate) + others * F.log(1 - rate)
+    weighed = (
+        checks.join(F.broadcast(past_error_rates(summary_log)), "TestName", "left")
+        .withColumn("_fit", fit)
+        .withColumn("_weight", F.col("Loads") * F.exp(F.col("_fit") - F.max("_fit").over(each)))
     )
-    issue_share = F.when(
-        F.col("Lines") > 0, (F.col("_no_place") + F.col("_odd_status")).cast("double") / F.col("Lines")
-    ).otherwise(F.lit(0.0))
-    scored = (
-        pending.join(quick, list(LOAD_KEYS), "left")
-        .join(history, "HealthPlan", "left")
-        .select(
-            *LOAD_KEYS,
-            F.coalesce(F.col("Lines"), F.lit(0)).cast("long").alias("Lines"),
-            F.coalesce(F.col("PastLoads"), F.lit(0)).cast("long").alias("PastLoads"),
-            F.coalesce(F.col("PastFailedLoads"), F.lit(0)).cast("long").alias("PastFailedLoads"),
-            rate.cast("double").alias("TenantFailureRate"),
-            issue_share.alias("QuickIssueShare"),
+    by_sample = F.when(F.max("ResultStatus") == "FAIL", 1.0).otherwise(0.0)
+    return (
+        weighed.groupBy(*LOAD_KEYS, "TestName")
+        .agg(
+            F.max("TotalCount").alias("SampledLines"),
+            F.max("ErrorCount").alias("SampledErrors"),
+            F.coalesce(F.sum("Loads"), F.lit(0)).alias("PastLoads"),
+            F.coalesce(F.sum(F.col("_weight") * F.col("FailShare")) / F.sum("_weight"), by_sample).alias("FailureProbability"),
         )
+        .withColumn("PredictedFail", F.col("FailureProbability") >= PREDICTED_FAIL_AT)
     )
-    # A load whose quick checks already exceed a 5% threshold is very likely to fail.
-    quick_fail = F.least(F.col("QuickIssueShare") / F.lit(0.05), F.lit(1.0))
-    probability = F.greatest(F.col("TenantFailureRate"), quick_fail)
-    return scored.withColumn("FailureProbability", probability).withColumn(
-        "PredictedFail", F.col("FailureProbability") >= PREDICTED_FAIL_AT
+
+
+def predict_load_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """For each load in the queue and each check: how likely the load is to fail it.
+
+    Nearly every load fails some check, so a forecast for the load as a whole would say little."""
+    ds = DataSet(spark, folder)
+    suite = cs.claims_suite(ds.diagnosis_codes, ds.service_codes, ds.tenant_rules, lenient=True)
+    return forecast(ds.claims, pending_loads(ds.queue), suite, ds.summary_log)
+
+
+def _moments(value: Column, name: str) -> list[Column]:
+    return [F.count(value).alias(f"{name}N"), F.avg(value).alias(f"{name}Mean"), F.stddev_pop(value).alias(f"{name}Std")]
+
+
+def _z(value: str, min_history: int) -> Column:
+    usable = (F.col(f"{value}N") >= min_history) & (F.col(f"{value}Std") > 0)
+    return F.when(usable, (F.col(value) - F.col(f"{value}Mean")) / F.col(f"{value}Std"))
+
+
+def codes_rarely_together(lines: DataFrame) -> DataFrame:
+    """Pairs of ``ServiceKey`` and ``DiagnosisKey`` that a tenant uses together far less often than chance would."""
+    pairs = lines.dropna(subset=["ServiceKey", "DiagnosisKey"]).groupBy("HealthPlan", "ServiceKey", "DiagnosisKey")
+    pairs = stage(pairs.agg(F.count(F.lit(1)).alias("LinesWithBoth")), "code-pairs")
+    total = lambda *keys, name: pairs.groupBy("HealthPlan", *keys).agg(F.sum("LinesWithBoth").alias(name))
+    # Only codes on enough lines can be expected together often enough.
+    often = lambda key, name: total(key, name=name).where(F.col(name) >= EXPECTED_TOGETHER)
+    expected = F.col("_service") * F.col("_diagnosis") / F.col("_all")
+    return (
+        pairs.join(often("ServiceKey", "_service"), ["HealthPlan", "ServiceKey"])
+        .join(often("DiagnosisKey", "_diagnosis"), ["HealthPlan", "DiagnosisKey"])
+        .join(total(name="_all"), "HealthPlan")
+        .withColumn("ExpectedWithBoth", expected)
+        .where((expected >= EXPECTED_TOGETHER) & (F.col("LinesWithBoth") <= RARE_SHARE * expected))
+        .select("HealthPlan", "ServiceKey", "DiagnosisKey", "LinesWithBoth", "ExpectedWithBoth")
     )
 
 
-def flag_unusual_lines(spark: SparkSession, folder: str, z: float = UNUSUAL_Z, min_history: int = MIN_HISTORY) -> DataFrame:
-    """Claim lines whose paid amount is far from their tenant's usual amount for the same
-    service code (``|z| > z`` over at least ``min_history`` lines), or whose service code
-    and primary diagnosis pair was never seen elsewhere in the tenant's history.
+def unusual_lines(claims: DataFrame, z: float = UNUSUAL_Z, min_history: int = MIN_HISTORY) -> DataFrame:
+    """Lines of ``claims`` that don't fit their tenant's history, with the first ``Reason`` that applies.
+
+    * ``paid_share``: the paid amount is far from its usual share of the allowed amount;
+    * ``allowed_share``: likewise, the allowed of the submitted amount;
+    * ``paid_amount``: it is far from the usual one for the service;
+    * ``codes``: service and diagnosis are both common, but hardly ever found together.
 
-    Columns: NCH_RecordID, HealthPlan, ProcessID, ClaimNumber, ClaimLine, ServiceKey,
-    PaidAmount, MeanPaid, StdPaid, ZScore, PairLines, Reason.
+    Amounts are compared by their logarithms, without signs; a missing, unreadable or zero amount is not judged.
     """
-    lines = DataSet(spark, folder).claims
-    key = cs.service_code_key()
-    base = lines.select(
-        "NCH_RecordID",
-        *LOAD_KEYS,
-        "ClaimNumber",
-        "ClaimLine",
-        key.alias("ServiceKey"),
-        cs.diagnosis_key("PrimaryDiagCode").alias("_diag"),
-        parse_amount("ServicePaidAmount").cast("double").alias("PaidAmount"),
+    log = lambda c: F.when(c != 0, F.log(F.abs(c)))
+    paid, allowed, submitted = (F.col(c) for c in ("PaidAmount", "AllowedAmount", "SubmittedAmount"))
+    base = (
+        claims.withColumns(
+            {
+                "ServiceKey": cs.service_code_key(),
+                "DiagnosisKey": cs.diagnosis_key("PrimaryDiagCode"),
+                "PaidAmount": parse_amount("ServicePaidAmount", strict=False).cast("double"),
+                "AllowedAmount": parse_amount("AllowedAmount", strict=False).cast("double"),
+                "SubmittedAmount": parse_amount("SubmittedAmount", strict=False).cast("double"),
+            }
+        )
+        .withColumns({"_paid": log(paid), "_paid_share": log(paid) - log(allowed), "_allowed_share": log(allowed) - log(submitted)})
+        .select("NCH_RecordID", *LOAD_KEYS, "ClaimNumber", "ClaimLine", "ServiceKey", "DiagnosisKey", "PaidAmount", "AllowedAmount", "SubmittedAmount", "_paid", "_paid_share", "_allowed_share")
     )
-    stats = base.where(F.col("PaidAmount").isNotNull()).groupBy("HealthPlan", "ServiceKey").agg(
-        F.count(F.lit(1)).alias("_n"), F.avg("PaidAmount").alias("MeanPaid"), F.stddev_pop("PaidAmount").alias("StdPaid")
+    by_service = stage(base.groupBy("HealthPlan", "ServiceKey").agg(*_moments(F.col("_paid"), "_paid")), "usual-amounts")
+    by_tenant = stage(
+        base.groupBy("HealthPlan").agg(*_moments(F.col("_paid_share"), "_paid_share"), *_moments(F.col("_allowed_share"), "_allowed_share")), "usual-shares"
     )
-    pairs = base.groupBy("HealthPlan", "ServiceKey", "_diag").agg(F.count(F.lit(1)).alias("PairLines"))
-    scored = (
-        base.join(broadcast_if_small(stats), ["HealthPlan", "ServiceKey"], "left")
-        .join(pairs, ["HealthPlan", "ServiceKey", "_diag"], "left")
-        .withColumn(
-            "ZScore",
-            F.when(
-                (F.col("_n") >= min_history) & (F.col("StdPaid") > 0),
-                (F.col("PaidAmount") - F.col("MeanPaid")) / F.col("StdPaid"),
-            ),
-        )
+    rare = stage(codes_rarely_together(base), "rare-pairs")
+    far = lambda c: F.abs(F.col(c)) > z
+    reason = (
+        F.when(far("PaidShareZ"), "paid_share")
+        .when(far("AllowedShareZ"), "allowed_share")
+        .when(far("PaidZ"), "paid_amount")
+        .when(F.col("LinesWithBoth").isNotNull(), "codes")
     )
-    amount_odd = F.coalesce(F.abs(F.col("ZScore")) > z, F.lit(False))
-    pair_odd = (F.col("PairLines") == 1) & F.col("_diag").isNotNull() & F.col("ServiceKey").isNotNull() & (F.col("_n") >= min_history)
-    reason = F.when(amount_odd, "unusual_amount").when(pair_odd, "unseen_code_pair")
-    return scored.withColumn("Reason", reason).where(F.col("Reason").isNotNull()).select(
-        "NCH_RecordID", *LOAD_KEYS, "ClaimNumber", "ClaimLine", "ServiceKey", "PaidAmount", "MeanPaid", "StdPaid", "ZScore", "PairLines", "Reason"
+    return (
+        base.join(broadcast_if_small(by_tenant), "HealthPlan", "left")
+        .join(broadcast_if_small(by_service), ["HealthPlan", "ServiceKey"], "left")
+        .join(broadcast_if_small(rare), ["HealthPlan", "ServiceKey", "DiagnosisKey"], "left")
+        .withColumns({"PaidShareZ": _z("_paid_share", min_history), "AllowedShareZ": _z("_allowed_share", min_history), "PaidZ": _z("_paid", min_history)})
+        .withColumn("Reason", reason)
+        .where(F.col("Reason").isNotNull())
+        .select(
+            "NCH_RecordID", *LOAD_KEYS, "ClaimNumber", "ClaimLine", "ServiceKey", "DiagnosisKey", "PaidAmount", "AllowedAmount", "SubmittedAmount",
+            "PaidShareZ", "AllowedShareZ", "PaidZ", "LinesWithBoth", "ExpectedWithBoth", "Reason",
+        )
     )
+
+
+def flag_unusual_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusual lines among all claim lines."""
+    return unusual_lines(DataSet(spark, folder).claims)

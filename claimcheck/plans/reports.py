@@ -21,6 +21,7 @@ from claimcheck.plans.validation import shipped_suite, validate_loads
 from claimcheck.session import fresh_folder
 from claimcheck.sizing import broadcast_if_small
 from claimcheck.sources.tables import DataSet
+from claimcheck.staging import stage
 
 # Broadcast bound for per-load tables joined back to the lines.
 BROADCAST_MAX_LOADS = 1_000_000
@@ -31,8 +32,9 @@ SAMPLE_SEED = 20240101
 
 def per_load_join(lines: DataFrame, per_load: DataFrame) -> DataFrame:
     """Join a one-row-per-load table back to the lines: by broadcast when its counted
-    size allows, else a shuffle join that AQE's skew handling splits for very large loads."""
-    return lines.join(broadcast_if_small(per_load, BROADCAST_MAX_LOADS), list(LOAD_KEYS), "inner")
+    size allows, else a shuffle join that AQE's skew handling splits for very large loads.
+    The table is staged, so that counting it does not work it out twice."""
+    return lines.join(broadcast_if_small(stage(per_load, "per-load"), BROADCAST_MAX_LOADS), list(LOAD_KEYS), "inner")
 
 
 def flagged_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, tuple]:

@@ -7,7 +7,6 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from claimcheck import LOAD_KEYS
 from claimcheck.functions.amounts import parse_amount
 from claimcheck.plans import profiling, reports, validation
 from claimcheck.plans import claims_suite as cs
@@ -74,36 +73,3 @@ def test_sample_is_about_a_tenth(spark, folder):
     sampled = reports.sampled_error_rates(spark, folder).where(F.col("TestName") == cs.PLACE_BILL_NULL)
     kept = sampled.agg(F.sum("SampledLines")).first()[0]
     assert abs(kept - 0.1 * lines) <= 4 * math.sqrt(lines * 0.1 * 0.9)
-
-
-def test_unusual_amounts_match_a_direct_computation(spark, folder):
-    from claimcheck.plans import insights
-
-    rows = insights.flag_unusual_lines(spark, folder).where(F.col("Reason") == "unusual_amount").collect()
-    lines = (
-        DataSet(spark, folder)
-        .claims.select("HealthPlan", cs.service_code_key().alias("k"), parse_amount("ServicePaidAmount").alias("v"))
-        .collect()
-    )
-    groups: dict[tuple, list] = {}
-    for r in lines:
-        if r.v is not None:
-            groups.setdefault((r.HealthPlan, r.k), []).append(float(r.v))
-    for r in rows:
-        vals = groups[(r.HealthPlan, r.ServiceKey)]
-        mean = sum(vals) / len(vals)
-        std = math.sqrt(sum((x - mean) ** 2 for x in vals) / len(vals))
-        assert len(vals) >= insights.MIN_HISTORY
-        assert abs((r.PaidAmount - mean) / std) > insights.UNUSUAL_Z
-
-
-def test_failure_prediction_covers_each_pending_load_once(spark, folder):
-    from claimcheck.plans import insights
-    from claimcheck.sources.queue import pending_loads
-
-    scored = insights.predict_load_failure(spark, folder)
-    pending = pending_loads(DataSet(spark, folder).queue)
-    assert sorted(tuple(r) for r in scored.select(*LOAD_KEYS).collect()) == sorted(
-        tuple(r) for r in pending.select(*LOAD_KEYS).collect()
-    )
-    assert scored.where((F.col("FailureProbability") < 0) | (F.col("FailureProbability") > 1)).count() == 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from claimcheck.plans import audits, claims_tables, profiling, queue_run, reports, scans, validation
+from claimcheck.plans import audits, claims_tables, code_fixes, history, profiling, queue_run, reports, scans, validation
 from claimcheck.plans.reference import reference_sql
 from claimcheck.streaming import arrivals
 from tests.reference_check import differences
@@ -82,6 +82,9 @@ JOBS = {
     "codes_outside_validity": claims_tables.codes_outside_validity,
     "explain_failures": claims_tables.explain_failures,
     "services_paid_twice": claims_tables.services_paid_twice,
+    "claim_line_history": history.claim_line_history,
+    "service_month_completion": history.service_month_completion,
+    "suggest_code_fixes": code_fixes.suggest_code_fixes,
 }
 
 
