@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimcheck import LOAD_KEYS
+from claimcheck.operators import suite as suite_ops
 from claimcheck.plans import claims_suite as cs
 from claimcheck.plans import insights
 from claimcheck.sources.queue import pending_loads
 from claimcheck.sources.tables import DataSet
+from claimcheck.staging import stage
 
 
 @pytest.fixture(scope="module")
@@ -18,9 +20,9 @@ def tables(spark, data_dir):
 
 
 def test_forecast_beats_fixed_guesses_on_held_out_loads(tables):
-    results = tables.summary_log.where(F.col("ResultStatus").isin("PASS", "FAIL") & F.col("TestName").isin(list(cs.SHIPPED_RULE_NAMES)))
-    held_out = F.crc32(F.concat(*LOAD_KEYS)) % 2 == 0
     suite = cs.claims_suite(tables.diagnosis_codes, tables.service_codes, lenient=True)
+    results = stage(suite_ops.evaluate(tables.claims, suite).withColumn("ModelName", F.lit(cs.MODEL_NAME)), "results")
+    held_out = F.crc32(F.concat(*LOAD_KEYS)) % 2 == 0
     found = insights.forecast(tables.claims, results.where(held_out), suite, results.where(~held_out))
     truth = results.where(held_out).select(*LOAD_KEYS, "TestName", (F.col("ResultStatus") == "FAIL").alias("failed"))
     rows = found.join(truth, [*LOAD_KEYS, "TestName"]).select("TestName", "PredictedFail", "failed").collect()
