@@ -3,9 +3,10 @@
 A query is written for one load. There are two ways to run it for many:
 
 * **All loads in one query.** Where Spark can tie the query to a list of loads, it carries the load
-  keys through the query's grouping, windows and joins. The cost follows the lines, not the loads.
-* **Load by load.** Outer joins, ``EXISTS`` and subqueries over the lines can't be tied to such a
-  list. The lines are then stored by load once, and the query runs for each load on that load's
+  keys through the query's grouping, windows and joins. A subquery over the lines, as in ``EXISTS``, is
+  tied to the load of the lines around it. The cost follows the lines, not the loads.
+* **Load by load.** Some queries can't be tied to such a list, for example those that outer-join the lines to
+  another table's rows. The lines are then stored by load once, and the query runs for each load on that load's
   lines only: ``LOADS_PER_JOB`` loads in a job, ``JOBS`` jobs at a time. The cost grows with the
   number of loads, so this suits queue runs better than a whole history.
 
@@ -75,13 +76,15 @@ def count_all_loads(lines: DataFrame, rule: SqlCheck) -> DataFrame:
     Raises ``AnalysisException`` where Spark can't run the rule's query so."""
     with _views({MODEL_TOKEN: lines, **rule.tables}) as views:
         view = views[MODEL_TOKEN]
-        keys = ", ".join(f"_load.{k}" for k in LOAD_KEYS)
-        one_load = " AND ".join(f"{view}.{k} = _load.{k}" for k in LOAD_KEYS)
-        query = _query(rule, views, f"(SELECT * FROM {view} WHERE {one_load})")
+        load = {k: f"_load_{k}" for k in LOAD_KEYS}
+        named = ", ".join(f"{k} AS {name}" for k, name in load.items())
+        # The load's names are columns of the lines too, so a subquery finds them in the query right around it.
+        same = " AND ".join(f"{view}.{k} = {name}" for k, name in load.items())
+        query = _query(rule, views, f"(SELECT *, {named} FROM {view} WHERE {same})")
         return lines.sparkSession.sql(
-            f"SELECT {keys}, COUNT(*) AS _sql_errors\n"
-            f"FROM (SELECT DISTINCT {', '.join(LOAD_KEYS)} FROM {view}) AS _load, LATERAL (\n{query}\n) AS _errors\n"
-            f"GROUP BY {keys}"
+            f"SELECT {', '.join(f'_load.{name} AS {k}' for k, name in load.items())}, COUNT(*) AS _sql_errors\n"
+            f"FROM (SELECT DISTINCT {named} FROM {view}) AS _load, LATERAL (\n{query}\n) AS _errors\n"
+            f"GROUP BY {', '.join(f'_load.{name}' for name in load.values())}"
         )
 
 

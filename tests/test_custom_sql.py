@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from claimcheck.operators import custom_sql
 from claimcheck.operators.rules import SqlCheck
-from claimcheck.plans.configuration import sql_rules_with_subqueries
+from claimcheck.plans.configuration import WHOLE_LOAD_CHECKS, read_configuration, sql_rules_with_subqueries
 from claimcheck.plans.reference import reference_sql
+from claimcheck.sources import schemas
 from tests.reference_check import differences
 
 
@@ -25,6 +26,11 @@ def _counts(df):
         "WITH a AS (SELECT DISTINCT ClaimNumber FROM {{ model }}) SELECT 1 FROM a",
         "SELECT MAX(ClaimLine) FROM {{ model }}",
         "SELECT a.ClaimNumber, b.ClaimNumber FROM {{ model }} AS a JOIN {{ model }} AS b ON a.ClaimNumber = b.ClaimNumber",
+        "SELECT * FROM {{ model }} WHERE NCH_RecordID >= (SELECT AVG(NCH_RecordID) FROM {{ model }})",
+        "SELECT * FROM {{ model }} a WHERE NOT EXISTS (SELECT 1 FROM {{ model }} b WHERE b.ClaimNumber = a.ClaimNumber AND b.ClaimLine < a.ClaimLine)",
+        """SELECT * FROM {{ model }} a WHERE ClaimNumber IN (
+             SELECT ClaimNumber FROM {{ model }} b WHERE NCH_RecordID = (SELECT MAX(NCH_RecordID) FROM {{ model }}))""",
+        "SELECT 1 FROM {{ model }} a WHERE (SELECT COUNT(*) FROM {{ model }} b WHERE b.NCH_RecordID > a.NCH_RecordID) = 0",
     ],
 )
 def test_both_ways_agree(claims, sql):
@@ -42,18 +48,32 @@ def test_queries_over_a_whole_load_equal_each_load_alone(spark, claims, monkeypa
         SELECT a.* FROM {{ model }} a LEFT JOIN {{ known }} k ON k.Status = a.ClaimStatus
         WHERE k.Status IS NULL OR NOT EXISTS (SELECT 1 FROM {{ model }} b WHERE b.ClaimNumber = a.ClaimNumber AND b.ClaimLine <> a.ClaimLine)
            OR a.NCH_RecordID = (SELECT MAX(NCH_RecordID) FROM {{ model }})"""
-    rule = SqlCheck("Any", sql, 0, {"known": known})
+    missing = "SELECT k.Status FROM {{ known }} k LEFT JOIN {{ model }} a ON k.Status = a.ClaimStatus AND a.ClaimLine = '2' WHERE a.ClaimStatus IS NULL"
+    rule, untied = (SqlCheck("Any", query, 0, {"known": known}) for query in (sql, missing))
     with pytest.raises(AnalysisException):
-        custom_sql.count_all_loads(odd, rule)
-    found = _counts(custom_sql.sql_error_counts(odd, [rule])[0])
+        custom_sql.count_all_loads(odd, untied)
     known.createOrReplaceTempView("known_alone")
+    found = [(sql, _counts(custom_sql.count_all_loads(odd, rule)))]
+    found.append((sql, _counts(custom_sql.count_load_by_load(custom_sql.store_by_load(odd), rule))))
+    found.append((missing, _counts(custom_sql.sql_error_counts(odd, [untied])[0])))
     for plan, process in odd.select("HealthPlan", "ProcessID").distinct().collect():
         odd.where((F.col("HealthPlan") == plan) & (F.col("ProcessID") == process)).createOrReplaceTempView("alone")
-        alone = spark.sql(sql.replace("{{ model }}", "alone").replace("{{ known }}", "known_alone")).count()
-        assert found.get((plan, process), 0) == alone, (plan, process)
+        for query, counts in found:
+            alone = spark.sql(query.replace("{{ model }}", "alone").replace("{{ known }}", "known_alone")).count()
+            assert counts.get((plan, process), 0) == alone, (plan, process, query)
     assert custom_sql.count_load_by_load(custom_sql.store_by_load(odd.limit(0)), rule).count() == 0
 
 
+def test_whole_load_checks_need_no_query_for_each_load(spark, claims, monkeypatch):
+    def refuse(lines):
+        raise AssertionError("the lines were stored to run the query load by load")
+
+    monkeypatch.setattr(custom_sql, "store_by_load", refuse)
+    codes = spark.createDataFrame([], schemas.SERVICE_CODES)
+    rules = read_configuration(spark, WHOLE_LOAD_CHECKS, {"service_codes": codes}.get).suite.sql_rules
+    assert len(custom_sql.sql_error_counts(claims, rules)) == 3
+
+
 def test_faulty_queries_are_refused(claims):
     with pytest.raises(AnalysisException):
         custom_sql.sql_error_counts(claims, [SqlCheck("Any", "SELECT no_such_column FROM {{ model }}", 0)])
