@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from claimcheck import LOAD_KEYS
 from claimcheck.operators.rules import MODEL_TOKEN, SqlCheck
 from claimcheck.session import fresh_folder, join_path
+from claimcheck.sizing import tasks_for
 
 LOADS_PER_JOB = 16
 JOBS = 4
@@ -92,7 +93,7 @@ def store_by_load(lines: DataFrame) -> DataFrame:
     """``lines`` written by load and read back, with the column ``_part`` that tells a load's folder."""
     part = F.pmod(F.xxhash64(*LOAD_KEYS), F.lit(STORED_PARTS)).cast("int").alias("_part")
     # Ranges over whole rows cut a very large load across tasks.
-    stored = lines.select("*", part).repartitionByRange("_part", *LOAD_KEYS, F.xxhash64(*lines.columns))
+    stored = lines.select("*", part).repartitionByRange(tasks_for(lines), "_part", *LOAD_KEYS, F.xxhash64(*lines.columns))
     folder = fresh_folder(lines.sparkSession, "lines-by-load")
     stored.sortWithinPartitions("_part", *LOAD_KEYS).write.partitionBy("_part").parquet(folder)
     return lines.sparkSession.read.schema(stored.schema).parquet(folder)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimcheck import LOAD_KEYS
 from claimcheck.functions.amounts import parse_amount
 from claimcheck.session import fresh_folder
+from claimcheck.sizing import tasks_for
 from claimcheck.sources import lookups, queue
 from claimcheck.sources.schemas import CLAIM_LINES
 from claimcheck.sources.tables import DataSet, read_claims
@@ -52,9 +53,10 @@ def write_partitioned_by_load(lines: DataFrame, path: str, partitions: int | Non
 
     Lines are range-partitioned on (load, record id) first: sampling finds split
     points, so a load holding a large share of all lines is cut across many tasks
-    while small loads share tasks, and each task writes few files.
+    while small loads share tasks, and each task writes few files. By default, there are
+    as many tasks as the lines need.
     """
-    n = partitions or lines.sparkSession.sparkContext.defaultParallelism
+    n = partitions or tasks_for(lines)
     (
         lines.repartitionByRange(n, *LOAD_KEYS, "NCH_RecordID")
         .sortWithinPartitions(*LOAD_KEYS)
