@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from claimcheck import LOAD_KEYS
 from claimcheck.functions.text import loose_text, utc_date
 from claimcheck.plans import claims_suite as cs
 from claimcheck.plans.reports import per_load_join
-from claimcheck.sizing import broadcast_if_small
+from claimcheck.sizing import broadcast_if_small, tasks_for
 from claimcheck.sources.schemas import CLAIM_LINES
 from claimcheck.sources.tables import DataSet
 
@@ -67,6 +68,11 @@ def status_value_audit(spark: SparkSession, folder: str) -> DataFrame:
     return g.select("ClaimStatus", "Lines", exact.alias("ExactMatch"), loose.alias("LooseMatch"))
 
 
+def _grouped(lines: DataFrame, *keys: str) -> GroupedData:
+    """``lines`` grouped by keys that few lines share: as nearly every line is a group, tasks get a fixed number of lines."""
+    return lines.repartition(tasks_for(lines), *keys).groupBy(*keys)
+
+
 def cross_load_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Claim lines of a tenant (same claim number and line text) found in two or more loads."""
     lines = DataSet(spark, folder).claims
@@ -81,8 +87,7 @@ def cross_load_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows stored more than once with all columns identical, with their copy count."""
-    lines = DataSet(spark, folder).claims
-    g = lines.groupBy(*CLAIM_LINES.fieldNames()).agg(F.count(F.lit(1)).alias("Copies"))
+    g = _grouped(DataSet(spark, folder).claims, *CLAIM_LINES.fieldNames()).agg(F.count(F.lit(1)).alias("Copies"))
     return g.where(F.col("Copies") > 1).select(*LOAD_KEYS, "NCH_RecordID", "ClaimNumber", "ClaimLine", "Copies")
 
 
