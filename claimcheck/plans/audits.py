@@ -75,8 +75,8 @@ def _grouped(lines: DataFrame, *keys: str) -> GroupedData:
 
 def cross_load_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Claim lines of a tenant (same claim number and line text) found in two or more loads."""
-    lines = DataSet(spark, folder).claims
-    g = lines.groupBy("HealthPlan", "ClaimNumber", "ClaimLine").agg(
+    lines = DataSet(spark, folder).claims.select("HealthPlan", "ClaimNumber", "ClaimLine", "ProcessID", "LoadedAt")
+    g = _grouped(lines, "HealthPlan", "ClaimNumber", "ClaimLine").agg(
         F.countDistinct("ProcessID").alias("Loads"),
         F.count(F.lit(1)).alias("Lines"),
         F.min("LoadedAt").alias("FirstLoadedAt"),

@@ -9,7 +9,7 @@ from claimcheck.plans import audits, scans
 from claimcheck.sources.tables import DataSet
 
 
-@pytest.mark.parametrize("job", [audits.exact_duplicate_rows])
+@pytest.mark.parametrize("job", [audits.exact_duplicate_rows, audits.cross_load_repeated_lines])
 def test_grouped_lines_get_more_tasks_when_there_are_more(spark, data_dir, monkeypatch, job):
     folder = f"{data_dir}/sf0.001"
     monkeypatch.setattr(sizing, "TASK_ROWS", 50)
