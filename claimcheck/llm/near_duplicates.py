@@ -13,10 +13,10 @@ weighted Jaccard similarity (sum of lesser weights over sum of greater ones) is
    whose samples agree often enough are verified on the full texts.
 4. Buckets whose texts are not all joined by then keep all of them, the joined ones too: a text may be
    like one of these only. Every two texts not joined yet are compared in full, in blocks of
-   ``BLOCK_BYTES``. A bucket of more than ``MOST_BLOCKS`` blocks is first split by ``FINER``
-   further samples, in ``SPLITS`` independent ways that differ from bucket to bucket, and its
-   parts go through steps 3 and 4. A pair just similar enough stays together in a way with a
-   probability of 0.4, but it shares eight buckets on average, so few such pairs are lost.
+   ``BLOCK_BYTES``. Texts in buckets of more than ``MOST_BLOCKS`` blocks first get new buckets: their
+   rarest shingles, up to a weight that near copies can't lack. Two near copies always share
+   one of these, so nothing is lost, and steps 3 and 4 compare far fewer texts. A bucket that is
+   still large is compared in full, block by block.
 5. Classes are the connected components of the verified links.
 
 Words are compared in lower case without punctuation around them; a text of fewer words than a
@@ -28,7 +28,6 @@ when no row in it has one. Extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -49,9 +48,6 @@ SAMPLES, BAND = 48, 3
 #: Pairs whose samples agree less often are far below ``SIMILARITY``: over four standard deviations.
 LEAST_AGREEMENT = 0.55
 BLOCK_BYTES, MOST_BLOCKS = 1_000_000, 8
-FINER, SPLITS = 4, 3
-#: After so many splits in a row, buckets of any size are compared in full.
-MOST_LEVELS = 12
 #: What a text counts for in a block besides its bytes.
 TEXT_BYTES = 1_000
 #: Blocks are dealt to tasks in groups of about so many bytes.
@@ -59,6 +55,7 @@ GROUP_BYTES = 4_000_000
 #: Fewer pairs are not worth a task of their own.
 TASK_PAIRS = 500
 FREQUENCY_BITS = 18
+SHINGLE_BITS = 20
 PUNCTUATION = ".,;:!?\"'`()[]{}<>|*#$%&-_/\\"
 _SLICE = 2_000_000
 
@@ -150,6 +147,39 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return 1 + np.log((docs.count() + 1) / (frequency + 1))
 
 
+def rarest_shingles(docs: DataFrame, idf: np.ndarray) -> DataFrame:
+    """``doc`` and ``bucket`` (a shingle's hash) for the rarest shingles of each row of ``docs`` (``doc``, ``text``).
+
+    Shingles have one order for all texts, rare ones first. Near copies have at least ``SIMILARITY`` of
+    each one's weight in common, so their first common shingle comes before more than the rest of the weight has passed.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(2**SHINGLE_BITS, np.int64)
+        for part in slices(batches, most=_SLICE):
+            _, shingle, _ = weighted_shingles(part.column("text"), idf)
+            found += np.bincount((shingle >> np.uint64(64 - SHINGLE_BITS)).astype(np.int64), minlength=len(found))
+        used = np.flatnonzero(found)
+        yield pa.record_batch({"place": used, "texts": found[used]})
+
+    counts = docs.select("text").mapInArrow(count, "place long, texts long").groupBy("place").agg(F.sum("texts").alias("texts")).toPandas()
+    frequency = np.zeros(2**SHINGLE_BITS, np.int64)
+    frequency[counts["place"]] = counts["texts"]
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, most=_SLICE):
+            row, shingle, weight = weighted_shingles(part.column("text"), idf)
+            order = np.lexsort((shingle, frequency[shingle >> np.uint64(64 - SHINGLE_BITS)], row))
+            row, shingle, weight = row[order], shingle[order], weight[order]
+            total = np.bincount(row, weight, part.num_rows)
+            before = np.cumsum(weight) - weight - (np.cumsum(total) - total)[row]
+            # The small addition makes up for rounding.
+            rare = before <= (1 - SIMILARITY) * total[row] + 1e-6
+            yield pa.record_batch([part.column("doc").take(pa.array(row[rare])), pa.array(shingle[rare].view(np.int64))], ["doc", "bucket"])
+
+    return docs.select("doc", "text").mapInArrow(pick, f"doc {docs.schema['doc'].dataType.simpleString()}, bucket long")
+
+
 def draw_samples(docs: DataFrame, idf: np.ndarray) -> DataFrame:
     """``doc``, its ``samples`` and the ``bytes`` of its text for each row of ``docs`` (``doc``, ``text``)."""
 
@@ -265,7 +295,7 @@ def near_classes(docs: DataFrame) -> DataFrame:
     bands = [F.xxhash64(F.lit(k), *(F.get("samples", F.lit(k + j)) for j in range(BAND))) for k in range(0, SAMPLES, BAND)]
     buckets = samples.select("doc", "bytes", F.explode(F.array(*bands)).alias("bucket"))
     classes = None
-    for level in count():
+    for rarest in (False, True):
         shared = buckets.groupBy("bucket").agg(F.min("doc").alias("least"), F.max("doc").alias("most"), F.sum(F.col("bytes") + TEXT_BYTES).alias("size")).where("least < most")
         members = stage(buckets.join(shared.drop("most"), "bucket"), "bucket-members")
         pairs = stage(members.where("doc > least").select(F.col("doc").alias("a"), F.col("least").alias("b")).distinct(), "bucket-pairs")
@@ -275,14 +305,15 @@ def near_classes(docs: DataFrame) -> DataFrame:
         apart = members.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("bucket")
         members = members.join(apart, "bucket", "left_semi").withColumn("blocks", F.ceil(F.col("size") / BLOCK_BYTES))
         members = stage(members.select("bucket", "doc", "bytes", "component", "blocks"), "members-apart")
-        whole = F.col("blocks") <= MOST_BLOCKS if level < MOST_LEVELS else F.lit(True)
+        whole = F.lit(True) if rarest else F.col("blocks") <= MOST_BLOCKS
         classes = _joined(classes, _compared_in_full(members.where(whole), docs, idf))
         large = members.where(~whole)
-        if large.isEmpty():
-            return classes
-        finer = lambda way: (F.get("samples", F.pmod(F.xxhash64("bucket", F.lit(way), F.lit(k)), F.lit(SAMPLES)).cast("int")) for k in range(FINER))
-        parts = F.array(*(F.xxhash64("bucket", F.lit(way), *finer(way)) for way in range(SPLITS)))
-        buckets = large.select("doc", "bucket").join(samples, "doc").select("doc", "bytes", F.explode(parts).alias("bucket"))
+        if rarest or large.isEmpty():
+            break
+        texts = stage(docs.join(broadcast_if_small(large.select("doc").distinct()), "doc", "left_semi"), "texts-apart")
+        sizes = texts.select("doc", F.octet_length("text").cast("long").alias("bytes"))
+        buckets = stage(rarest_shingles(texts, idf), "rarest-shingles").join(sizes, "doc").select("doc", "bytes", "bucket")
+    return classes
 
 
 def _joined(classes: DataFrame | None, links: DataFrame) -> DataFrame:

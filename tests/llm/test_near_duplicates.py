@@ -131,5 +131,24 @@ def test_large_buckets_are_split_with_few_losses(spark, make_docs, monkeypatch):
     monkeypatch.setattr(near, "BLOCK_BYTES", 100_000)
     monkeypatch.setattr(near, "MOST_BLOCKS", 4)
     texts = template_family(random.Random(14))
-    expected, found = classes_by_brute_force(spark, texts), classes_of(make_docs, texts)
-    assert sum(a != b for a, b in zip(expected, found, strict=True)) <= 0.01 * len(texts)
+    assert classes_of(make_docs, texts) == classes_by_brute_force(spark, texts)
+
+
+def test_near_copies_share_one_of_their_rarest_shingles(spark):
+    texts = template_family(random.Random(15))[:150]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    idf = near.inverse_frequencies(docs)
+    rarest = defaultdict(set)
+    for r in near.rarest_shingles(docs, idf).collect():
+        rarest[r["doc"]].add(r["bucket"])
+    sets = near.weighted_shingles(pa.array(texts), idf)
+    weights = [dict(zip(sets[1][sets[0] == k], sets[2][sets[0] == k], strict=True)) for k in range(len(texts))]
+    near_pairs = 0
+    for a in range(len(texts)):
+        assert len(rarest[a]) < 0.5 * len(weights[a])
+        for b in range(a):
+            common = sum(min(w, weights[b].get(s, 0)) for s, w in weights[a].items())
+            if common >= near.SIMILARITY * (sum(weights[a].values()) + sum(weights[b].values()) - common):
+                near_pairs += 1
+                assert rarest[a] & rarest[b]
+    assert near_pairs > 10
