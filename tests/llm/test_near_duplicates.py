@@ -152,3 +152,13 @@ def test_near_copies_share_one_of_their_rarest_shingles(spark):
                 near_pairs += 1
                 assert rarest[a] & rarest[b]
     assert near_pairs > 10
+
+
+def test_kept_documents_do_not_depend_on_bucket_limits(make_docs, monkeypatch):
+    texts = template_family(random.Random(16))[:400]
+    docs = make_docs([(k, text, "en", "s") for k, text in enumerate(texts)])
+    kept = lambda: {r["doc_id"] for r in near.drop_near_duplicates(docs).select("doc_id").collect()}
+    whole = kept()
+    monkeypatch.setattr(near, "BLOCK_BYTES", 50_000)
+    monkeypatch.setattr(near, "MOST_BLOCKS", 2)
+    assert kept() == whole
