@@ -174,6 +174,7 @@ def process_loads(
     stop_hook: Callable[[str], None] | None = None,
     strict: bool = False,
     run: str | None = None,
+    complete: bool = True,
 ) -> RunResult:
     """Profile and validate the listed loads, update the log store, and return one
     status row per load (``HealthPlan, ProcessID, ProfilingStatus, ValidationStatus``)
@@ -182,12 +183,13 @@ def process_loads(
     ``stop_hook`` is called with each step name after that step's write; raising
     ``StopRequested`` from it interrupts the run at that point. With ``strict``, a rule that
     could not read its values raises ``UnreadableValues`` before anything is written.
-    ``run`` is the ID of a run that has claimed the loads; by default a new one.
+    ``run`` is the ID of a run that has claimed the loads; by default a new one. Without
+    ``complete``, the results are written but stay invisible until the caller completes the run or its loads.
     """
     started = _now()
     pending = stage(loads.select(*LOAD_KEYS).distinct(), "pending")
     pending_count = pending.count()
-    return _process(inputs, store, pending, pending_count, started, log_run, deactivate, stop_hook, strict, run)
+    return _process(inputs, store, pending, pending_count, started, log_run, deactivate, stop_hook, strict, run, complete)
 
 
 def process_listed_loads(
@@ -218,6 +220,7 @@ def _process(
     stop_hook: Callable[[str], None] | None,
     strict: bool,
     run: str | None = None,
+    complete: bool = True,
 ) -> RunResult:
     suite = inputs.suite()
     if pending_count == 0:
@@ -272,8 +275,9 @@ def _process(
     if deactivate:
         store.deactivate(run, pending)
     _step(stop_hook, "queue")
-    store.complete(run)
-    _step(stop_hook, "complete")
+    if complete:
+        store.complete(run)
+        _step(stop_hook, "complete")
     return RunResult(statuses, verdicts)
 
 
@@ -304,17 +308,34 @@ def run_pending(
             return reduce(DataFrame.unionByName, done)
 
 
-def drain_queue(inputs: RunInputs, store: LogStore) -> list[tuple]:
+def drain_queue(inputs: RunInputs, store: LogStore, stop_hook: Callable[[str], None] | None = None) -> list[tuple]:
     """Process pending loads one per round, in order of each load's smallest active ID,
     until no entry is active. Returns ``(step, HealthPlan, ProcessID, ProfilingStatus,
-    ValidationStatus)`` per round."""
+    ValidationStatus)`` per round.
+
+    The lines of all waiting loads are checked together before their rounds, so that they are read once and
+    not once a load. A round then logs the results of one load and deactivates its entries. After a
+    stop, the loads of finished rounds are done and all others pending. Entries that become active
+    meanwhile have their rounds after the waiting ones; loads that another runner has are left to it.
+    ``stop_hook`` is called with ``"round"`` after each round, too.
+    """
     done = []
     while True:
-        head = store.queue().where(F.col("IsActive") == 1).orderBy("ID").select(*LOAD_KEYS).limit(1).collect()
-        if not head:
+        run = store.begin()
+        loads = store.claim_pending(run)
+        if loads.isEmpty():
             return done
-        status = process_listed_loads(inputs, store, [tuple(head[0])]).statuses.first()
-        done.append((len(done) + 1, status["HealthPlan"], status["ProcessID"], status["ProfilingStatus"], status["ValidationStatus"]))
+        try:
+            statuses = process_loads(inputs, store, loads, stop_hook=stop_hook, run=run, complete=False).statuses
+            waiting = pending_loads(store.queue()).join(statuses, list(LOAD_KEYS)).orderBy("FirstID")
+            number = -1
+            for load in waiting.select(*LOAD_KEYS, "ProfilingStatus", "ValidationStatus").collect():
+                number = store.complete_load(run, (load["HealthPlan"], load["ProcessID"]), number + 1)
+                done.append((len(done) + 1, *load))
+                _step(stop_hook, "round")
+        finally:
+            store.release(run)
+        store.fold()
 
 
 def seeded_store(spark: SparkSession, folder: str) -> LogStore:

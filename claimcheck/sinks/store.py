@@ -6,6 +6,9 @@ One record in the store's journal, written last, makes all of them visible at on
 that stops at any point, also inside a write, leaves no trace in the tables that readers
 see: its loads stay pending and another run does them again.
 
+A run may also make its loads visible one by one (``complete_load``), each with a record of its own that
+counts as a run. All of them share the run's folders; readers take from these the loads that have a record.
+
 Readers put the runs together:
 
 * ``summary_log``: per log key, the rows of the latest run that has the key;
@@ -30,6 +33,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -51,6 +56,7 @@ IMPORTED_LEVEL = 4
 LEASE_SECONDS = 12 * 3600
 
 _LOAD = T.StructType([schemas.SUMMARY_LOG[k] for k in LOAD_KEYS])
+_RUN_ID, _RUN_NUMBER = T.StructField("RunID", T.StringType()), T.StructField("RunNumber", T.LongType())
 _STATE = T.StructType([*_LOAD, T.StructField("Lines", T.LongType()), *(T.StructField(c, T.LongType()) for c in ("LinesLow", "LinesHigh", "Rules"))])
 _VALUES = T.StructType([*_LOAD, T.StructField("ColumnName", T.StringType()), T.StructField("Value", T.StringType()), T.StructField("Lines", T.LongType())])
 _TABLES = {
@@ -124,6 +130,18 @@ class LogStore:
         self.journal.add(decide)
         self.fold()
 
+    def complete_load(self, run: str, load: tuple[str, str], since: int = 0) -> int:
+        """Make visible what the run has written about one load, and nothing else; returns the number of its record.
+
+        The lease is checked in the records from number ``since`` on."""
+
+        def decide(records: list[dict]) -> dict:
+            if any(run in r.get("freed", []) for r in records[since:]):
+                raise LoadsTaken(f"{run} went on after its lease; another run has its loads")
+            return {**self._completion(run, 0), "run": self.begin(), "part_of": run, "load": list(load)}
+
+        return self.journal.add(decide)["number"]
+
     def _completion(self, run: str, level: int) -> dict:
         return {"kind": "complete", "run": run, "level": level, "tables": self._written.get(run, [])}
 
@@ -209,13 +227,26 @@ class LogStore:
 
     def _rows(self, name: str, runs: dict[str, dict]) -> DataFrame:
         """The rows that ``runs`` wrote, with their ``RunNumber``; only these runs' folders are opened."""
-        paths = [join_path(self.path(name), f"RunID={run}") for run, r in runs.items() if name in r["tables"]]
-        if not paths:
-            return self.spark.createDataFrame([], T.StructType([*_TABLES[name].fields, T.StructField("RunNumber", T.LongType())]))
-        schema = T.StructType([*_TABLES[name].fields, T.StructField("RunID", T.StringType())])
-        numbers = F.create_map(*chain.from_iterable((F.lit(run), F.lit(r["number"]).cast("long")) for run, r in runs.items()))
-        rows = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths)
-        return rows.withColumn("RunNumber", numbers[F.col("RunID")]).drop("RunID")
+        runs = {run: r for run, r in runs.items() if name in r["tables"]}
+        whole = {run: r["number"] for run, r in runs.items() if "load" not in r}
+        loads = [(r["part_of"], *r["load"], r["number"]) for r in runs.values() if "load" in r]
+        found = []
+        if whole:
+            numbers = F.create_map(*chain.from_iterable((F.lit(run), F.lit(number).cast("long")) for run, number in whole.items()))
+            found.append(self._written_by(name, whole).withColumn("RunNumber", numbers[F.col("RunID")]))
+        if loads:
+            numbers = self.spark.createDataFrame(loads, T.StructType([_RUN_ID, *_LOAD, _RUN_NUMBER]))
+            found.append(self._written_by(name, {run for run, *_ in loads}).join(F.broadcast(numbers), ["RunID", *LOAD_KEYS]))
+        columns = [*_TABLES[name].fieldNames(), "RunNumber"]
+        if not found:
+            return self.spark.createDataFrame([], T.StructType([*_TABLES[name].fields, _RUN_NUMBER]))
+        return reduce(DataFrame.unionByName, (rows.select(*columns) for rows in found))
+
+    def _written_by(self, name: str, runs: Iterable[str]) -> DataFrame:
+        """All rows in the folders of ``runs``, with their ``RunID``."""
+        paths = [join_path(self.path(name), f"RunID={run}") for run in runs]
+        schema = T.StructType([*_TABLES[name].fields, _RUN_ID])
+        return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths)
 
     def _latest(self, name: str, key: tuple[str, ...], runs: dict[str, dict]) -> DataFrame:
         """Per key, the rows of the latest run that has it."""

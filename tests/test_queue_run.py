@@ -148,6 +148,49 @@ def test_drain_processes_one_load_per_round_in_queue_order(spark, diagnosis_code
     assert store.run_log().count() == 2
 
 
+def _waiting_store(spark, loads):
+    """A store with empty logs and one active queue entry for each load, the last load first."""
+    queue = [(len(loads) - k, *load, 1) for k, load in enumerate(loads)]
+    empty = [_empty(spark, s) for s in (schemas.SUMMARY_LOG, schemas.FAILURE_DETAIL, schemas.RUN_LOG)]
+    return LogStore.create(spark, fresh_folder(spark, "test_store"), *empty, spark.createDataFrame(queue, schemas.BATCH_QUEUE))
+
+
+def test_drain_leaves_the_tables_of_a_run_over_all_loads(spark, diagnosis_codes, service_codes, tenant_rules):
+    claims = spark.createDataFrame(fixture_rows(), schemas.CLAIM_LINES)
+    inputs = queue_run.RunInputs(claims, diagnosis_codes, service_codes, tenant_rules)
+    loads = sorted({(r["HealthPlan"], r["ProcessID"]) for r in claims.select("HealthPlan", "ProcessID").collect()})
+    drained, whole = _waiting_store(spark, loads), _waiting_store(spark, loads)
+    stops = []
+
+    def stop(step):
+        stops.append(step)
+        if stops.count("round") == 2:
+            raise queue_run.StopRequested(step)
+
+    with pytest.raises(queue_run.StopRequested):
+        queue_run.drain_queue(inputs, drained, stop_hook=stop)
+    done = drained.queue().where("IsActive = 0").select("HealthPlan", "ProcessID").collect()
+    assert sorted(map(tuple, done)) == loads[-2:]
+    assert {tuple(r) for r in drained.summary_log().select("HealthPlan", "ProcessID").collect()} == set(loads[-2:])
+    rounds = queue_run.drain_queue(inputs, drained)
+    assert [r[1:3] for r in rounds] == loads[-3::-1]
+    queue_run.run_pending(inputs, whole)
+    for table in ("summary_log", "failure_detail", "queue"):
+        assert sorted(getattr(drained, table)().collect(), key=str) == sorted(getattr(whole, table)().collect(), key=str)
+
+
+def test_drain_reads_the_lines_once_for_all_waiting_loads(spark, monkeypatch, diagnosis_codes, service_codes, tenant_rules):
+    loads = [("PlanA", f"P{k}") for k in range(1, 41)]
+    inputs = queue_run.RunInputs(spark.createDataFrame(fixture_rows(), schemas.CLAIM_LINES), diagnosis_codes, service_codes, tenant_rules)
+    store, reads = _waiting_store(spark, loads), []
+    lines_of = queue_run.lines_of
+    monkeypatch.setattr(queue_run, "lines_of", lambda *args: reads.append(1) or lines_of(*args))
+    rounds = queue_run.drain_queue(inputs, store)
+    assert [r[:3] for r in rounds] == [(k + 1, *load) for k, load in enumerate(reversed(loads))]
+    assert len(reads) == 1
+    assert store.queue().where("IsActive = 1").isEmpty() and store.run_log().count() == 40
+
+
 def test_run_times_are_whole_seconds(spark):
     now = queue_run._now()
     assert now.microsecond == 0 and now.tzinfo == dt.timezone.utc
