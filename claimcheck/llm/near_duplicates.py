@@ -16,7 +16,8 @@ weighted Jaccard similarity (sum of lesser weights over sum of greater ones) is
    ``BLOCK_BYTES``. Texts in buckets of more than ``MOST_BLOCKS`` blocks first get new buckets: their
    rarest shingles, up to a weight that near copies can't lack. Two near copies always share
    one of these, so nothing is lost, and steps 3 and 4 compare far fewer texts. A bucket that is
-   still large is compared in full, block by block.
+   still large is compared in full, block by block. All this only finds near copies that share a band, as in
+   the buckets themselves, so the classes don't depend on how large a bucket is.
 5. Classes are the connected components of the verified links.
 
 Words are compared in lower case without punctuation around them; a text of fewer words than a
@@ -209,6 +210,11 @@ def similarities(pairs: DataFrame, idf: np.ndarray) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}, similarity double")
 
 
+def _bands(samples: Column) -> Column:
+    """The keys of the buckets that a text with these samples is in."""
+    return F.array(*(F.xxhash64(F.lit(k), *(F.get(samples, F.lit(k + j)) for j in range(BAND))) for k in range(0, SAMPLES, BAND)))
+
+
 def _agreement(a: Column, b: Column) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / SAMPLES
 
@@ -219,11 +225,12 @@ def _in_fewer_tasks(df: DataFrame, pairs: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, samples: DataFrame, docs: DataFrame, idf: np.ndarray) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose texts are near copies."""
+    """Those of ``pairs`` (``a``, ``b``) whose texts are near copies and share a band."""
     side = lambda df, column, name: df.select(F.col("doc").alias(name), F.col(column).alias(f"{column}_{name}"))
     n = pairs.count()
     pairs = pairs.join(side(samples, "samples", "a"), "a").join(side(samples, "samples", "b"), "b")
-    pairs = pairs.where(_agreement(F.col("samples_a"), F.col("samples_b")) >= LEAST_AGREEMENT).select("a", "b")
+    a, b = F.col("samples_a"), F.col("samples_b")
+    pairs = pairs.where((_agreement(a, b) >= LEAST_AGREEMENT) & F.arrays_overlap(_bands(a), _bands(b))).select("a", "b")
     pairs = stage(_in_fewer_tasks(pairs, n), "near-pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     texts = stage(docs.join(broadcast_if_small(involved), "doc", "left_semi"), "near-texts")
@@ -231,9 +238,10 @@ def _verified(pairs: DataFrame, samples: DataFrame, docs: DataFrame, idf: np.nda
     return stage(similarities(_in_fewer_tasks(pairs, n), idf).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "near-links")
 
 
-def _links_in_buckets(bucket: np.ndarray, block: np.ndarray, component: np.ndarray, texts: pa.Array, idf: np.ndarray) -> list[tuple[int, int]]:
+def _links_in_buckets(bucket: np.ndarray, block: np.ndarray, component: np.ndarray, bands: np.ndarray, texts: pa.Array, idf: np.ndarray) -> list[tuple[int, int]]:
     """Links (as row numbers) that join all near copies within each bucket; rows are in the order of ``bucket``.
 
+    Only texts that have one of their ``bands`` (a row of keys each) in common are linked.
     Where a bucket has two blocks, only texts of different ones are compared. Texts that are
     in one component, from the start or by a link found here, need no link.
     """
@@ -251,6 +259,7 @@ def _links_in_buckets(bucket: np.ndarray, block: np.ndarray, component: np.ndarr
         starts = first[start:end] - first[start]
         for k in np.flatnonzero(joined != sizes.argmax()):
             wanted = (joined != joined[k]) & ((side != side[k]) | (not two_blocks))
+            wanted[wanted] = (bands[start:end][wanted] == bands[start + k]).any(1)
             if not wanted.any():
                 continue
             mine = slice(first[start + k], first[start + k + 1])
@@ -264,13 +273,14 @@ def _links_in_buckets(bucket: np.ndarray, block: np.ndarray, component: np.ndarr
     return links
 
 
-def _compared_in_full(members: DataFrame, docs: DataFrame, idf: np.ndarray) -> DataFrame:
+def _compared_in_full(members: DataFrame, samples: DataFrame, docs: DataFrame, idf: np.ndarray) -> DataFrame:
     """Links ``a``, ``b`` that join all near copies in each bucket of ``members`` (``bucket``, ``doc``, ``component``, ``blocks``)."""
     mine = F.pmod(F.xxhash64("doc", F.lit(7)), F.col("blocks")).cast("int")
     members = members.withColumn("block", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
     bucket = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
-    texts = docs.join(broadcast_if_small(members.select("doc").distinct()), "doc", "left_semi")
-    texts = stage(texts.withColumn("bytes", F.octet_length("text")), "bucket-texts")
+    involved = broadcast_if_small(members.select("doc").distinct())
+    texts = stage(docs.join(involved, "doc", "left_semi").withColumn("bytes", F.octet_length("text")), "bucket-texts")
+    bands = samples.join(involved, "doc", "left_semi").select("doc", _bands(F.col("samples")).alias("bands"))
     members = stage(members.select("doc", "component", "block", bucket.alias("bucket")), "bucket-blocks")
     in_all = members.join(texts.select("doc", "bytes"), "doc").agg(F.sum("bytes")).first()[0] or 0
     group = F.pmod(F.xxhash64("bucket", F.lit(8)), F.lit(in_all // GROUP_BYTES + 1))
@@ -279,12 +289,14 @@ def _compared_in_full(members: DataFrame, docs: DataFrame, idf: np.ndarray) -> D
         table = table.sort_by("bucket").combine_chunks()
         component = pd.factorize(table["component"].to_pandas())[0]
         bucket = pd.factorize(table["bucket"].to_numpy())[0]
-        links = _links_in_buckets(bucket, table["block"].to_numpy(), component, table["text"].combine_chunks(), idf)
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        links = _links_in_buckets(bucket, table["block"].to_numpy(), component, bands, table["text"].combine_chunks(), idf)
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table([table["doc"].take(pa.array(a)), table["doc"].take(pa.array(b))], ["a", "b"])
 
     kind = docs.schema["doc"].dataType.simpleString()
-    rows = members.join(texts.drop("bytes"), "doc").select(group.alias("group"), "bucket", "block", "component", "doc", "text")
+    rows = members.join(bands, "doc").join(texts.drop("bytes"), "doc")
+    rows = rows.select(group.alias("group"), "bucket", "block", "component", "bands", "doc", "text")
     return stage(rows.groupBy("group").applyInArrow(compare, f"a {kind}, b {kind}"), "near-links")
 
 
@@ -292,8 +304,7 @@ def near_classes(docs: DataFrame) -> DataFrame:
     """``node`` and ``component`` (as ``connected_components`` gives them) of all near copies among ``docs`` (``doc``, ``text``), whose texts differ."""
     idf = inverse_frequencies(docs)
     samples = stage(draw_samples(docs, idf), "minhash-samples")
-    bands = [F.xxhash64(F.lit(k), *(F.get("samples", F.lit(k + j)) for j in range(BAND))) for k in range(0, SAMPLES, BAND)]
-    buckets = samples.select("doc", "bytes", F.explode(F.array(*bands)).alias("bucket"))
+    buckets = samples.select("doc", "bytes", F.explode(_bands(F.col("samples"))).alias("bucket"))
     classes = None
     for rarest in (False, True):
         shared = buckets.groupBy("bucket").agg(F.min("doc").alias("least"), F.max("doc").alias("most"), F.sum(F.col("bytes") + TEXT_BYTES).alias("size")).where("least < most")
@@ -306,7 +317,7 @@ def near_classes(docs: DataFrame) -> DataFrame:
         members = members.join(apart, "bucket", "left_semi").withColumn("blocks", F.ceil(F.col("size") / BLOCK_BYTES))
         members = stage(members.select("bucket", "doc", "bytes", "component", "blocks"), "members-apart")
         whole = F.lit(True) if rarest else F.col("blocks") <= MOST_BLOCKS
-        classes = _joined(classes, _compared_in_full(members.where(whole), docs, idf))
+        classes = _joined(classes, _compared_in_full(members.where(whole), samples, docs, idf))
         large = members.where(~whole)
         if rarest or large.isEmpty():
             break

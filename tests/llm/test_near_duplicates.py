@@ -162,3 +162,16 @@ def test_kept_documents_do_not_depend_on_bucket_limits(make_docs, monkeypatch):
     monkeypatch.setattr(near, "BLOCK_BYTES", 50_000)
     monkeypatch.setattr(near, "MOST_BLOCKS", 2)
     assert kept() == whole
+
+
+def test_classes_do_not_depend_on_bucket_limits_where_near_copies_share_no_bucket(make_docs, monkeypatch):
+    # With few and long bands, many near copies have no bucket in common.
+    monkeypatch.setattr(near, "BAND", 8)
+    rng, texts = random.Random(17), []
+    for _ in range(60):
+        base = made_up_text(rng, 120)
+        texts += [edited(rng, base, k % 4) for k in range(1, 8)]
+    small = classes_of(make_docs, texts)
+    assert 60 < len(set(small)) < len(set(texts))
+    monkeypatch.setattr(near, "MOST_BLOCKS", 0)
+    assert classes_of(make_docs, texts) == small
