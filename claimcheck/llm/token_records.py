@@ -27,7 +27,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -42,6 +42,7 @@ from claimcheck.llm.words import slices
 from claimcheck.session import fresh_folder, join_path
 
 SHARD_BYTES = 16_000_000
+ENCODED_BYTES = 2_000_000
 MOST_UNITS = 1_000_000
 _HEAD = struct.Struct("<QI")
 _BODY = struct.Struct("<qB")
@@ -169,6 +170,18 @@ def task_encoder(tokenizer_file: str) -> UnitEncoder:
     return UnitEncoder(tokenizer_file)
 
 
+def encode_records(batches: Iterable[pa.RecordBatch], encoder: UnitEncoder, end_id: int) -> Iterator[pa.RecordBatch]:
+    """The records of ``batches`` (``doc_id``, ``text``), encoded in slices of ``ENCODED_BYTES`` of text.
+
+    Memory that a slice, or an earlier task of this worker, has freed goes back to the system first.
+    """
+    for part in slices(batches, most=ENCODED_BYTES):
+        pa.default_memory_pool().release_unused()
+        rows = zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text")), strict=True)
+        frames = [frame(doc_id, np.append(ids, np.array(end_id, ids.dtype)), encoder.wide) for doc_id, ids in rows]
+        yield pa.record_batch({"record": pa.array(frames, pa.binary())})
+
+
 def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0) -> None:
     """Encode ``docs`` (``doc_id``, ``text``) and write their records into ``folder``.
 
@@ -179,11 +192,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = task_encoder(tokenizer_file)
-        for part in slices(batches):
-            rows = zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text")), strict=True)
-            frames = [frame(doc_id, np.append(ids, np.array(end_id, ids.dtype)), encoder.wide) for doc_id, ids in rows]
-            yield pa.record_batch({"record": pa.array(frames, pa.binary())})
+        return encode_records(batches, task_encoder(tokenizer_file), end_id)
 
     (
         docs.repartitionByRange(1 + text_bytes // SHARD_BYTES, "doc_id")

@@ -47,5 +47,15 @@ def test_records_can_be_read_by_offset_and_damage_is_found():
             records.read_record(bytes(data))
 
 
+def test_texts_of_one_batch_are_encoded_in_small_slices():
+    import pyarrow as pa
+
+    texts = ["lorem ipsum " * 50_000] * 8
+    batch = pa.record_batch({"doc_id": range(8), "text": texts})
+    parts = [part.column("record") for part in records.encode_records([batch], records.UnitEncoder(VOCABULARY), end_id=0)]
+    assert max(len(part) * len(texts[0]) for part in parts) <= 2_000_000
+    assert [records.read_record(r.as_py() + b"\n")[0] for part in parts for r in part] == list(range(8))
+
+
 def test_empty_table(no_docs):
     assert records.write_and_index(no_docs, VOCABULARY).count() == 0
