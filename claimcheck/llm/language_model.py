@@ -7,17 +7,22 @@ restaurant of the three bytes before it. A context's parent is the context witho
 contexts with equal ends share parents; the last parent draws any byte alike. New words thus
 get a sensible probability, and frequent ones their own.
 
-Each text has a restaurant of its own, below the one of the corpus. It is empty when the text
+Each word has a restaurant for the words that follow it in the corpus, and so has the beginning of a
+text. Their parent is the restaurant of words. Customers of one dish there sit at as many tables as a
+restaurant of this discount has for them on average, about ``n ** PAIR_DISCOUNT``; each table sends a
+customer to the parent.
+
+Each text has a restaurant of its own, below those of the corpus. It is empty when the text
 begins; every token is predicted from those before it, and a word's first token in the text
 opens its table there. So the model takes up a text's language and subject as it reads.
 
-Seatings of the corpus are sampled by Gibbs sweeps that take out all customers of a dish and seat them again,
+Seatings of words are sampled by Gibbs sweeps that take out all customers of a dish and seat them again,
 given all others. Each new table sends a customer to the parent. Predictive probabilities
 are averaged over several sampled seatings.
 
 The corpus's words grow with it and stay in Spark: texts are counted in chunks of about
 ``CHUNK_BYTES``, each chunk's distinct words are summed up over all chunks, and come back to the
-chunk with their probabilities. The spelling model is bounded: contexts tell ``CLASSES`` classes of
+chunk with their probabilities. Pairs of words are counted likewise. The spelling model is bounded: contexts tell ``CLASSES`` classes of
 bytes apart, so it has at most ``CLASSES ** 3 * 257`` cells.
 
 Words are runs of non-white-space characters, with A-Z in lower case. Each text ends with an
@@ -38,6 +43,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcheck.llm.folds import held_out
+from claimcheck.llm.word_pairs import count_pairs, counts_of_chunk, neighbours
 from claimcheck.llm.words import Words, slices, split_words
 from claimcheck.session import join_path
 from claimcheck.staging import stage
@@ -47,6 +53,7 @@ FOLDS = 10
 CLASSES, START, DISHES = 32, 31, 257
 CONCENTRATION = 10.0
 SPELLED = 0.1
+PAIR_DISCOUNT, PAIR_CONCENTRATION = 0.8, 5.0
 TEXT_DISCOUNT, TEXT_CONCENTRATION = 0.9, 300.0
 SPELLING_DISCOUNT, SPELLING_CONCENTRATION = 0.5, 5.0
 
@@ -157,24 +164,43 @@ class WordModel:
         return np.log10((customers - self.discount * tables + pull) / (CONCENTRATION + self.customers))
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Each distinct word of ``docs`` (``chunk``, ``text``, ``held_out``), how often it occurs in texts not held out, and its chunks."""
+def count_words(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each distinct word of ``docs`` (``chunk``, ``text``, ``held_out``), with its chunks and its counts in texts not held out.
+
+    ``n`` is how often it occurs, ``tables`` the number of tables in its restaurant of following
+    words, and ``customers`` how many customers other restaurants send to the parent for it.
+    """
 
-    def count(table: pa.Table) -> pa.Table:
+    def count(table: pa.Table, answers: pa.Table) -> pa.Table:
         words = split_words(table["text"].combine_chunks(), lower=True)
         learned = ~table["held_out"].to_numpy()
-        n = np.bincount(words.code, learned[words.row], len(words.vocabulary)).astype(np.int64)
+        size = len(words.vocabulary) + 1
+        n = np.bincount(words.code, learned[words.row], size).astype(np.int64)
+        n[-1] = learned.sum()
+        before, word, key = neighbours(words)
+        first = np.unique(key, return_index=True)[1]
+        together, speaks = counts_of_chunk(answers)
+        first, tables = first[speaks], together[speaks] ** PAIR_DISCOUNT
         vocabulary = pa.concat_arrays([words.vocabulary, pa.array([""], pa.large_string())]).cast(pa.string())
-        chunk = pa.array(np.full(len(vocabulary), table["chunk"][0].as_py()), pa.int32())
-        return pa.table({"chunk": chunk, "word": vocabulary, "n": np.append(n, learned.sum())})
+        columns = {
+            "chunk": pa.array(np.full(size, table["chunk"][0].as_py()), pa.int32()),
+            "word": vocabulary,
+            "n": n,
+            "tables": np.bincount(before[first], tables, size).astype(np.float32),
+            "customers": np.bincount(word[first], tables, size).astype(np.float32),
+        }
+        return pa.table(columns)
 
-    by_chunk = docs.select("chunk", "text", "held_out").groupBy("chunk").applyInArrow(count, "chunk int, word string, n long")
-    return by_chunk.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("chunk").alias("chunks"))
+    texts = docs.select("chunk", "text", "held_out").groupBy("chunk")
+    by_chunk = texts.cogroup(pairs.groupBy("chunk")).applyInArrow(count, "chunk int, word string, n long, tables float, customers float")
+    return by_chunk.groupBy("word").agg(
+        F.sum("n").alias("n"), F.sum("tables").alias("tables"), F.ceil(F.round(F.sum("customers"), 2)).alias("customers"), F.collect_list("chunk").alias("chunks")
+    )
 
 
 def fit(words: DataFrame, sweeps: int = 2) -> WordModel:
-    """Sample seatings for ``words`` (``word``, ``n``) and fit the spelling model on the tables' words."""
-    n = F.col("n")
+    """Sample seatings for ``words`` (``word``, ``customers``) and fit the spelling model on the tables' words."""
+    n = F.col("customers")
     total, types, ones, twos = words.agg(F.sum("n"), F.count_if(n > 0), F.count_if(n == 1), F.count_if(n == 2)).first()
     discount = min(0.95, max(0.05, (ones or 0) / max(1, (ones or 0) + 2 * (twos or 0))))
     model = WordModel(np.zeros(0), total or 0, types or 0, types or 0, discount)
@@ -184,7 +210,7 @@ def fit(words: DataFrame, sweeps: int = 2) -> WordModel:
             cells_of_task = np.zeros(CLASSES**3 * DISHES)
             for batch in batches:
                 if batch.num_rows:
-                    customers = batch.column("n").to_numpy()
+                    customers = batch.column("customers").to_numpy()
                     seated = model.seat(batch.column("word"), customers, 1, sweep)[1] if sweep else np.ones(len(customers))
                     cells, starts = spell(batch.column("word"))
                     sizes = np.diff(np.append(starts, len(cells)))
@@ -192,7 +218,7 @@ def fit(words: DataFrame, sweeps: int = 2) -> WordModel:
             used = np.flatnonzero(cells_of_task)
             yield pa.record_batch({"cell": used, "customers": cells_of_task[used].astype(np.int64)})
 
-        found = words.where("n > 0").select("word", "n").mapInArrow(tables, "cell long, customers long")
+        found = words.where("customers > 0").select("word", "customers").mapInArrow(tables, "cell long, customers long")
         found = found.groupBy("cell").agg(F.sum("customers").alias("customers")).toPandas()
         ends = found["cell"] % DISHES == DISHES - 1
         model = WordModel(fit_spelling(found["cell"].to_numpy(), found["customers"].to_numpy()), model.customers, model.types, float(found["customers"][ends].sum()), discount)
@@ -200,20 +226,37 @@ def fit(words: DataFrame, sweeps: int = 2) -> WordModel:
 
 
 def score_words(words: DataFrame, model: WordModel) -> DataFrame:
-    """``chunk``, ``word``, ``n`` and ``score`` (log10 probability) for each chunk that a word occurs in."""
+    """``chunk``, ``word``, ``n``, ``tables`` and ``score`` (log10 probability) for each chunk that a word occurs in."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                scores = model.log_probability(batch.column("word"), batch.column("n").to_numpy()).astype(np.float32)
-                yield pa.record_batch([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
+                scores = model.log_probability(batch.column("word"), batch.column("customers").to_numpy()).astype(np.float32)
+                yield batch.drop_columns(["customers"]).append_column("score", pa.array(scores))
 
-    scored = words.select("word", "n", "chunks").mapInArrow(score, "word string, n long, chunks array<int>, score float")
-    return scored.select(F.explode("chunks").alias("chunk"), "word", "n", "score")
+    scored = words.select("word", "n", F.col("tables").cast("float"), "chunks", "customers").mapInArrow(score, "word string, n long, tables float, chunks array<int>, score float")
+    return scored.select(F.explode("chunks").alias("chunk"), "word", "n", "tables", "score")
 
 
-def text_log_probability(words: Words, of_word: np.ndarray, of_end: float, discount: float = TEXT_DISCOUNT, concentration: float = TEXT_CONCENTRATION) -> np.ndarray:
-    """The log10 probability of each text, from the corpus probability of each distinct word and of the end."""
+def text_log_probability(
+    words: Words,
+    of_word: np.ndarray,
+    of_end: float,
+    discount: float = TEXT_DISCOUNT,
+    concentration: float = TEXT_CONCENTRATION,
+    after: tuple[np.ndarray, np.ndarray] | None = None,
+) -> np.ndarray:
+    """The log10 probability of each text, from the corpus probability of each distinct word and of the end.
+
+    ``after`` tells, for every word and end, its share of what follows the word before it, and the
+    part left there for the word's own probability.
+    """
+    of_token, of_end = of_word[words.code], np.full(words.texts, of_end)
+    if after:
+        share, left = after
+        ends = np.cumsum(words.counts) + np.arange(words.texts)
+        of_token = np.delete(share, ends) + np.delete(left, ends) * of_token
+        of_end = share[ends] + left[ends] * of_end
     key = words.row * len(words.vocabulary) + words.code
     order = np.argsort(key, kind="stable")
     new = np.append(True, np.diff(key[order]) > 0)[: len(key)]
@@ -225,7 +268,7 @@ def text_log_probability(words: Words, of_word: np.ndarray, of_end: float, disco
     types = np.append(0, np.cumsum(earlier == 0))
     seated, tables = place - start[words.row], types[:-1] - types[start[words.row]]
     own = np.maximum(earlier - discount, 0)
-    p = (own + (concentration + discount * tables) * of_word[words.code]) / (concentration + seated)
+    p = (own + (concentration + discount * tables) * of_token) / (concentration + seated)
     p_end = (concentration + discount * (types[start + size] - types[start])) * of_end / (concentration + size)
     return np.bincount(words.row, np.log10(p), words.texts) + np.log10(p_end)
 
@@ -239,23 +282,33 @@ def score_texts(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), held_out(folds).alias("held_out"))
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 100)), F.lit(1 + text_bytes // CHUNK_BYTES)).cast("int"))
-    words = stage(count_words(docs), "corpus-words")
+    chunks = 1 + text_bytes // CHUNK_BYTES
+    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 100)), F.lit(chunks)).cast("int"))
+    pairs = stage(count_pairs(docs, chunks), "corpus-pairs")
+    words = stage(count_words(docs, pairs), "corpus-words")
     model = fit(words)
-    tokens, known = model.customers, model.types
+    tokens, known = (total or 0 for total in words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first())
 
-    def score(texts: pa.Table, scored: pa.Table) -> pa.Table:
+    def score(texts: pa.Table, told: pa.Table) -> pa.Table:
+        of_words = pc.is_valid(told["word"])
+        scored, together = told.filter(of_words), counts_of_chunk(told.filter(pc.invert(of_words)))[0]
         names = scored["word"].combine_chunks().cast(pa.large_string())
-        counts, scores = scored["n"].to_numpy(), scored["score"].to_numpy()
+        counts, tables, scores = (scored[column].to_numpy() for column in ("n", "tables", "score"))
+        keys = np.unique(np.concatenate([neighbours(split_words(part["text"], lower=True))[2] for part in slices(texts.to_batches())]))
         # Texts don't depend on each other, so slices bound the memory of a task.
-        parts = [score_slice(part, names, counts, scores) for part in slices(texts.to_batches())]
+        parts = [score_slice(part, names, counts, tables, scores, keys, together) for part in slices(texts.to_batches())]
         return pa.concat_tables(parts)
 
-    def score_slice(texts: pa.RecordBatch, names: pa.Array, counts: np.ndarray, scores: np.ndarray) -> pa.Table:
+    def score_slice(texts: pa.RecordBatch, names: pa.Array, counts: np.ndarray, tables: np.ndarray, scores: np.ndarray, keys: np.ndarray, together: np.ndarray) -> pa.Table:
         words = split_words(texts["text"], lower=True)
         place = pc.index_in(pa.concat_arrays([words.vocabulary, pa.array([""], pa.large_string())]), names).to_numpy()
         n, p = counts[place], 10 ** scores[place].astype(np.float64)
-        logp = text_log_probability(words, p[:-1], p[-1])
+        before, _, key = neighbours(words)
+        customers = together[np.searchsorted(keys, key)]
+        seats = PAIR_CONCENTRATION + n[before]
+        share = (customers - PAIR_DISCOUNT * customers**PAIR_DISCOUNT) / seats
+        left = (PAIR_CONCENTRATION + PAIR_DISCOUNT * tables[place][before]) / seats
+        logp = text_log_probability(words, p[:-1], p[-1], after=(share, left))
         base = np.log10((n + 0.1) / (tokens + 0.1 * (known + 1)))
         total = lambda values: np.bincount(words.row, values[words.code], words.texts) + values[-1]
         size = words.counts + 1
@@ -273,7 +326,8 @@ def score_texts(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     result = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, perplexity double"
-    return docs.groupBy("chunk").cogroup(score_words(words, model).groupBy("chunk")).applyInArrow(score, result)
+    told = score_words(words, model).unionByName(pairs, allowMissingColumns=True)
+    return docs.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(score, result)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

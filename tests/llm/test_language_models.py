@@ -31,6 +31,30 @@ def test_base_score_by_hand_and_model_better_on_held_out(odd_docs, odd_rows):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_words_are_predicted_from_the_word_before(make_docs):
+    rng = random.Random(8)
+    vocabulary = [f"w{k}" for k in range(200)]
+    out = lambda k: zlib.crc32(str(k).encode()) % 10 == 0
+    rows = []
+    for k in range(400):
+        start = rng.randrange(200)
+        words = [vocabulary[(start + i) % 200] for i in range(100)]
+        if out(k) and k % 2:
+            rng.shuffle(words)
+        rows.append((k, " ".join(words), "en", "s"))
+    score = {r["doc_id"]: r["score"] for r in language_model.score_texts(make_docs(rows)).collect()}
+    ordered, shuffled = ([score[k] for k in range(400) if out(k) and k % 2 == odd] for odd in (0, 1))
+    assert min(ordered) > max(shuffled) + 100
+
+
+def test_pairs_are_counted_over_all_chunks(make_docs, odd_docs, monkeypatch):
+    read = lambda: sorted((str(r["doc_id"]), r["n_known"], round(r["base_score"], 4), round(r["score"], 1)) for r in language_model.score_texts(odd_docs).collect())
+    whole = read()
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 40_000)
+    assert [r[:3] for r in read()] == [r[:3] for r in whole]
+    assert all(math.isclose(a[3], b[3], rel_tol=0.01, abs_tol=0.2) for a, b in zip(read(), whole, strict=True))
+
+
 def test_text_probability_sums_to_one_over_the_next_word():
     of_word, of_end = {"a": 0.5, "b": 0.3}, 0.2
     def p(text):
