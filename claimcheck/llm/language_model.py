@@ -43,8 +43,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcheck.llm.folds import held_out
-from claimcheck.llm.word_pairs import count_pairs, counts_of_chunk, neighbours
-from claimcheck.llm.words import Words, slices, split_words
+from claimcheck.llm.word_pairs import count_pairs, counts_of_chunk, distinct_pairs, neighbours, split_slices
+from claimcheck.llm.words import Words
 from claimcheck.session import join_path
 from claimcheck.staging import stage
 
@@ -172,24 +172,29 @@ def count_words(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """
 
     def count(table: pa.Table, answers: pa.Table) -> pa.Table:
-        words = split_words(table["text"].combine_chunks(), lower=True)
-        learned = ~table["held_out"].to_numpy()
-        size = len(words.vocabulary) + 1
-        n = np.bincount(words.code, learned[words.row], size).astype(np.int64)
-        n[-1] = learned.sum()
-        before, word, key = neighbours(words)
-        first = np.unique(key, return_index=True)[1]
+        keys = distinct_pairs(table)
         together, speaks = counts_of_chunk(answers)
-        first, tables = first[speaks], together[speaks] ** PAIR_DISCOUNT
-        vocabulary = pa.concat_arrays([words.vocabulary, pa.array([""], pa.large_string())]).cast(pa.string())
-        columns = {
-            "chunk": pa.array(np.full(size, table["chunk"][0].as_py()), pa.int32()),
-            "word": vocabulary,
-            "n": n,
-            "tables": np.bincount(before[first], tables, size).astype(np.float32),
-            "customers": np.bincount(word[first], tables, size).astype(np.float32),
-        }
-        return pa.table(columns)
+        tables_of = np.where(speaks, together**PAIR_DISCOUNT, 0)
+        found = []
+        for part, words in split_slices(table):
+            before, word, key = neighbours(words)
+            size = len(words.vocabulary) + 1
+            distinct, first = np.unique(key, return_index=True)
+            place = np.searchsorted(keys, distinct)
+            tables = tables_of[place]
+            # Later slices have some of these pairs again.
+            tables_of[place] = 0
+            columns = {
+                "word": pa.concat_arrays([words.vocabulary, pa.array([""], pa.large_string())]).cast(pa.string()),
+                "n": np.bincount(word, np.repeat(~part["held_out"].to_numpy(zero_copy_only=False), words.counts + 1), size).astype(np.int64),
+                "tables": np.bincount(before[first], tables, size),
+                "customers": np.bincount(word[first], tables, size),
+            }
+            found.append(pa.table(columns))
+        total = pa.concat_tables(found).group_by("word").aggregate([(column, "sum") for column in ("n", "tables", "customers")])
+        chunk = pa.array(np.full(len(total), table["chunk"][0].as_py()), pa.int32())
+        single = lambda column: total[column].cast(pa.float32(), safe=False)
+        return pa.table({"chunk": chunk, "word": total["word"], "n": total["n_sum"], "tables": single("tables_sum"), "customers": single("customers_sum")})
 
     texts = docs.select("chunk", "text", "held_out").groupBy("chunk")
     by_chunk = texts.cogroup(pairs.groupBy("chunk")).applyInArrow(count, "chunk int, word string, n long, tables float, customers float")
@@ -294,17 +299,17 @@ def score_texts(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
         scored, together = told.filter(of_words), counts_of_chunk(told.filter(pc.invert(of_words)))[0]
         names = scored["word"].combine_chunks().cast(pa.large_string())
         counts, tables, scores = (scored[column].to_numpy() for column in ("n", "tables", "score"))
-        keys = np.unique(np.concatenate([neighbours(split_words(part["text"], lower=True))[2] for part in slices(texts.to_batches())]))
+        keys = distinct_pairs(texts)
         # Texts don't depend on each other, so slices bound the memory of a task.
-        parts = [score_slice(part, names, counts, tables, scores, keys, together) for part in slices(texts.to_batches())]
+        parts = [score_slice(part, words, names, counts, tables, scores, keys, together) for part, words in split_slices(texts)]
         return pa.concat_tables(parts)
 
-    def score_slice(texts: pa.RecordBatch, names: pa.Array, counts: np.ndarray, tables: np.ndarray, scores: np.ndarray, keys: np.ndarray, together: np.ndarray) -> pa.Table:
-        words = split_words(texts["text"], lower=True)
+    def score_slice(texts: pa.RecordBatch, words: Words, names: pa.Array, counts: np.ndarray, tables: np.ndarray, scores: np.ndarray, keys: np.ndarray, together: np.ndarray) -> pa.Table:
         place = pc.index_in(pa.concat_arrays([words.vocabulary, pa.array([""], pa.large_string())]), names).to_numpy()
         n, p = counts[place], 10 ** scores[place].astype(np.float64)
         before, _, key = neighbours(words)
-        customers = together[np.searchsorted(keys, key)]
+        distinct, which = np.unique(key, return_inverse=True)
+        customers = together[np.searchsorted(keys, distinct)][which]
         seats = PAIR_CONCENTRATION + n[before]
         share = (customers - PAIR_DISCOUNT * customers**PAIR_DISCOUNT) / seats
         left = (PAIR_CONCENTRATION + PAIR_DISCOUNT * tables[place][before]) / seats

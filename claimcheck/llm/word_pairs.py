@@ -10,11 +10,13 @@ Pairs are told apart by hashes of 48 bits. The edge of a text counts as a word:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from claimcheck.llm.words import Words, hashes, split_words
+from claimcheck.llm.words import Words, hashes, slices, split_words
 
 EDGE = np.uint64(1)
 KEYS = 2**48
@@ -35,6 +37,18 @@ def neighbours(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return before, word, key >> np.uint64(16)
 
 
+def split_slices(texts: pa.Table) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """Slices of a chunk's ``texts`` with their lower-cased words. Memory freed before goes back to the system."""
+    for part in slices(texts.to_batches()):
+        pa.default_memory_pool().release_unused()
+        yield part, split_words(part["text"], lower=True)
+
+
+def distinct_pairs(texts: pa.Table) -> np.ndarray:
+    """The hashes of a chunk's distinct pairs, in ascending order."""
+    return np.unique(np.concatenate([np.unique(neighbours(words)[2]) for _, words in split_slices(texts)]))
+
+
 def pack(values: np.ndarray) -> bytes:
     """Numbers of zero or more, in as few bytes each as the largest one needs, after a byte that says how many."""
     kind = np.min_scalar_type(int(values.max(initial=0)))
@@ -53,9 +67,13 @@ def count_pairs(docs: DataFrame, parts: int) -> DataFrame:
     width = KEYS // parts
 
     def count(table: pa.Table) -> pa.Table:
-        words = split_words(table["text"].combine_chunks(), lower=True)
-        keys, place = np.unique(neighbours(words)[2], return_inverse=True)
-        n = np.bincount(place, np.repeat(~table["held_out"].to_numpy(), words.counts + 1)).astype(np.int64)
+        found = []
+        for part, words in split_slices(table):
+            keys, place = np.unique(neighbours(words)[2], return_inverse=True)
+            learned = ~part["held_out"].to_numpy(zero_copy_only=False)
+            found.append((keys, np.bincount(place, np.repeat(learned, words.counts + 1))))
+        keys, place = np.unique(np.concatenate([keys for keys, _ in found]), return_inverse=True)
+        n = np.bincount(place, np.concatenate([n for _, n in found])).astype(np.int64)
         keys = keys.astype(np.int64)
         cuts = np.searchsorted(keys, np.arange(1, parts) * width)
         steps = [pack(np.diff(k, prepend=part * width)) for part, k in enumerate(np.split(keys, cuts))]
