@@ -38,12 +38,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimcheck.llm.words import slices
+from claimcheck.llm.words import hashes, slices
 from claimcheck.session import fresh_folder, join_path
 
 SHARD_BYTES = 16_000_000
 ENCODED_BYTES = 2_000_000
 MOST_UNITS = 1_000_000
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 _HEAD = struct.Struct("<QI")
 _BODY = struct.Struct("<qB")
 _NO_ID, _WIDE = 1, 2
@@ -102,8 +104,10 @@ class UnitEncoder:
     other characters, so a text's ids are those of its units in a row. Texts with a space
     next to another one, or between other white space, are encoded whole. Units are
     remembered between calls, in flat arrays; beyond ``MOST_UNITS``, the half met most often stays.
+    They are found again by the hashes in ``keys``, which are sorted, and then compared.
     """
 
+    WHITE = r"^$|[\s\v\x{85}\p{Z}]"
     ODD = r"  |[\s\v\x{85}\p{Z}] [\s\v\x{85}\p{Z}]"
 
     def __init__(self, tokenizer_file: str):
@@ -114,7 +118,10 @@ class UnitEncoder:
         self.tokenizer.encode_special_tokens = True
         self.wide = self.tokenizer.get_vocab_size() > 65536
         self.kind = np.dtype("u4" if self.wide else "u2")
+        self.opening = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opening[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
         self.units = pa.array([], pa.large_string())
+        self.keys, self.place_of_key = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.times = np.zeros(0, np.int32)
         self.ids = Ragged(np.zeros(0, self.kind), np.zeros(0, np.int64))
 
@@ -126,20 +133,62 @@ class UnitEncoder:
             flat.append(np.fromiter(chain.from_iterable(ids), self.kind, sizes[-1].sum()))
         return Ragged(np.concatenate(flat), np.concatenate(sizes))
 
+    def _encode_new(self, units: pa.Array) -> Ragged:
+        """The ids of units, each with a space before it.
+
+        Many units are encoded as one text. Units without white space have one space, so each id that
+        begins with a space begins a unit.
+        """
+        spaced = pc.match_substring_regex(units, self.WHITE)
+        if pc.any(spaced).as_py():
+            odd = spaced.to_numpy(zero_copy_only=False)
+            both = self._encode_new(units.filter(pc.invert(spaced))).followed_by(self._encode_whole([" " + unit for unit in units.filter(spaced).to_pylist()]))
+            return both.take(np.argsort(np.argsort(odd, kind="stable")))
+        names = units.to_numpy(zero_copy_only=False)
+        ids = self._encode_whole([" " + " ".join(names[at : at + 1_000]) for at in range(0, len(names), 1_000)]).flat
+        starts = np.flatnonzero(self.opening[ids])
+        if len(starts) != len(names):
+            return self._encode_whole([" " + unit for unit in names])
+        return Ragged(ids, np.diff(starts, append=len(ids)))
+
+    def _find(self, units: pa.Array, keys: np.ndarray) -> np.ndarray:
+        """The place of each unit among those remembered, or -1."""
+        if not len(self.keys):
+            return np.full(len(units), -1)
+        place = self.place_of_key[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)].astype(np.int64)
+        same = pc.equal(self.units.take(pa.array(place)), units).to_numpy(zero_copy_only=False)
+        return np.where(same, place, -1)
+
+    def _remember(self, units: pa.Array, keys: np.ndarray, ids: Ragged) -> None:
+        order = np.argsort(keys)
+        at = np.searchsorted(self.keys, keys[order])
+        self.place_of_key = np.insert(self.place_of_key, at, len(self.units) + order)
+        self.keys = np.insert(self.keys, at, keys[order])
+        self.units = pa.concat_arrays([self.units, units])
+        self.times = np.append(self.times, np.zeros(len(units), np.int32))
+        self.ids = self.ids.followed_by(ids)
+
+    def _forget_rare(self) -> None:
+        """Keep the half of ``MOST_UNITS`` that was met most often."""
+        often = np.sort(np.argsort(-self.times, kind="stable")[: MOST_UNITS // 2])
+        place = np.full(len(self.units), -1, np.int32)
+        place[often] = np.arange(len(often))
+        kept = place[self.place_of_key]
+        self.keys, self.place_of_key = self.keys[kept >= 0], kept[kept >= 0]
+        self.units, self.times, self.ids = self.units.take(pa.array(often)), self.times[often], self.ids.take(often)
+
     def _encode_units(self, units: pa.Array) -> Ragged:
         """The ids of distinct units, each with a space before it."""
-        place = pc.index_in(units, self.units)
-        new = units.filter(place.is_null())
-        place = pc.fill_null(place, -1).to_numpy(zero_copy_only=False).astype(np.int64)
-        place[place < 0] = len(self.units) + np.arange(len(new))
-        self.ids = self.ids.followed_by(self._encode_whole([" " + unit for unit in new.to_pylist()]))
-        self.units = pa.concat_arrays([self.units, new])
-        self.times = np.append(self.times, np.zeros(len(new), np.int32))
+        keys = hashes(units)
+        place = self._find(units, keys)
+        new = place < 0
+        place[new] = len(self.units) + np.arange(new.sum())
+        unknown = units.filter(pa.array(new))
+        self._remember(unknown, keys[new], self._encode_new(unknown))
         self.times[place] += 1
         found = self.ids.take(place)
         if len(self.units) > MOST_UNITS:
-            often = np.sort(np.argsort(-self.times, kind="stable")[: MOST_UNITS // 2])
-            self.units, self.times, self.ids = self.units.take(pa.array(often)), self.times[often], self.ids.take(often)
+            self._forget_rare()
         return found
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:

@@ -59,3 +59,28 @@ def test_texts_of_one_batch_are_encoded_in_small_slices():
 
 def test_empty_table(no_docs):
     assert records.write_and_index(no_docs, VOCABULARY).count() == 0
+
+
+def test_units_met_before_are_found_again_and_rare_ones_forgotten(tokenizer, monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(records, "MOST_UNITS", 40)
+    encoder = records.UnitEncoder(VOCABULARY)
+    for start in (0, 30, 0, 60, 10):
+        texts = [" ".join(f"unit{k} the\n{k} Ġ{k}　x Ġ" for k in range(start, start + 30)), "the end"]
+        found = encoder.encode(pa.array(texts))
+        assert [list(ids) for ids in found] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert len(encoder.units) <= 40 and len(encoder.keys) == len(encoder.units)
+
+
+def test_new_units_are_encoded_together_and_known_ones_not_again(monkeypatch):
+    import pyarrow as pa
+
+    encoder, encoded = records.UnitEncoder(VOCABULARY), []
+    whole = encoder._encode_whole
+    monkeypatch.setattr(encoder, "_encode_whole", lambda texts: encoded.extend(texts) or whole(texts))
+    text = " ".join(f"unit{k}" for k in range(900))
+    encoder.encode(pa.array([text]))
+    assert len(encoded) == 2
+    encoder.encode(pa.array([text]))
+    assert encoded[2:] == ["unit0"]
