@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from claimcheck.llm.words import Words, hashes, slices, split_words
+from claimcheck.llm.words import Words, distinct, hashes, slices, split_words
 
 EDGE = np.uint64(1)
 KEYS = 2**48
@@ -46,7 +46,7 @@ def split_slices(texts: pa.Table) -> Iterator[tuple[pa.RecordBatch, Words]]:
 
 def distinct_pairs(texts: pa.Table) -> np.ndarray:
     """The hashes of a chunk's distinct pairs, in ascending order."""
-    return np.unique(np.concatenate([np.unique(neighbours(words)[2]) for _, words in split_slices(texts)]))
+    return distinct(np.concatenate([distinct(neighbours(words)[2]) for _, words in split_slices(texts)]))
 
 
 def pack(values: np.ndarray) -> bytes:

@@ -6,8 +6,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from claimcheck.llm import language_model, trusted_quality
-from claimcheck.llm.words import split_words
+from claimcheck.llm import language_model, trusted_quality, word_pairs
+from claimcheck.llm.words import distinct, split_words
 from tests.llm.conftest import made_up_text
 
 
@@ -112,3 +112,11 @@ def test_kneser_ney_shares_sum_to_one(spark, make_docs, plain_rows):
 def test_empty_tables(spark, no_docs):
     assert language_model.score_texts(no_docs).count() == 0
     assert trusted_quality.judge(no_docs, spark.createDataFrame([], "doc_id long")).count() == 0
+
+
+def test_distinct_pairs_of_a_chunk_are_those_of_its_slices(monkeypatch):
+    assert list(distinct(np.array([3, 1, 3, 2**63, 1], np.uint64))) == [1, 3, 2**63] and not len(distinct(np.zeros(0, np.uint64)))
+    texts = pa.table({"text": ["b a b a", None, "A b", "c"]})
+    whole = word_pairs.distinct_pairs(texts)
+    monkeypatch.setattr(word_pairs, "slices", lambda batches: (b.slice(k, 1) for b in batches for k in range(b.num_rows)))
+    assert len(whole) == 9 and list(word_pairs.distinct_pairs(texts)) == list(whole) == sorted(whole)
