@@ -89,9 +89,9 @@ def fit(examples: Iterable[tuple[int, np.ndarray]], rate: float = 1.0, smooth: f
         slope = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
         z[at] += slope - (np.sqrt(n[at] + slope**2) - np.sqrt(n[at])) / rate * w
         n[at] += slope**2
-    w = weight(np.arange(2**BITS + 1))
-    kept = np.flatnonzero(w[:-1])
-    return Weights(kept, w[kept], float(w[-1]))
+    # Only these have a weight; working out all of them at once takes several times the memory of the steps.
+    kept = np.flatnonzero((z[:last] > l1) | (z[:last] < -l1))
+    return Weights(kept, weight(kept), float(weight(np.array([last]))[0]))
 
 
 def learn_from_labels(docs: DataFrame, labels: DataFrame, most_rows: int = LABELLED_ROWS, passes: int = 5) -> Weights:

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from claimcheck.llm import toxicity
 from tests.llm.conftest import made_up_text
 
@@ -33,3 +35,16 @@ def test_without_labels_or_rows(spark, odd_docs, no_docs):
     weights = toxicity.learn_from_labels(odd_docs, labels)
     assert {r["score"] for r in toxicity.add_toxicity(odd_docs, weights).collect()} == {0.5}
     assert toxicity.add_toxicity(no_docs, weights).count() == 0
+
+
+def test_fitting_takes_little_more_memory_than_its_two_tables():
+    import tracemalloc
+
+    rng = np.random.default_rng(9)
+    examples = [(k % 2, np.append(rng.choice(2**toxicity.BITS - 2, 20, replace=False) + 2, k % 2)) for k in range(40)]
+    tracemalloc.start()
+    weights = toxicity.fit(examples)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * 2 * 8 * 2**toxicity.BITS
+    assert list(weights.features) == [0, 1] and weights.values[0] < 0 < weights.values[1]
